@@ -1,0 +1,78 @@
+"""Folders on any file system that Spark can write to."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def child_path(parent: str, name: str) -> str:
+    """The path or URI of `name` inside `parent`."""
+    return f"{str(parent).rstrip('/')}/{name}"
+
+
+def escape_glob(path: str) -> str:
+    """Spark's readers take patterns; this is the pattern that matches `path` alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+class Folder:
+    """A folder, which need not exist yet, reached with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> "Folder":
+        return Folder(self.spark, child_path(self.path, name))
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def is_directory(self) -> bool:
+        return self._file_system.isDirectory(self._location)
+
+    def create(self) -> "Folder":
+        self._file_system.mkdirs(self._location)
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names of what lies directly inside."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def rename_to(self, target: "Folder") -> None:
+        """Give the folder its final name, which must be free."""
+        if target.exists():
+            raise FileExistsError(f"'{target.path}' exists already")
+        if not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not rename '{self.path}' to '{target.path}'")
+
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new hidden folder in here for unfinished output, removed when the block ends.
+
+        Output is written below it and renamed out once complete, so that readers see all of it
+        or none. That holds on file systems that rename a folder in one step.
+        """
+        folder = ScratchFolder(self.spark, self.path, "_staging")
+        try:
+            yield folder.create()
+        finally:
+            folder.discard()
+
+
+class ScratchFolder(Folder):
+    """A folder under a name that nobody else has, and that its maker may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, child_path(parent, f"{label}-{uuid.uuid4().hex}"))
+
+    def discard(self) -> None:
+        self._file_system.delete(self._location, True)

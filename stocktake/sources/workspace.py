@@ -1,0 +1,76 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts lineage and outlives any executor. Unlike a checkpointed RDD it also has a
+true size, so the joins of an iteration are planned from facts instead of compounded estimates.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from stocktake.sources.files import ScratchFolder, escape_glob
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may lack one."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="stocktake-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, work_dir: str | None, label: str) -> str:
+    """`work_dir` if the caller named one, else a new, empty folder in the shared folder."""
+    if work_dir is not None:
+        return str(work_dir)
+    return ScratchFolder(spark, shared_folder(spark), label).create().path
+
+
+def _write(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
+    spark = rows.sparkSession
+    folder = ScratchFolder(spark, shared_folder(spark), "intermediate")
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder.path)), folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, and return them as a table that several plans can read."""
+    return _write(rows)[0]
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, for rows that are needed only inside the block."""
+    saved, folder = _write(rows)
+    try:
+        yield saved
+    finally:
+        folder.discard()
+
+
+@dataclass(frozen=True)
+class SavedStep:
+    """One step of an iteration: its rows, and how many of them met the watched condition."""
+
+    rows: DataFrame
+    count: int
+    folder: ScratchFolder
+
+
+def save_step(rows: DataFrame, watched: Column, replaces: SavedStep | None = None) -> SavedStep:
+    """Write one step, counting the `watched` rows on the way, and free the step it replaces."""
+    observation = Observation()
+    saved, folder = _write(rows.observe(observation, F.count_if(watched).alias("count")))
+    if replaces is not None:
+        replaces.folder.discard()
+    return SavedStep(saved, observation.get["count"], folder)
