@@ -1,12 +1,14 @@
 WITH sizes AS (
-    SELECT file_name, count(DISTINCT record_no) FILTER (record_no > 0) AS records
+    SELECT
+        file_name,
+        regexp_extract(file_name, '(?s)^(.+)-(\d{14})\.csv\z', ['query', 'stamp']) AS parts,
+        count(DISTINCT record_no) FILTER (record_no > 0) AS records
     FROM export_records
     GROUP BY file_name
 ),
 files AS (
     SELECT
         *,
-        regexp_extract(file_name, '(?s)^(.+)-(\d{14})\.csv\z', ['query', 'stamp']) AS parts,
         try_strptime(parts.stamp, '%Y%m%d%H%M%S') AS parsed,
         (strftime(parsed, '%Y%m%d%H%M%S') = parts.stamp AND year(parsed) > 0) IS TRUE AS regular
     FROM sizes

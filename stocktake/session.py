@@ -5,10 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These only shorten planning; every query gives the same result in any session.
+_PLANNING_OPTIONS = {
+    # Recording the Python call site of every column triples the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The report alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(name: str, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the cluster."""
-    return SparkSession.builder.appName(name).config(map=dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**_PLANNING_OPTIONS, **(options or {})}).getOrCreate()
 
 
 @contextmanager

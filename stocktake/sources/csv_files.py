@@ -28,6 +28,8 @@ _READ_OPTIONS = {
     "multiLine": "true",
     "enforceSchema": "false",
     "mode": "FAILFAST",
+    # Left unset this is the NUL character, which would then go missing from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     # Unquoted empty fields are always null. Naming a null value that no text holds (it starts
     # with a Unicode noncharacter) stops the reader from taking quoted empty fields for null too.
     "nullValue": "\ufdd0no value\ufdd0",

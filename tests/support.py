@@ -1,17 +1,23 @@
 """Building small tables, and comparing results."""
 
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stocktake.plain_sql import plain_sql
+from stocktake.sources.files import Folder
 from stocktake.sources.schemas import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -27,31 +33,46 @@ def records(columns: str, *rows: Sequence) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
-def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
+def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows with a table's declared schema; columns that a row leaves out are null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[table]))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[name]))
 
 
-def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(table, rows), TABLE_SCHEMAS[table])
+def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Tuples as a DataFrame. Going through Arrow spares starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def title_of(finding: Mapping) -> str:
+    return (finding["name"] or "").strip(" ").lower()
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a whole inventory, in which the tables that are not given are empty."""
     folder.mkdir(exist_ok=True)
-    for table in TABLE_SCHEMAS:
-        pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
+    for name in TABLE_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
+    for name in TABLE_SCHEMAS:
+        path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(table)
+            connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -90,3 +111,24 @@ def assert_matches_plain_sql(result: DataFrame, name: str, data_dir: str) -> Non
         columns = list(zip(expected.columns, types))
         assert result.dtypes == columns, (result.dtypes, columns)
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run the query, and return the physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def stopped_after(commits: int) -> Iterator[None]:
+    """Stop the job in the block right after it has put this many outputs in place."""
+    rename, counter = Folder.rename_to, itertools.count(1)
+
+    def rename_then_stop(draft: Folder, target: Folder) -> None:
+        rename(draft, target)
+        if next(counter) == commits:
+            raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(Folder, "rename_to", rename_then_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
