@@ -75,8 +75,11 @@ def used_share() -> Column:
 
 
 def whole_gb(megabytes: Column) -> Column:
-    """Megabytes as whole gigabytes, with halves going away from zero."""
-    return F.round(megabytes.cast("decimal(19,0)") / MB_PER_GB).cast("long")
+    """Megabytes as whole gigabytes, with halves going away from zero.
+
+    Adding the remainder once more carries exactly the halves and above over, all in integers.
+    """
+    return F.call_function("div", megabytes + megabytes % MB_PER_GB, F.lit(MB_PER_GB))
 
 
 def _server_part() -> Column:

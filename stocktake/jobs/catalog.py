@@ -32,5 +32,5 @@ def inventory_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_rows(spark: SparkSession, data_dir: str, *, view: str = "view_device_v2") -> DataFrame:
     """All rows of one view, as a saved query sees them."""
-    publish_views(Inventory(spark, data_dir), [VIEWS[view].table])
+    publish_views(Inventory(spark, data_dir), [view])
     return spark.table(view)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.functions.times import first_day, time_literal
+from stocktake.functions.times import first_day
 from stocktake.plans.relations import with_device
 from stocktake.sources import schemas
 from stocktake.sources.files import child_path
@@ -29,8 +29,8 @@ _SIGHTINGS_SCHEMA = schemas.schema_of(
 )
 
 
-def _combine_sightings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*ITEM_KEY).agg(
+def _combine_sightings(rows: DataFrame, *within: str) -> DataFrame:
+    return rows.groupBy(*within, *ITEM_KEY).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("sightings").alias("sightings"),
@@ -55,9 +55,19 @@ class SightingsStore:
             spark, child_path(work_dir, "quarantine"), schemas.TABLE_SCHEMAS["discoveries"]
         )
 
-    def merge_delivery(self, delivery: DataFrame, label: str) -> None:
-        """Merge one delivery, at a cost that follows its own size. A repeat changes nothing."""
-        sightings = with_device(delivery).withColumns(
+    def merge_deliveries(self, discoveries: DataFrame, before: date = date.max) -> None:
+        """Merge each month of `received_at` that is not done yet, oldest first.
+
+        All outstanding months are summed up in one pass and then committed one by one. A month
+        is taken only once, so `before` should hold back any that is still being filled.
+        """
+        month = first_day(F.col("received_at"), "month")
+        outstanding = (
+            discoveries.where(month < before)
+            .withColumn("delivery", F.left(month.cast("string"), F.lit(len("yyyy-MM"))))
+            .where(~F.col("delivery").isin(self.sightings.labels()))
+        )
+        sightings = with_device(outstanding).withColumns(
             {
                 "first_seen": F.col("seen_at"),
                 "last_seen": F.col("seen_at"),
@@ -65,24 +75,9 @@ class SightingsStore:
                 "last_received": F.col("received_at"),
             }
         )
-        self.quarantine.add(delivery.where(F.col("device_fk").isNull()), label)
-        self.sightings.add(_combine_sightings(sightings), label)
-
-    def merge_months(self, discoveries: DataFrame, before: date = date.max) -> None:
-        """Merge each month of `received_at` that is not yet done, oldest first.
-
-        A month is merged only once, so use `before` to hold back one that is still being filled.
-        """
-        received_at = F.col("received_at")
-        months = discoveries.agg(F.collect_set(first_day(received_at, "month"))).first()[0]
-        done = set(self.sightings.labels())
-        for month in sorted(months):
-            label = f"{month:%Y-%m}"
-            if month < before and label not in done:
-                start = time_literal(month)
-                end = start + F.make_ym_interval(months=F.lit(1))
-                delivery = discoveries.where((received_at >= start) & (received_at < end))
-                self.merge_delivery(delivery, label)
+        self.quarantine.add_each(outstanding.where(F.col("device_fk").isNull()), "delivery")
+        self.sightings.add_each(_combine_sightings(sightings, "delivery"), "delivery")
+        self.sightings.compact()
 
 
 def discovery_incremental_load(
@@ -90,5 +85,5 @@ def discovery_incremental_load(
 ) -> DataFrame:
     """Merge the monthly deliveries into a stored inventory; safe to stop and to repeat."""
     store = SightingsStore(spark, work_folder(spark, work_dir, "deliveries"))
-    store.merge_months(Inventory(spark, data_dir).discoveries, before)
+    store.merge_deliveries(Inventory(spark, data_dir).discoveries, before)
     return store.sightings.read()

@@ -1,6 +1,7 @@
 """Running the report or a saved query, and keeping the result as a timestamped CSV snapshot."""
 
 import logging
+import re
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
@@ -16,8 +17,9 @@ from stocktake.plans.report.all_devices import build_report, sort_report
 from stocktake.session import session_options
 from stocktake.sources.csv_files import read_csv
 from stocktake.sources.inventory import Inventory
+from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.snapshots import new_snapshot, read_numbered, snapshot_name, write_snapshot
-from stocktake.sources.views import VIEW_TABLES, publish_views
+from stocktake.sources.views import VIEW_TABLES, VIEWS, publish_views
 from stocktake.sources.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -64,10 +66,18 @@ def read_saved_query(path: str | Path) -> str:
 
 
 def run_sql(tables: Inventory, text: str) -> DataFrame:
-    """Run Spark SQL, unchanged, over the inventory's tables and views."""
-    spark = tables.spark
-    publish_views(tables, tables.stored_tables())
-    for name, body in _ADDRESS_FUNCTIONS.items():
+    """Run Spark SQL, unchanged, over the inventory's tables and views.
+
+    Opening a table lists all of its files, so only those whose names occur in `text` are opened.
+    """
+    spark, words = tables.spark, set(re.findall(r"\w+", text.lower()))
+    stored = tables.stored_tables()
+    available = {*stored, *(name for name, view in VIEWS.items() if view.table in stored)}
+    for name in words & ({*TABLE_SCHEMAS, *VIEWS} - available):
+        spark.catalog.dropTempView(name)
+    publish_views(tables, words & available)
+    for name in words & _ADDRESS_FUNCTIONS.keys():
+        body = _ADDRESS_FUNCTIONS[name]
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) RETURN {body}")
     with session_options(spark, _SQL_OPTIONS):
         return spark.sql(text)

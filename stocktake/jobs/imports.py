@@ -4,18 +4,19 @@ The exports are held as one row per record (`file_name`, `record_no`, `record_te
 being the header. Rows with the same file and number are copies of one record.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.aggregates import or_zero, total
 from stocktake.functions.csv_fields import field_text, field_value, raw_fields
 from stocktake.operators.joins import skew_join
+from stocktake.operators.numbering import number_rows
 from stocktake.sources import schemas
 from stocktake.sources.files import child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.snapshots import query_name_in, run_time_in
 from stocktake.sources.stored_table import StoredTable
-from stocktake.sources.workspace import materialized, work_folder
+from stocktake.sources.workspace import materialize, materialized, work_folder
 
 EXPORT_SCHEMA = schemas.schema_of(
     device_pk=schemas.KEY,
@@ -43,7 +44,7 @@ def _is_data() -> Column:
 
 def check_records(export_records: DataFrame) -> DataFrame:
     """Each data record once, either typed or with its text and the `reason` to reject it."""
-    headers = (
+    headers = materialize(
         export_records.where(_is_header())
         .groupBy("file_name")
         .agg(F.bool_or(_is_expected_header()).alias("header_ok"))
@@ -148,14 +149,16 @@ def index_exports(export_records: DataFrame) -> DataFrame:
             "records",
         )
     )
-    # An irregular file forms a window by itself, so such files do not pile up under one null key.
-    regular = F.col("run_at").isNotNull()
-    runs = Window.partitionBy(regular, F.coalesce("query_name", "file_name")).orderBy("run_at")
-    return files.withColumns(
-        {
-            "is_latest": regular & F.lead("run_at").over(runs).isNull(),
-            "record_change": F.col("records") - F.lag("records").over(runs),
-        }
+    # One query may own much of the archive, so neighbouring runs meet in a join, not in a window.
+    runs = number_rows(files, ["query_name"], ["run_at", "file_name"])
+    position, regular = F.col("position"), F.col("run_at").isNotNull()
+    previous = runs.select(
+        "query_name", (position + 1).alias("position"), F.col("records").alias("records_before")
+    )
+    return runs.join(previous, ["query_name", "position"], "left").select(
+        *files.columns,
+        (regular & (position == F.col("group_size"))).alias("is_latest"),
+        (F.col("records") - F.col("records_before")).alias("record_change"),
     )
 
 

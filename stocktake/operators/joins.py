@@ -34,19 +34,28 @@ def skew_join(
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
         if left_types[key] != right_types[key]:
-            raise TypeError(f"key {key} is {left_types[key]} on one side, {right_types[key]} on the other")
+            raise TypeError(f"key {key} is both {left_types[key]} and {right_types[key]}")
 
     key_hash = F.xxhash64(*keys)
     right_keys = {key: f"_right_{key}" for key in keys}
-    conditions = [F.col("_left_hash") == F.col("_right_hash")]
-    for key, other in right_keys.items():
-        conditions.append(F.equal_null(key, other) if null_safe else F.col(key) == F.col(other))
-    if where is not None:
-        conditions.append(where)
-    joined = left.withColumn("_left_hash", key_hash).join(
-        right.withColumn("_right_hash", key_hash).withColumnsRenamed(right_keys), conditions, how
+    equals = "<=>" if null_safe else "="
+    equalities = (f"`{key}` {equals} `{other}`" for key, other in right_keys.items())
+    condition = F.expr(" AND ".join(["_hash_left = _hash_right", *equalities]))
+    joined = left.withColumn("_hash_left", key_hash).join(
+        right.withColumn("_hash_right", key_hash).withColumnsRenamed(right_keys),
+        condition if where is None else condition & where,
+        how,
     )
-    return joined.drop("_left_hash", "_right_hash", *right_keys.values())
+    return joined.drop("_hash_left", "_hash_right", *right_keys.values())
+
+
+def _childless(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
+    return parents.join(children.select(on).distinct(), on, "left_anti")
+
+
+def with_childless(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+    """The children and a row of nulls per childless parent, so that inner joins lose no parent."""
+    return children.unionByName(_childless(parents, children, on), allowMissingColumns=True)
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
@@ -55,5 +64,5 @@ def left_join_many(parents: DataFrame, children: DataFrame, on: str) -> DataFram
     Spark cannot split the right side of an outer join, so this is an inner join plus the parents
     without children. `parents` is read twice and should be cheap.
     """
-    childless = parents.join(children.select(on).distinct(), on, "left_anti")
-    return skew_join(parents, children, on).unionByName(childless, allowMissingColumns=True)
+    matched = skew_join(parents, children, on)
+    return matched.unionByName(_childless(parents, children, on), allowMissingColumns=True)

@@ -9,54 +9,68 @@ from pyspark.sql import functions as F
 from stocktake.operators.joins import skew_join
 from stocktake.sources.workspace import materialize
 
+# An owner's members are kept together in shards of about this many rows.
+_SHARD = 100_000
+
 # Sets that are equal are paired up in tiles of about this many by this many owners.
 _TILE = 512
 
+# A member is known by a 128-bit hash, held in these columns.
+_MEMBER = ["hash", "check"]
+
 
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _sketches(members: DataFrame, member: Sequence[str], bands: int, band_width: int) -> DataFrame:
-    """Each owner's `size`, a 128-bit `fingerprint` of its set, and its MinHash `bands`."""
-    hashed = members.select(
-        "owner", F.xxhash64(*member).alias("hash"), F.xxhash64(F.lit(1), *member).alias("check")
+def _members(rows: DataFrame, owner: str, member: Sequence[str]) -> DataFrame:
+    """Each owner's distinct members, side by side so that tasks can pre-aggregate them."""
+    hashed = rows.select(
+        F.col(owner).alias("owner"),
+        *(F.xxhash64(F.lit(seed), *member).alias(name) for seed, name in enumerate(_MEMBER)),
+    )
+    sizes = hashed.groupBy("owner").agg(F.ceil(F.count("*") / _SHARD).alias("shards"))
+    return (
+        hashed.join(materialize(sizes.where(F.col("shards") > 1)), "owner", "left")
+        .select("owner", F.pmod("hash", "shards").alias("shard"), *_MEMBER)
+        .groupBy("owner", "shard")
+        .agg(F.collect_set(F.struct(*_MEMBER)).alias("members"))
+        .select("owner", F.inline("members"))
     )
 
-    def band(number: int) -> str:
-        seeds = range(number * band_width, (number + 1) * band_width)
-        return "xxhash64(" + ", ".join(f"min(xxhash64(hash, {seed}))" for seed in seeds) + ")"
 
-    return hashed.groupBy("owner").agg(
-        F.count("*").alias("size"),
-        F.struct(F.bit_xor("hash").alias("a"), F.bit_xor("check").alias("b")).alias("fingerprint"),
-        F.array(*(F.expr(band(number)) for number in range(bands))).alias("bands"),
+def _buckets(members: DataFrame, bands: int, band_width: int) -> DataFrame:
+    """Each owner, as `set`, once per band, with a `bucket` made from that band's MinHash values."""
+    minima = (F.min(F.xxhash64("seed", F.lit(place))) for place in range(band_width))
+    buckets = (
+        members.select(F.col("owner").alias("set"), "hash")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("seed", F.xxhash64("hash", "band"))
+        .groupBy("set", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
     )
+    return buckets.select("set", "bucket")
 
 
 def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different sets that agree in a band and are close enough in size."""
-    buckets = sets.select("set", "size", "tiles", F.explode("bands").alias("bucket"))
+def _candidates(sets: DataFrame, buckets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different sets that share a bucket and are close enough in size."""
+    placed = buckets.join(sets.select("set", "size", "tiles"), "set")
     sizes = ("size_a", "size_b")
     plausible = (F.col("set_a") < F.col("set_b")) & _reaches(
         F.least(*sizes), F.greatest(*sizes), threshold
     )
-    first, second = _side(buckets, "a", "bucket"), _side(buckets, "b", "bucket")
+    first, second = _side(placed, "a", "bucket"), _side(placed, "b", "bucket")
     return skew_join(first, second, "bucket", where=plausible).drop("bucket").distinct()
 
 
-def _verified(
-    candidates: DataFrame, members: DataFrame, member: Sequence[str], threshold: Fraction
-) -> DataFrame:
+def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the members that each candidate pair has in common, and keep the similar pairs."""
     of_first = skew_join(candidates, members.withColumnRenamed("owner", "set_a"), "set_a")
-    of_both = skew_join(
-        of_first, members.withColumnRenamed("owner", "set_b"), ["set_b", *member], null_safe=True
-    )
+    of_both = skew_join(of_first, members.withColumnRenamed("owner", "set_b"), ["set_b", *_MEMBER])
     counted = of_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return counted.where(_reaches(F.col("shared"), either, threshold)).withColumn(
@@ -96,20 +110,23 @@ def similar_sets(
     `shared` and `similarity` are exact, and equal sets are always found. A pair of similarity s
     is missed with probability (1 - s^band_width)^bands: 0.07 percent at 0.8 with the defaults.
 
-    No set is gathered into one row, and owners with equal sets are searched and verified as one,
-    so neither a huge set nor a huge family of clones makes a hot bucket.
+    A huge set is cut into shards, and owners with equal sets are searched and verified as one, so
+    a huge family of clones makes no hot bucket.
     """
-    members = materialize(rows.select(F.col(owner).alias("owner"), *member).distinct())
-    sketches = materialize(
-        _sketches(members, member, bands, band_width).where(F.col("size") >= min_size)
+    members = materialize(_members(rows, owner, member))
+    summaries = (
+        members.groupBy("owner")
+        .agg(F.count("*").alias("size"), F.struct(*map(F.bit_xor, _MEMBER)).alias("fingerprint"))
+        .where(F.col("size") >= min_size)
     )
-    families = sketches.groupBy("fingerprint").agg(
+    families = summaries.groupBy("fingerprint").agg(
         F.min("owner").alias("set"), F.ceil(F.count("*") / _TILE).alias("tiles")
     )
-    owners = materialize(skew_join(sketches, families, "fingerprint").drop("fingerprint"))
+    owners = materialize(skew_join(summaries, families, "fingerprint").drop("fingerprint"))
     sets = owners.where(F.col("owner") == F.col("set"))
 
-    different = _verified(_candidates(sets, threshold), members, member, threshold)
+    candidates = _candidates(sets, _buckets(members, bands, band_width), threshold)
+    different = _verified(materialize(candidates), members, threshold)
     equal = sets.select(
         *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("set", "tiles")),
         F.col("size").alias("shared"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stocktake.operators.joins import skew_join
+from stocktake.sources.workspace import materialize
 
 
 def device_timeline() -> WindowSpec:
@@ -32,7 +32,7 @@ def transitions(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     where the device was absent or there is no such run.
     """
     rows = snapshots.select("device_pk", "snapshot_at", *columns).distinct()
-    placed = skew_join(rows, list_runs(snapshots), "snapshot_at")
+    placed = rows.join(materialize(list_runs(snapshots)), "snapshot_at")
 
     def adjacent(offset: int) -> Column:
         run_no, state = (F.lead(name, offset).over(device_timeline()) for name in ("run_no", "state"))

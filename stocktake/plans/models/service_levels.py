@@ -3,10 +3,9 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.operators.joins import skew_join
 from stocktake.plans.models.splits import is_training, split_of
 from stocktake.plans.relations import titled_findings
 from stocktake.sources.inventory import Inventory
@@ -14,55 +13,59 @@ from stocktake.sources.workspace import materialize
 
 _ATTRIBUTES = ("type", "physicalsubtype", "virtualsubtype", "in_service", "os_name", "total_cpus")
 
+# Traits are hashed into this many slots, which bounds the set of even the busiest device.
+_SLOTS = 2**20
+
 # The model's features are the commonest traits of the training devices, up to this many.
 _FEATURES = 1024
 
 
-def _traits(devices: DataFrame, discoveries: DataFrame) -> DataFrame:
-    """One row for each title that a device runs and each value of its attributes."""
-    titles = titled_findings(discoveries, "software", "service").select(
-        F.col("device_fk").alias("device_pk"), F.concat_ws("=", "kind", "title").alias("trait")
+def _slot(*trait: Column | str) -> Column:
+    return F.pmod(F.hash(*trait), F.lit(_SLOTS))
+
+
+def _with_traits(devices: DataFrame, discoveries: DataFrame) -> DataFrame:
+    """Add `traits`: the titles that a device runs, and the values of its attributes."""
+    titles = (
+        titled_findings(discoveries, "software", "service")
+        .groupBy(F.col("device_fk").alias("device_pk"))
+        .agg(F.collect_set(_slot("kind", "title")).alias("titles"))
     )
-    values = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in _ATTRIBUTES)
-    return titles.distinct().union(devices.select("device_pk", F.explode(F.array(*values))))
+    attributes = F.array(*(_slot(F.lit(name), name) for name in _ATTRIBUTES))
+    traits = F.array_union(attributes, F.coalesce("titles", F.array())).cast("array<string>")
+    return devices.join(titles, "device_pk", "left").withColumn("traits", traits)
 
 
-def _with_features(labelled: DataFrame, traits: DataFrame) -> DataFrame:
-    """Add a binary vector of traits. Filtering by the vocabulary first bounds each device's set."""
+def _with_features(rows: DataFrame) -> DataFrame:
     commonest = (
-        skew_join(traits, labelled.where(is_training()), "device_pk")
+        rows.where(is_training())
+        .select(F.explode("traits").alias("trait"))
         .groupBy("trait")
         .count()
         .orderBy(F.desc("count"), "trait")
         .take(_FEATURES)
     )
     vocabulary = [row.trait for row in commonest]
-    known = traits.where(F.col("trait").isin(vocabulary))
-    sets = known.groupBy("device_pk").agg(F.collect_set("trait").alias("traits"))
-    described = labelled.join(sets, "device_pk", "left").withColumn(
-        "traits", F.coalesce("traits", F.array())
-    )
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-    return encoder.transform(described).drop("traits")
+    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(rows)
 
 
 def classify_service_levels(devices: DataFrame, discoveries: DataFrame) -> DataFrame:
     """Each device's likeliest service level and its probability, by logistic regression."""
     columns = ["device_pk", "split", "service_level"]
-    labelled = devices.withColumn("split", split_of(F.col("service_level") != "")).select(columns)
+    labelled = devices.withColumn("split", split_of(F.col("service_level") != ""))
     indexer = StringIndexer(inputCol="service_level", outputCol="label").fit(
         labelled.where(is_training())
     )
     levels = list(indexer.labels)
     if len(levels) < 2:
-        return labelled.withColumns(
+        return labelled.select(columns).withColumns(
             {
                 "predicted_level": F.lit(levels[0] if levels else None).cast("string"),
                 "confidence": F.lit(1.0 if levels else None).cast("double"),
             }
         )
 
-    rows = materialize(_with_features(labelled, _traits(devices, discoveries)))
+    rows = _with_features(materialize(_with_traits(labelled, discoveries).select(*columns, "traits")))
     model = LogisticRegression(
         family="multinomial", regParam=0.003, standardization=False, maxIter=30
     ).fit(indexer.transform(rows.where(is_training())))

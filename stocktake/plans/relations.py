@@ -11,8 +11,8 @@ CPU_PART_TYPE = 1
 
 def entries(lookups: DataFrame, kind: str, key: str, **columns: str) -> DataFrame:
     """The lookup entries of one kind, keyed as `key`, with `columns` given as new name=column."""
-    shown = (F.col(source).alias(name) for name, source in columns.items())
-    return lookups.where(F.col("kind") == kind).select(F.col("lookup_pk").alias(key), *shown)
+    shown = (f"{source} AS {name}" for name, source in {key: "lookup_pk", **columns}.items())
+    return lookups.where(F.col("kind") == kind).selectExpr(*shown)
 
 
 def look_up(rows: DataFrame, lookups: DataFrame, kind: str, key: str, **columns: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.operators.joins import skew_join
-from stocktake.plans.relations import lifecycle_entries
+from stocktake.operators.joins import skew_join, with_childless
+from stocktake.plans.relations import as_owners, lifecycle_entries
 from stocktake.plans.report import attributes, counts, lists, procurement, storage
 from stocktake.sources.inventory import Inventory
 
@@ -83,46 +83,59 @@ HEADINGS = {
 }
 
 
-def build_report(tables: Inventory, truncate_each: bool = False) -> DataFrame:
-    """The report's rows, in no particular order. For `truncate_each`, see the storage module.
-
-    A device has one row for each combination of its cloud instances, purchases, lifecycle entries
-    and storage styles, and no two rows are equal. As device keys are unique, it is enough to
-    remove repeats within each of those four, which spares a shuffle on all 70 columns.
-    """
-    lookups = tables.lookups
-    rows = (
-        tables.devices.withColumnRenamed("device_pk", "device_fk")
-        .transform(attributes.with_compute_profile)
-        .transform(attributes.with_hardware_location, lookups)
-        .transform(attributes.with_os_lifecycle, lookups, lifecycle_entries(lookups).distinct())
-    )
-
-    # These parts have at most two rows per device, so their joins share one partitioning.
+def _discovered(tables: Inventory, truncate_each: bool) -> DataFrame:
+    """Each device's counts, lists and storage: at most two rows, joined in one partitioning."""
     rows = counts.with_discovery_counts(
-        rows, tables.discoveries, tables.mountpoints, tables.ip_addresses
+        as_owners(tables.devices), tables.discoveries, tables.mountpoints, tables.ip_addresses
+    )
+    sizes = storage.sum_storage(
+        tables.mountpoints, tables.device_resources, truncate_each=truncate_each
     )
-    sizes = storage.sum_storage(tables.mountpoints, tables.device_resources, truncate_each)
     for part in (
         storage.summarize_storage(sizes).drop("mp_type").distinct(),
-        lists.list_cpus(tables.discoveries, lookups),
+        lists.list_cpus(tables.discoveries, tables.lookups),
         lists.list_network_shares(tables.discoveries),
         lists.list_filesystems(tables.mountpoints),
-        lists.list_dns_names(tables.ip_addresses, tables.dns_records, lookups),
+        lists.list_dns_names(tables.ip_addresses, tables.dns_records, tables.lookups),
     ):
         rows = rows.join(part, "device_fk", "left")
+    return rows
 
-    # These can have any number, so they come last, in joins that can split a device.
-    for part in (
-        procurement.describe_purchases(
-            tables.device_resources, tables.purchase_lines, tables.purchases
-        ).drop("purchaselineitem_pk"),
-        procurement.describe_cloud_instances(tables.cloud_instances, lookups),
-    ):
-        details = procurement.for_every_device(tables.devices, part.distinct())
-        rows = skew_join(rows, details, "device_fk")
 
-    return rows.select(*HEADINGS).toDF(*HEADINGS.values())
+def _described(tables: Inventory) -> DataFrame:
+    """Each device with its derived and looked-up attributes, once per distinct lifecycle."""
+    lookups = tables.lookups
+    return (
+        tables.devices.withColumnRenamed("device_pk", "device_fk")
+        .transform(attributes.with_compute_profile)
+        .transform(attributes.with_hardware_location, lookups)
+        .transform(attributes.with_os_lifecycle, lookups, lifecycle_entries(lookups).distinct())
+    )
+
+
+def _procured(tables: Inventory) -> DataFrame:
+    """Each combination of a device's distinct purchases and cloud instances; at least one row."""
+    purchases = procurement.describe_purchases(
+        tables.device_resources, tables.purchase_lines, tables.purchases
+    ).drop("purchaselineitem_pk")
+    instances = procurement.describe_cloud_instances(tables.cloud_instances, tables.lookups)
+    keys = as_owners(tables.devices)
+    padded = (with_childless(part.distinct(), keys, "device_fk") for part in (purchases, instances))
+    return skew_join(*padded, "device_fk")
+
+
+def build_report(tables: Inventory, truncate_each: bool = False) -> DataFrame:
+    """The report's rows, in no particular order. For `truncate_each`, see the storage module.
+
+    A device has one row for each combination of its cloud instances, purchases, lifecycle entries
+    and storage styles, and no two rows are equal. As device keys are unique, it is enough to
+    remove repeats within each of those four, which spares a shuffle on all 70 columns.
+
+    Purchases and instances can be any number, so they come last, in a join that can split a device.
+    """
+    rows = _discovered(tables, truncate_each).join(_described(tables), "device_fk")
+    rows = skew_join(rows, _procured(tables), "device_fk")
+    return rows.selectExpr(*(f"{column} AS `{heading}`" for column, heading in HEADINGS.items()))
 
 
 def sort_report(report: DataFrame) -> DataFrame:
@@ -131,7 +144,8 @@ def sort_report(report: DataFrame) -> DataFrame:
     A hash of the row settles the order within a device. That makes it repeatable, and lets the
     sort spread a device with very many rows over several tasks.
     """
-    return report.orderBy(F.asc_nulls_last("Device_Name"), "device_pk", F.xxhash64(*report.columns))
+    hashed = report.withColumn("row_hash", F.xxhash64("*"))
+    return hashed.orderBy(F.asc_nulls_last("Device_Name"), "device_pk", "row_hash").drop("row_hash")
 
 
 def device_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ Sizes are summed in megabytes and rounded once. Sources that hold sizes as integ
 fraction of every mount instead; `truncate_each` reproduces their figures.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,51 +17,75 @@ from stocktake.sources.inventory import Inventory
 
 WINDOWS, UNIX = "WIN", "NIX"
 
+# For each style of mount, the tests for a local and for a remote one.
+_RULES = {
+    WINDOWS: (filesystems.is_windows_local, filesystems.is_windows_remote),
+    UNIX: (filesystems.is_unix_local, filesystems.is_unix_remote),
+}
+
+# Each figure, by the mounts and the size that it adds up.
+_FIGURES = {
+    "local_size_gb": ("local", "capacity"),
+    "local_free_gb": ("local", "free_capacity"),
+    "remote_size_gb": ("remote", "capacity"),
+    "remote_free_gb": ("remote", "free_capacity"),
+}
+
+
+def _disks(mountpoints: DataFrame, device_resources: DataFrame, styles: Sequence[str]) -> DataFrame:
+    """Each device's local or remote mounts that differ in some figure, and the `times` each counts.
 
-def _classified_mounts(mountpoints: DataFrame) -> DataFrame:
-    """The mounts that add to some total, with their style and whether they are local or remote."""
-    return mountpoints.select(
+    Unix-style mounts of one type with equal figures are taken for one disk mounted twice, and
+    count once. Windows-style mounts count once for every link.
+    """
+    local, remote = (
+        F.greatest(F.lit(False), *(_RULES[style][place]() for style in styles)) for place in (0, 1)
+    )
+    mounts = mountpoints.select(
         "mountpoint_pk",
         "fstype_name",
         "capacity",
         "free_capacity",
         F.when(filesystems.is_windows_style(), WINDOWS).otherwise(UNIX).alias("mp_type"),
-        (filesystems.is_windows_local() | filesystems.is_unix_local()).eqNullSafe(True).alias("local"),
-        (filesystems.is_windows_remote() | filesystems.is_unix_remote()).eqNullSafe(True).alias("remote"),
-    ).where(F.col("local") | F.col("remote"))
+        local.alias("local"),
+        remote.alias("remote"),
+    ).where("local OR remote")
+    linked = mounts.join(mount_links(device_resources), "mountpoint_pk").drop("mountpoint_pk")
+    times = F.when(F.col("mp_type") == WINDOWS, F.count("*")).otherwise(1)
+    return linked.groupBy(linked.columns).agg(times.alias("times"))
 
 
 def sum_storage(
-    mountpoints: DataFrame, device_resources: DataFrame, truncate_each: bool = False
+    mountpoints: DataFrame,
+    device_resources: DataFrame,
+    styles: Sequence[str] = (WINDOWS, UNIX),
+    truncate_each: bool = False,
 ) -> DataFrame:
     """One row for each device and style of mount (`mp_type`) in which it has a local mount.
 
-    Unix-style mounts of one type with equal figures are taken for one disk mounted twice, and
-    count once. Windows-style mounts count once for every link.
+    Both styles are summed in one group, which leaves the rows partitioned for a join by device.
     """
-    disks = (
-        _classified_mounts(mountpoints)
-        .join(mount_links(device_resources), "mountpoint_pk")
-        .groupBy("device_fk", "mp_type", "local", "remote", "fstype_name", "capacity", "free_capacity")
-        .agg(F.count("*").alias("links"))
-    )
-    times = F.when(F.col("mp_type") == WINDOWS, F.col("links")).otherwise(1)
 
-    def gigabytes(place: str, size: str) -> Column:
+    def weighted(size: str) -> Column:
         megabytes = F.col(size) - F.col(size) % MB_PER_GB if truncate_each else F.col(size)
-        return filesystems.whole_gb(total(F.when(F.col(place), megabytes * times)))
-
-    sizes = {
-        "local_size_gb": gigabytes("local", "capacity"),
-        "local_free_gb": gigabytes("local", "free_capacity"),
-        "remote_size_gb": gigabytes("remote", "capacity"),
-        "remote_free_gb": gigabytes("remote", "free_capacity"),
-    }
+        return megabytes * F.col("times")
+
+    def figures(style: str) -> Column:
+        in_style = F.col("mp_type") == style
+        chosen = {place: in_style & F.col(place) for place in ("local", "remote")}
+        sizes = (
+            filesystems.whole_gb(total(F.when(chosen[place], F.col(size)))).alias(name)
+            for name, (place, size) in _FIGURES.items()
+        )
+        return F.when(F.bool_or(chosen["local"]), F.struct(*sizes, F.lit(style).alias("mp_type")))
+
     return (
-        disks.groupBy("device_fk", "mp_type")
-        .agg(F.bool_or("local").alias("has_local"), *(gb.alias(name) for name, gb in sizes.items()))
-        .where("has_local")
-        .select("device_fk", *sizes, "mp_type")
+        _disks(mountpoints, device_resources, styles)
+        .withColumns({size: weighted(size) for size in ("capacity", "free_capacity")})
+        .groupBy("device_fk")
+        .agg(F.array(*map(figures, styles)).alias("figures"))
+        .select("device_fk", F.inline_outer("figures"))
+        .where(F.col("mp_type").isNotNull())
     )
 
 
@@ -74,21 +100,21 @@ def summarize_storage(storage: DataFrame) -> DataFrame:
     )
 
 
-def _storage(spark: SparkSession, data_dir: str) -> DataFrame:
+def _storage(spark: SparkSession, data_dir: str, *styles: str) -> DataFrame:
     tables = Inventory(spark, data_dir)
-    return sum_storage(tables.mountpoints, tables.device_resources)
+    return sum_storage(tables.mountpoints, tables.device_resources, styles)
 
 
 def windows_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's size and free space over the mounts whose path equals their label."""
-    return _storage(spark, data_dir).where(F.col("mp_type") == WINDOWS)
+    return _storage(spark, data_dir, WINDOWS)
 
 
 def unix_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's size and free space over its other mounts, a disk mounted twice being one."""
-    return _storage(spark, data_dir).where(F.col("mp_type") == UNIX)
+    return _storage(spark, data_dir, UNIX)
 
 
 def storage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's used, total and free local space, in one row for each style of mount."""
-    return summarize_storage(_storage(spark, data_dir))
+    return summarize_storage(_storage(spark, data_dir, WINDOWS, UNIX))

@@ -2,7 +2,9 @@
 
 import copy
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.sources.csv_files import read_csv
@@ -69,9 +71,17 @@ class Inventory:
         Spark reads a column that Parquet files lack as null, so jobs that publish results check
         first. CSV has no types to look at; its header and values are checked as they are read.
         """
-        for table in tables:
-            path = self.path(table)
-            if not Folder(self.spark, path).exists():
-                raise SchemaError(f"table {table}: '{path}' does not exist")
-            if self.file_format == "parquet":
-                check_schema(table, self.spark.read.parquet(escape_glob(path)).schema)
+        with ThreadPoolExecutor() as pool:
+            checks = [
+                pool.submit(inheritable_thread_target(self.spark)(self._check_table), table)
+                for table in tables
+            ]
+        for check in checks:
+            check.result()
+
+    def _check_table(self, table: str) -> None:
+        path = self.path(table)
+        if not Folder(self.spark, path).exists():
+            raise SchemaError(f"table {table}: '{path}' does not exist")
+        if self.file_format == "parquet":
+            check_schema(table, self.spark.read.parquet(escape_glob(path)).schema)

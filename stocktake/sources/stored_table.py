@@ -1,9 +1,9 @@
 """Parquet tables that jobs can change in steps and safely repeat after a stop."""
 
 import re
-import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,15 @@ from stocktake.sources.files import Folder, child_path, escape_glob
 
 Merge = Callable[[Sequence[DataFrame]], DataFrame]
 
-_COMMIT_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>whole|change)-(?P<label>.+)")
+_WHOLE, _CHANGE = "whole", "change"
+_COMMIT_NAME = re.compile(rf"(\d{{8}})-({_WHOLE}|{_CHANGE})(?:-(.+))?")
+
+
+class _Commit(NamedTuple):
+    path: str
+    number: int
+    kind: str
+    label: str | None
 
 
 def combine_with(aggregate: Callable[[DataFrame], DataFrame]) -> Merge:
@@ -45,8 +53,8 @@ class StoredTable:
     It may have a label, such as a batch number; a label that is committed again is ignored.
 
     Without `merge` the table only grows. With it, a commit writes just the changed rows and
-    readers see them merged; when `max_parts` commits have piled up, the next one rewrites the
-    table as a whole. Superseded commits stay on disk for readers that still use them.
+    readers see them merged; once more than `max_parts` commits have piled up, the table is
+    rewritten whole. Superseded commits stay on disk for readers that still use them.
     """
 
     def __init__(
@@ -65,51 +73,77 @@ class StoredTable:
 
     def labels(self) -> list[str]:
         """The labels committed so far, oldest first."""
-        return [commit["label"] for commit in self._commits()]
+        return [commit.label for commit in self._commits() if commit.label]
 
     def read(self) -> DataFrame:
         """The present content. Before the first commit that takes a declared schema."""
-        parts = self._live_parts()
-        if not parts:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table is stored at '{self.folder.path}'")
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        if self.merge is None or len(parts) == 1:
-            return self._scan(*parts)
-        return self.merge([self._scan(part) for part in parts])
+        return self._merged(self._live_commits())
+
+    def read_apart(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that one commit added to a table that only grows, and all the other rows."""
+        commits = self._live_commits()
+        return (
+            self._merged([commit for commit in commits if commit.label == label]),
+            self._merged([commit for commit in commits if commit.label != label]),
+        )
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Append `rows`, or merge them in if the table has a merge rule."""
-        parts = self._live_parts()
-        if self.merge is not None and len(parts) >= self.max_parts:
-            self.replace(self.merge([*map(self._scan, parts), rows]), label)
-        else:
-            self._commit(rows, "change", label)
+        self._write(rows, _CHANGE, label)
+        if self.merge is not None and len(self._live_commits()) > self.max_parts:
+            self.compact()
+
+    def add_each(self, rows: DataFrame, label_column: str) -> None:
+        """Add the rows of each label in turn, in sorted order, computing `rows` only once."""
+        with self.folder.staging() as staging:
+            drafts = staging.child("commits")
+            rows.write.partitionBy(label_column).parquet(drafts.path)
+            done = self.labels()
+            for name in drafts.names():
+                column, _, label = name.partition("=")
+                if column == label_column and label not in done:
+                    self._commit(drafts.child(name), _CHANGE, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content."""
-        self._commit(rows, "whole", label)
+        self._write(rows, _WHOLE, label)
+
+    def compact(self) -> None:
+        """Write the merged content as one commit, so that readers have nothing left to merge."""
+        if len(self._live_commits()) > 1:
+            self.replace(self.read())
 
-    def _commits(self) -> list[re.Match]:
-        return [match for name in self.folder.names() if (match := _COMMIT_NAME.fullmatch(name))]
+    def _commits(self) -> list[_Commit]:
+        matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
+        return [
+            _Commit(child_path(self.folder.path, match[0]), int(match[1]), match[2], match[3])
+            for match in matches
+        ]
 
-    def _live_parts(self) -> list[str]:
+    def _live_commits(self) -> list[_Commit]:
         commits = self._commits()
-        start = max((n for n, commit in enumerate(commits) if commit["kind"] == "whole"), default=0)
-        return [child_path(self.folder.path, commit.string) for commit in commits[start:]]
+        start = max((commit.number for commit in commits if commit.kind == _WHOLE), default=0)
+        return [commit for commit in commits if commit.number >= start]
 
-    def _scan(self, *parts: str) -> DataFrame:
+    def _merged(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            if self.schema is None:
+                raise FileNotFoundError(f"no table is stored at '{self.folder.path}'")
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        if self.merge is not None and len(commits) > 1:
+            return self.merge([self._merged([commit]) for commit in commits])
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*map(escape_glob, parts))
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        commits = self._commits()
-        if any(commit["label"] == label for commit in commits):
-            return
-        number = int(commits[-1]["number"]) + 1 if commits else 0
-        name = f"{number:08d}-{kind}-{label or uuid.uuid4().hex}"
-        with self.folder.staging() as staging:
-            draft = staging.child("commit")
-            rows.write.parquet(draft.path)
-            draft.rename_to(self.folder.child(name))
+        return reader.parquet(*(escape_glob(commit.path) for commit in commits))
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        if label not in self.labels():
+            with self.folder.staging() as staging:
+                draft = staging.child("commit")
+                rows.write.parquet(draft.path)
+                self._commit(draft, kind, label)
+
+    def _commit(self, draft: Folder, kind: str, label: str | None) -> None:
+        number = max((commit.number + 1 for commit in self._commits()), default=0)
+        name = f"{number:08d}-{kind}"
+        draft.rename_to(self.folder.child(f"{name}-{label}" if label else name))

@@ -1,6 +1,6 @@
 """The 24 named, versioned views that saved queries read, as slices of the inventory tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -80,15 +80,13 @@ VIEW_TABLES = tuple(dict.fromkeys(view.table for view in VIEWS.values()))
 def read_view(inventory: Inventory, name: str) -> DataFrame:
     """One view as a DataFrame."""
     view = VIEWS[name]
-    columns = [F.col(source).alias(shown) for shown, source in view.columns.items()]
-    return getattr(inventory, view.table).where(view.holds()).select(columns)
-
-
-def publish_views(inventory: Inventory, tables: Sequence[str] = VIEW_TABLES) -> None:
-    """Check `tables`, then make them and their views available to SQL by name."""
-    inventory.check(tables)
-    for table in tables:
-        getattr(inventory, table).createOrReplaceTempView(table)
-    for name, view in VIEWS.items():
-        if view.table in tables:
-            read_view(inventory, name).createOrReplaceTempView(name)
+    columns = [f"`{source}` AS `{shown}`" for shown, source in view.columns.items()]
+    return getattr(inventory, view.table).where(view.holds()).selectExpr(columns)
+
+
+def publish_views(inventory: Inventory, names: Collection[str] = VIEWS.keys()) -> None:
+    """Make the named views or tables available to SQL, after checking the tables behind them."""
+    inventory.check(sorted({VIEWS[name].table if name in VIEWS else name for name in names}))
+    for name in names:
+        rows = read_view(inventory, name) if name in VIEWS else getattr(inventory, name)
+        rows.createOrReplaceTempView(name)

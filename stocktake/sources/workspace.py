@@ -44,7 +44,11 @@ def _write(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, and return them as a table that several plans can read."""
+    """Compute `rows` once, and return them as a table that several plans can read.
+
+    If the table is small, Spark knows so beforehand and joins to it without shuffling the other
+    side at all.
+    """
     return _write(rows)[0]
 
 

@@ -60,13 +60,14 @@ def append_started_software(discoveries: DataFrame, work_dir: str) -> DataFrame:
     pairs = StoredTable(spark, child_path(work_dir, "pairs"), _PAIR_SCHEMA)
 
     def commit(batch: DataFrame, label: str) -> None:
-        known = sightings.read()
+        arrivals = batch.distinct()
+        _, known = sightings.read_apart(label)
         if sightings.labels():
             known = seen_near(known, batch, MAX_DELAY_MINUTES)
-        new = batch.distinct().join(known, _SIGHTING, "left_anti")
-        # Pairs go first: were the batch repeated after a stop, it must still look new.
+            arrivals = arrivals.join(known, _SIGHTING, "left_anti")
+        sightings.add(arrivals.sortWithinPartitions("kind", "seen_at"), label)
+        new, _ = sightings.read_apart(label)
         pairs.add(pair_sightings(new, new.union(known)).union(pair_sightings(known, new)), label)
-        sightings.add(new.sortWithinPartitions("seen_at"), label)
 
     process_available(stream, work_dir, commit)
     return pairs.read()

@@ -33,10 +33,13 @@ def test_deliveries_resume_and_are_merged_once(spark, odd_dir, odd_rows, tmp_pat
     with stopped_after(commits=1):
         jobs.discovery_incremental_load(spark, odd_dir, **options)
     assert store.sightings.labels() == ["1969-12"]
+    with stopped_after(commits=5):
+        jobs.discovery_incremental_load(spark, odd_dir, **options)
+    assert store.sightings.labels() == ["1969-12", "1970-01", "2025-03"]
 
-    jobs.discovery_incremental_load(spark, odd_dir, **options)
-    store.merge_delivery(frame(spark, "discoveries", odd_rows["discoveries"]), "2025-03")
-    assert_matches_plain_sql(store.sightings.read(), "discovery_incremental_load", odd_dir)
+    for _ in range(2):
+        result = jobs.discovery_incremental_load(spark, odd_dir, **options)
+        assert_matches_plain_sql(result, "discovery_incremental_load", odd_dir)
     homeless = [row for row in odd_rows["discoveries"] if row["device_fk"] is None]
     assert store.quarantine.read().count() == len(homeless)
 
