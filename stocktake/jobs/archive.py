@@ -63,4 +63,5 @@ def snapshot_archive(
 ) -> DataFrame:
     """Archive every run of the device query, resuming after a stop, and sum up each snapshot."""
     snapshots = Inventory(spark, data_dir).device_snapshots
-    return summarize_archive(spark, archive_runs(snapshots, work_folder(spark, work_dir, "archive")))
+    paths = archive_runs(snapshots, work_folder(spark, work_dir, "archive"))
+    return summarize_archive(spark, paths)

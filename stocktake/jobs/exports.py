@@ -147,7 +147,9 @@ def saved_query_export(
     return saved.select(F.lit(export.name).alias("snapshot"), "*")
 
 
-def saved_query(spark: SparkSession, data_dir: str, *, query: str = "device_addresses") -> DataFrame:
+def saved_query(
+    spark: SparkSession, data_dir: str, *, query: str = "device_addresses"
+) -> DataFrame:
     """The result of a bundled saved query, without saving it."""
     with bundled_query(query) as query_path:
         return run_sql(Inventory(spark, data_dir), read_saved_query(query_path))

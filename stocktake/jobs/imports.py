@@ -162,7 +162,9 @@ def index_exports(export_records: DataFrame) -> DataFrame:
     )
 
 
-def csv_export_load(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def csv_export_load(
+    spark: SparkSession, data_dir: str, *, work_dir: str | None = None
+) -> DataFrame:
     """Load the saved exports into a typed table, setting aside what breaks the schema."""
     export_records = Inventory(spark, data_dir).export_records
     return load_exports(export_records, work_folder(spark, work_dir, "export-load"))

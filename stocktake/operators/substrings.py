@@ -20,7 +20,7 @@ class _NeedleShape:
 
 
 def _shape_of(needles: DataFrame, needle: str) -> _NeedleShape:
-    """Summarise the needles in at most four rows, whose size the number of needles does not affect."""
+    """Summarise the needles in at most four rows of distinct lengths and characters."""
     length = F.length(needle)
     heads = [F.collect_set(F.substring(needle, place + 1, 1)) for place in range(_HEAD)]
     classes = (

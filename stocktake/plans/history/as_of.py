@@ -36,7 +36,7 @@ def count_findings_as_of(discoveries: DataFrame, snapshots: DataFrame) -> DataFr
     """
     seen_at, valid_to = F.col("seen_at"), F.col("valid_to")
     in_period = (F.col("valid_from") <= seen_at) & (valid_to.isNull() | (seen_at < valid_to))
-    seen = discoveries.select("device_fk", "kind", "seen_at").dropna(subset=["device_fk", "seen_at"])
+    seen = discoveries.dropna(subset=["device_fk", "seen_at"])
     return (
         skew_join(seen, _service_level_periods(snapshots), "device_fk", "left", where=in_period)
         .groupBy(

@@ -65,7 +65,9 @@ def follow_fleet(snapshots: DataFrame) -> DataFrame:
     counts = materialize(
         transitions(snapshots, release)
         .groupBy("snapshot_at", "state.os_name", "state.os_version")
-        .agg(F.count("*").alias("devices"), F.count_if(_differs("before", "state")).alias("arrived"))
+        .agg(
+            F.count("*").alias("devices"), F.count_if(_differs("before", "state")).alias("arrived")
+        )
     )
     fleets = counts.groupBy("snapshot_at").agg(F.sum("devices").alias("fleet"))
     all_runs = fleets.agg(F.collect_list(F.struct("snapshot_at", "fleet"))).scalar()

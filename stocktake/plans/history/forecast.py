@@ -18,9 +18,8 @@ def forecast_disk_fill(
 
     Time is measured from the device's first observation, which keeps the fit precise.
     """
-    observations = (
-        snapshots.select("device_pk", "snapshot_at", "capacity", "free_capacity").dropna().distinct()
-    )
+    sizes = snapshots.select("device_pk", "snapshot_at", "capacity", "free_capacity")
+    observations = sizes.dropna().distinct()
     elapsed = seconds_between(F.first("snapshot_at").over(device_timeline()), F.col("snapshot_at"))
     used = F.col("capacity") - F.col("free_capacity")
     growth = F.col("growth_mb_per_day")

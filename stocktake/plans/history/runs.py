@@ -35,7 +35,8 @@ def transitions(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     placed = rows.join(materialize(list_runs(snapshots)), "snapshot_at")
 
     def adjacent(offset: int) -> Column:
-        run_no, state = (F.lead(name, offset).over(device_timeline()) for name in ("run_no", "state"))
+        run_no = F.lead("run_no", offset).over(device_timeline())
+        state = F.lead("state", offset).over(device_timeline())
         return F.when(run_no == F.col("run_no") + offset, state)
 
     return (

@@ -1,2 +1,3 @@
-SELECT device_pk, name AS "Device Name", serial_no AS "Serial Number", cpu_speed AS "CPU Speed (GHz)"
+SELECT
+    device_pk, name AS "Device Name", serial_no AS "Serial Number", cpu_speed AS "CPU Speed (GHz)"
 FROM devices

@@ -71,7 +71,8 @@ def drive_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stands before the colon, for each mount whose path has one."""
     colon = F.instr("mountpoint", ":")
     drives = Inventory(spark, data_dir).mountpoints.where(colon > 0)
-    return drives.select("mountpoint_pk", "device_fk", F.left("mountpoint", colon - 1).alias("drive"))
+    drive = F.left("mountpoint", colon - 1).alias("drive")
+    return drives.select("mountpoint_pk", "device_fk", drive)
 
 
 def mount_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

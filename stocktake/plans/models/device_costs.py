@@ -76,7 +76,9 @@ def estimate_device_costs(devices: DataFrame, costs: DataFrame, lookups: DataFra
         .select("device_pk", "split", "known_cost", *measures, *_CATEGORIES)
     )
     examples, least, greatest = (
-        rows.where(is_training()).agg(F.count("*"), F.min("known_cost"), F.max("known_cost")).first()
+        rows.where(is_training())
+        .agg(F.count("*"), F.min("known_cost"), F.max("known_cost"))
+        .first()
     )
     if least == greatest:
         estimate = F.lit(least).cast("double")

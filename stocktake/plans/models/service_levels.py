@@ -65,7 +65,8 @@ def classify_service_levels(devices: DataFrame, discoveries: DataFrame) -> DataF
             }
         )
 
-    rows = _with_features(materialize(_with_traits(labelled, discoveries).select(*columns, "traits")))
+    described = materialize(_with_traits(labelled, discoveries).select(*columns, "traits"))
+    rows = _with_features(described)
     model = LogisticRegression(
         family="multinomial", regParam=0.003, standardization=False, maxIter=30
     ).fit(indexer.transform(rows.where(is_training())))

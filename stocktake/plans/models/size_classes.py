@@ -1,8 +1,10 @@
 """Learning size classes from cores and RAM, as a basis for standard machine shapes."""
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.hardware import finite, ram_mb, total_cores
@@ -22,7 +24,7 @@ def _geometric_mean(logarithm: str) -> Column:
     return F.pow(2, exact_sum.cast("double") / F.sum("devices"))
 
 
-def _ordered_classes(assigned: DataFrame) -> list:
+def _ordered_classes(assigned: DataFrame) -> list[Row]:
     """One row per cluster with its centre, smallest first."""
     centres = assigned.groupBy("cluster").agg(
         _geometric_mean("log_cores").alias("center_cores"),
@@ -31,7 +33,7 @@ def _ordered_classes(assigned: DataFrame) -> list:
     return sorted(centres.collect(), key=lambda row: (row.center_ram_mb, row.center_cores))
 
 
-def _cluster(points: DataFrame, classes: int) -> tuple[DataFrame, list]:
+def _cluster(points: DataFrame, classes: int) -> tuple[DataFrame, list[Row]]:
     """Give each point a `cluster`. K-means may leave one empty, and is then started afresh."""
     if len(points.take(classes + 1)) <= classes:
         assigned = points.withColumn("cluster", F.xxhash64(*_POINT))
@@ -68,16 +70,19 @@ def learn_size_classes(devices: DataFrame, classes: int = 6) -> DataFrame:
     points = materialize(sized.groupBy(_POINT).agg(F.count("*").alias("devices")))
     assigned, found = _cluster(points, classes)
 
-    size_class = F.lit(None).cast("struct<size_class int, center_cores double, center_ram_mb double>")
-    for number, row in enumerate(found, start=1):
-        details = F.struct(
-            F.lit(number).alias("size_class"),
-            F.lit(row.center_cores).alias("center_cores"),
-            F.lit(row.center_ram_mb).alias("center_ram_mb"),
-        )
-        size_class = F.when(F.col("cluster") == row.cluster, details).otherwise(size_class)
-    classified = skew_join(sized, assigned.select(*_POINT, size_class.alias("class")), _POINT)
-    return classified.select("device_pk", "cores", "ram_mb", "class.*")
+    def per_cluster(values: Iterable, type_name: str) -> Column:
+        clusters = F.lit([row.cluster for row in found]).cast("array<bigint>")
+        place = F.array_position(clusters, F.col("cluster")).cast("int")
+        return F.get(F.lit(list(values)).cast(f"array<{type_name}>"), place - 1)
+
+    return skew_join(sized, assigned.select(*_POINT, "cluster"), _POINT).select(
+        "device_pk",
+        "cores",
+        "ram_mb",
+        per_cluster(range(1, len(found) + 1), "int").alias("size_class"),
+        per_cluster((row.center_cores for row in found), "double").alias("center_cores"),
+        per_cluster((row.center_ram_mb for row in found), "double").alias("center_ram_mb"),
+    )
 
 
 def device_sizing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,18 +88,19 @@ def find_count_outliers(
         .withColumn("findings", or_zero("findings"))
     )
 
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5, frequency=F.col("devices"))
+
     group = ["os_fk", "kind"]
     deviation = F.col("findings") - F.col("peer_median")
     peers = (
         counted.groupBy(*group, "findings")
         .agg(F.count("*").alias("devices"))
-        .withColumn(
-            "peer_median", F.percentile("findings", 0.5, F.col("devices")).over(Window.partitionBy(group))
-        )
+        .withColumn("peer_median", median(F.col("findings")).over(Window.partitionBy(group)))
         .groupBy(*group, "peer_median")
         .agg(
             F.sum("devices").alias("peers"),
-            F.percentile(F.abs(deviation), 0.5, F.col("devices")).alias("peer_spread"),
+            median(F.abs(deviation)).alias("peer_spread"),
         )
         .where(F.col("peers") >= min_peers)
     )

@@ -48,7 +48,8 @@ def findings(discoveries: DataFrame, *kinds: str) -> DataFrame:
 
 def titled_findings(discoveries: DataFrame, *kinds: str) -> DataFrame:
     """The named discoveries of the given kinds, with the trimmed, lower-cased name as `title`."""
-    return findings(discoveries, *kinds).where(is_filled("name")).withColumn("title", folded("name"))
+    named = findings(discoveries, *kinds).where(is_filled("name"))
+    return named.withColumn("title", folded("name"))
 
 
 def processors(discoveries: DataFrame, lookups: DataFrame) -> DataFrame:

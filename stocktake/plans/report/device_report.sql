@@ -1,5 +1,7 @@
 WITH combined AS (
-    FROM (SELECT * EXCLUDE (cpu_speed, ram, os_name, os_version), device_pk AS device_fk FROM devices)
+    FROM (
+        SELECT * EXCLUDE (cpu_speed, ram, os_name, os_version), device_pk AS device_fk FROM devices
+    )
     JOIN ${compute_profile} USING (device_pk)
     JOIN ${hardware_location} USING (device_pk)
     JOIN ${os_lifecycle} USING (device_pk)

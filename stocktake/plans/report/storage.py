@@ -90,7 +90,7 @@ def sum_storage(
 
 
 def summarize_storage(storage: DataFrame) -> DataFrame:
-    """Used, total and free local space from `sum_storage`; used is a difference of rounded sizes."""
+    """Used, total and free local space. Used space is the difference of the rounded sizes."""
     return storage.select(
         "device_fk",
         "mp_type",

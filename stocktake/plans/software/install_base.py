@@ -90,7 +90,8 @@ def find_missing_baseline(
     return (
         skew_join(members, baseline, "os_fk")
         .join(held, ["device_fk", "title"], "left_anti")
-        .select(F.col("device_fk").alias("device_pk"), "title", "os_fk", "peers", "peers_with_title")
+        .withColumnRenamed("device_fk", "device_pk")
+        .select("device_pk", "title", "os_fk", "peers", "peers_with_title")
     )
 
 

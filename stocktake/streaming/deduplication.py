@@ -19,7 +19,8 @@ FINDING_KEY = ["device_fk", "kind", "name", "version", "partmodel_fk", "seen_at"
 
 def append_new_findings(deliveries: DataFrame, work_dir: str) -> DataFrame:
     """Append the findings that are not stored yet, and return the stored table."""
-    table = StoredTable(deliveries.sparkSession, child_path(work_dir, "findings"), deliveries.schema)
+    spark = deliveries.sparkSession
+    table = StoredTable(spark, child_path(work_dir, "findings"), deliveries.schema)
 
     def commit(batch: DataFrame, label: str) -> None:
         new = batch.groupBy(FINDING_KEY).agg(F.min("received_at").alias("received_at"))

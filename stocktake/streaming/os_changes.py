@@ -64,8 +64,8 @@ def update_os_changes(snapshots: DataFrame, work_dir: str) -> DataFrame:
         steps.add(revised_steps(steps.read(), batch), label)
 
     process_available(snapshots.select(_OBSERVATION), work_dir, commit)
-    unchanged = F.equal_null("os_name", "old_os_name") & F.equal_null("os_version", "old_os_version")
-    return steps.read().where(F.col("previous_at").isNotNull() & ~unchanged)
+    same = F.equal_null("os_name", "old_os_name") & F.equal_null("os_version", "old_os_version")
+    return steps.read().where(F.col("previous_at").isNotNull() & ~same)
 
 
 def stream_os_changes(

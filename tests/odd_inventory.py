@@ -17,7 +17,7 @@ TEXTS = [
     *("", " ", " pad ", "NULL", "a | b", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "\\", "%_"),
     *("\ttab", "\u00a0", "Émile", "émile", "\uff5e", "\U0001f600", "#x", "nas", " NAS ", "10"),
 ]
-TITLES = ["Alpha", " alpha ", "ALPHA", "beta", "Gamma", "ÉCLAIR", "éclair", "\tbeta", "", " ", "a|b"]
+TITLES = "Alpha, alpha ,ALPHA,beta,Gamma,ÉCLAIR,éclair,\tbeta,, ,a|b".split(",")
 VERSIONS = ["1.2", "1.2.0", "01.2", "1.10", "1.9", "2.1-rc1", "", "1.2.3.4.5", "1234567890", "3\n"]
 FILESYSTEMS = [
     *("/dev/a", "/dev/A", "", "tmpfs", "\\one", "\\\\nas\\x", "\\\\NAS.corp.test\\", "\\\\nas"),
@@ -53,7 +53,13 @@ RUNS = [
     datetime(2025, 4, 1),
     datetime(2025, 6, 24),
 ]
-DATES = [date(2024, 2, 29), date(2025, 3, 31), date(2025, 6, 30), date(2025, 7, 1), date(2026, 9, 1)]
+DATES = [
+    date(2024, 2, 29),
+    date(2025, 3, 31),
+    date(2025, 6, 30),
+    date(2025, 7, 1),
+    date(2026, 9, 1),
+]
 COSTS = [Decimal(text) for text in ("0", "0.01", "-0.05", "100", "-100.01", "9999999999999999.99")]
 
 LOOKUP_KINDS = "vendor os oseoleos hardware partmodel building room rack dnszone Vendor".split()
@@ -74,12 +80,12 @@ EXPORT_FIELDS = [
 
 
 class _Draw(random.Random):
+    def value(self, pool):
+        """A value from the pool, or now and then a null."""
+        return self.choice(pool) if self.random() > 0.1 else None
+
     def rows(self, count: int, **pools) -> list[dict]:
-        """Rows with a value from each column's pool, or now and then a null."""
-        return [
-            {name: self.choice(pool) if self.random() > 0.1 else None for name, pool in pools.items()}
-            for _ in range(count)
-        ]
+        return [{name: self.value(pool) for name, pool in pools.items()} for _ in range(count)]
 
     def keyed(self, key: str, keys, **pools) -> list[dict]:
         return [{key: value, **row} for value, row in zip(keys, self.rows(len(keys), **pools))]
@@ -219,7 +225,8 @@ def _export_records(draw: _Draw) -> list[dict]:
     rows = [("only-header.csv", 0, EXPORT_HEADER), ("below-zero.csv", -1, record())]
     for name, header in headers.items():
         rows += [(name, 0, header)] if header else []
-        rows += [(name, number, record()) for number in draw.sample(range(1, 30), draw.randint(9, 25))]
+        numbers = draw.sample(range(1, 30), draw.randint(9, 25))
+        rows += [(name, number, record()) for number in numbers]
     return draw.with_copies([dict(zip(TABLE_SCHEMAS["export_records"].names, row)) for row in rows])
 
 
@@ -256,7 +263,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "export_records": _export_records(draw),
         "device_resources": draw.with_copies(links),
         "discoveries": draw.with_copies(
-            [{**row, "kind": draw.choice(kinds), "received_at": draw.choice(times)} for row in found]
+            [dict(row, kind=draw.choice(kinds), received_at=draw.choice(times)) for row in found]
         ),
         "mountpoints": draw.keyed(
             "mountpoint_pk",

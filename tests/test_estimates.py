@@ -24,7 +24,8 @@ def close(estimate, exact):
 def test_reach_is_close_to_the_distinct_devices(spark, data_dir):
     devices = defaultdict(list)
     for row in read_rows(data_dir, "discoveries"):
-        if row["kind"] in ("software", "service") and row["device_fk"] is not None and title_of(row):
+        usable = row["device_fk"] is not None and title_of(row)
+        if usable and row["kind"] in ("software", "service"):
             devices[row["kind"], title_of(row)].append(row["device_fk"])
     found = rows_of(estimates.approx_software_reach(spark, data_dir))
     assert [row[:2] for row in found] == sorted(devices)
@@ -94,7 +95,9 @@ def test_frequent_releases_are_all_found(spark, data_dir):
 def test_frequent_releases_survive_far_more_releases_than_counters(spark):
     name = F.when(F.col("id") % 500 < 100, F.col("id") % 500).otherwise(F.col("id"))
     findings = spark.range(0, 400_000, numPartitions=5).select(
-        F.lit("software").alias("kind"), name.cast("string").alias("name"), F.lit("1").alias("version")
+        F.lit("software").alias("kind"),
+        name.cast("string").alias("name"),
+        F.lit("1").alias("version"),
     )
     exact = Counter((str(n % 500 if n % 500 < 100 else n), "1") for n in range(400_000))
     assert_frequent(estimate_frequent_releases(findings), exact)

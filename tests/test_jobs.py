@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from stocktake import jobs
 from stocktake.jobs.deliveries import SightingsStore
@@ -58,7 +57,7 @@ def test_a_refreshed_report_equals_a_full_one(spark, odd_dir, odd_rows, tmp_path
     report = stored_report(spark, str(tmp_path))
     with stopped_after(commits=1):
         jobs.device_report_refresh(spark, odd_dir, work_dir=str(tmp_path))
-    assert report.read().select(F.count_distinct("device_pk")).first()[0] == len(odd_rows["devices"])
+    assert report.read().select("device_pk").distinct().count() == len(odd_rows["devices"])
     for _ in range(2):
         jobs.device_report_refresh(spark, odd_dir, work_dir=str(tmp_path))
         assert_matches_plain_sql(report.read(), "device_report", odd_dir)

@@ -51,7 +51,7 @@ def test_left_join_many_equals_a_left_join(sides):
 
 def test_aligned_lists_share_one_order(spark):
     rows = [(1, "b", "1"), (1, "a", None), (1, "a", "2"), (1, "a", "2"), (1, None, "0")]
-    listed = aligned_lists(table(spark, "key long, x string, y string", rows), "key", ["x", "y"], ",")
+    listed = aligned_lists(table(spark, "k long, x string, y string", rows), "k", ["x", "y"], ",")
     assert rows_of(listed) == [(1, "a,a,a,b", "2,2,1,0")]
 
 

@@ -9,6 +9,7 @@ from stocktake.plans.report.storage import sum_storage
 from stocktake.sources.inventory import Inventory
 from tests.support import records, rows_of, write_tables
 
+MOUNT_COLUMNS = "mountpoint label filesystem fstype_name capacity free_capacity"
 DRIVE = ("C:\\", "C:\\", None, "NTFS", 2560, 511)
 SHARE = ("\\\\s\\x", "\\\\s\\x", "\\\\s\\x", "cifs", 2048, 1024)
 
@@ -19,7 +20,7 @@ def mounted(mounts_by_device: dict[int, list[tuple]]) -> dict:
     return {
         "devices": [{"device_pk": device} for device in mounts_by_device],
         "mountpoints": records(
-            "mountpoint_pk device_fk mountpoint label filesystem fstype_name capacity free_capacity",
+            f"mountpoint_pk device_fk {MOUNT_COLUMNS}",
             *((key, device, *mount) for key, (device, mount) in enumerate(pairs)),
         ),
         "device_resources": records(
@@ -46,8 +47,12 @@ def test_local_disks_need_a_type_and_a_filesystem_that_are_not_remote(spark, tmp
 
 
 def test_share_lists_keep_repeats_and_empty_names_but_skip_nulls(spark, tmp_path):
-    names = [(1, "b"), (1, None), (1, "a"), (1, "b"), (2, None), (3, ""), (4, ""), (4, ""), (4, "a")]
-    shares = records("device_fk name kind", *((*name, "networkshare") for name in names))
+    names = {1: ["b", None, "a", "b"], 2: [None], 3: [""], 4: ["", "", "a"]}
+    shares = [
+        {"device_fk": device, "kind": "networkshare", "name": name}
+        for device in names
+        for name in names[device]
+    ]
     listed = report.network_shares(spark, write_tables(tmp_path, discoveries=shares))
     assert rows_of(listed) == [(1, "a | b | b"), (2, None), (3, ""), (4, " |  | a")]
 

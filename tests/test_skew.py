@@ -14,7 +14,7 @@ ROWS = 120_000
 @pytest.fixture
 def skewed(spark, small_partitions):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(0, ROWS, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    return spark.range(0, ROWS, numPartitions=16).select(key, F.xxhash64("id")).toDF("key", "v")
 
 
 def largest_task(rows):

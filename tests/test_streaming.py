@@ -97,7 +97,8 @@ def test_a_backlog_is_taken_in_portions(spark, odd_rows, tmp_path):
     for rows in in_three(feed.table, odd_rows[feed.table]):
         feed.deliver(rows)
     stream = read_stream(spark, feed.data_dir, feed.table, max_batch_bytes=1)
-    assert_matches_plain_sql(update_discovery_counts(stream, feed.work_dir), feed.job, feed.data_dir)
+    counts = update_discovery_counts(stream, feed.work_dir)
+    assert_matches_plain_sql(counts, feed.job, feed.data_dir)
     assert len(StoredTable(spark, f"{feed.work_dir}/counts").labels()) == 3
 
 
