@@ -9,8 +9,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.errors import PySparkException
 
-from stocktake.jobs.exports import export_report, export_saved_query, read_saved_query
-from stocktake.jobs.settings import load_settings
+from stocktake.jobs.exports import export_report, export_saved_query
 from stocktake.queries import QUERIES
 from stocktake.session import start_session
 from stocktake.sources.csv_files import write_csv
@@ -20,18 +19,14 @@ _OPTION_PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromis
 
 
 def _export(arguments: argparse.Namespace) -> None:
-    settings = load_settings(arguments.settings)
-    if arguments.query_file is not None:
-        read_saved_query(arguments.query_file)
     logging.basicConfig(format="%(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO if settings.verbose else logging.WARNING)
-
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = start_session("stocktake export")
     run_at = arguments.run_at or datetime.now(UTC)
     if arguments.query_file is None:
-        export = export_report(spark, settings, run_at)
+        export = export_report(spark, arguments.settings, run_at)
     else:
-        export = export_saved_query(spark, settings, arguments.query_file, run_at)
+        export = export_saved_query(spark, arguments.settings, arguments.query_file, run_at)
     print(export.path)
 
 

@@ -1,11 +1,13 @@
 """Writing every past run of the device query as a CSV snapshot of its own."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocktake.sources.csv_files import read_csv, write_csv
-from stocktake.sources.files import child_path
+from stocktake.sources.files import Folder, child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.snapshots import output_folder, snapshot_name_of
@@ -22,24 +24,30 @@ def _snapshot() -> Column:
     return snapshot_name_of(QUERY_NAME, F.col("snapshot_at")).alias("snapshot")
 
 
-def archive_runs(snapshots: DataFrame, archive_dir: str) -> list[str]:
+def _write_runs(snapshots: DataFrame, run_times: Mapping[str, str], archive: Folder) -> None:
+    """Write some runs, given as snapshot name and exact time, in one pass."""
+    times = [F.lit(moment).cast("timestamp_ntz") for moment in run_times.values()]
+    rows = snapshots.where(F.col("snapshot_at").isin(times)).distinct()
+    with archive.staging() as staging:
+        drafts = staging.child("runs")
+        write_csv(rows.select(*ARCHIVE_SCHEMA.names, _snapshot()), drafts.path, ["snapshot"])
+        for name in run_times:
+            drafts.child(f"snapshot={name}").rename_to(archive.child(name))
+
+
+def archive_runs(snapshots: DataFrame, archive_dir: str, runs_per_pass: int = 32) -> list[str]:
     """Write the runs that `archive_dir` lacks, and return the paths of all runs' snapshots.
 
-    The missing runs are written in one pass and then renamed into place one by one, so a restart
-    finds only complete snapshots. Of several runs within one second, the last is kept.
+    A snapshot gets its name only when it is complete, so a restart can trust all that it finds.
+    Of several runs within one second, the last is kept.
     """
     archive = output_folder(snapshots.sparkSession, archive_dir)
     runs = snapshots.select("snapshot_at").distinct().groupBy(_snapshot())
     run_times = dict(runs.agg(F.max("snapshot_at").cast("string")).collect())
     missing = sorted(run_times.keys() - set(archive.names()))
-    if missing:
-        times = [F.lit(run_times[name]).cast("timestamp_ntz") for name in missing]
-        rows = snapshots.where(F.col("snapshot_at").isin(times)).distinct()
-        with archive.staging() as staging:
-            drafts = staging.child("runs")
-            write_csv(rows.select(*ARCHIVE_SCHEMA.names, _snapshot()), drafts.path, ["snapshot"])
-            for name in missing:
-                drafts.child(f"snapshot={name}").rename_to(archive.child(name))
+    for start in range(0, len(missing), runs_per_pass):
+        portion = missing[start : start + runs_per_pass]
+        _write_runs(snapshots, {name: run_times[name] for name in portion}, archive)
     return [child_path(archive_dir, name) for name in sorted(run_times)]
 
 

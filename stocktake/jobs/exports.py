@@ -1,5 +1,6 @@
 """Running the report or a saved query, and keeping the result as a timestamped CSV snapshot."""
 
+import json
 import logging
 import re
 from contextlib import AbstractContextManager
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktake.jobs.settings import Settings
+from stocktake.jobs.settings import Settings, load_settings
 from stocktake.plans.report.all_devices import build_report, sort_report
 from stocktake.session import session_options
 from stocktake.sources.csv_files import read_csv
+from stocktake.sources.files import Folder, read_text
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.snapshots import new_snapshot, read_numbered, snapshot_name, write_snapshot
@@ -53,16 +55,16 @@ class Export:
     schema: T.StructType
 
 
-def read_saved_query(path: str | Path) -> str:
-    """The text of a ``.sql`` file on the machine that submits the job."""
-    file = Path(path)
-    if not file.exists():
-        raise SavedQueryError(f"saved query '{path}' does not exist")
-    if not file.is_file():
-        raise SavedQueryError(f"saved query '{path}' is not a file")
-    if file.suffix != ".sql":
+def read_saved_query(spark: SparkSession, path: str | Path) -> str:
+    """The text of a ``.sql`` file."""
+    if Path(path).suffix != ".sql":
         raise SavedQueryError(f"saved query '{path}' does not end in .sql")
-    return file.read_text(encoding="utf-8-sig")
+    try:
+        return read_text(spark, path)
+    except FileNotFoundError as error:
+        raise SavedQueryError(f"saved query '{path}' does not exist") from error
+    except IsADirectoryError as error:
+        raise SavedQueryError(f"saved query '{path}' is not a file") from error
 
 
 def run_sql(tables: Inventory, text: str) -> DataFrame:
@@ -83,29 +85,35 @@ def run_sql(tables: Inventory, text: str) -> DataFrame:
         return spark.sql(text)
 
 
+def _announce(settings: Settings, query: str) -> None:
+    level = logging.INFO if settings.verbose else logging.DEBUG
+    log.log(level, "running %s over %s into %s", query, settings.data_path, settings.output_path)
+
+
 def _save(rows: DataFrame, settings: Settings, query_name: str, run_at: datetime) -> Export:
     path = write_snapshot(rows, settings.output_path, query_name, run_at)
-    log.info("saved %s", path)
     return Export(snapshot_name(query_name, run_at), path, rows.schema)
 
 
-def export_report(spark: SparkSession, settings: Settings, run_at: datetime) -> Export:
-    """Check the output folder and the tables, then save the sorted all-devices report."""
+def export_report(spark: SparkSession, settings_path: str | Path, run_at: datetime) -> Export:
+    """Check the settings, the output folder and the tables, then save the sorted report."""
+    settings = load_settings(spark, settings_path)
     new_snapshot(spark, settings.output_path, REPORT_NAME, run_at)
     tables = Inventory(spark, settings.data_path, settings.data_format)
     tables.check(VIEW_TABLES)
-    log.info("running the all-devices report over %s", settings.data_path)
+    _announce(settings, "the all-devices report")
     report = sort_report(build_report(tables, settings.truncate_each_mount))
     return _save(report, settings, REPORT_NAME, run_at)
 
 
 def export_saved_query(
-    spark: SparkSession, settings: Settings, query_path: str | Path, run_at: datetime
+    spark: SparkSession, settings_path: str | Path, query_path: str | Path, run_at: datetime
 ) -> Export:
     """Run a saved query and save its result under the name of its file."""
-    text, query_name = read_saved_query(query_path), Path(query_path).stem
+    settings = load_settings(spark, settings_path)
+    text, query_name = read_saved_query(spark, query_path), Path(query_path).stem
     new_snapshot(spark, settings.output_path, query_name, run_at)
-    log.info("running %s over %s", query_path, settings.data_path)
+    _announce(settings, str(query_path))
     rows = run_sql(Inventory(spark, settings.data_path, settings.data_format), text)
     return _save(rows, settings, query_name, run_at)
 
@@ -115,6 +123,13 @@ def bundled_query(name: str) -> AbstractContextManager[Path]:
     return resources.as_file(resources.files(__package__) / "saved_queries" / f"{name}.sql")
 
 
+def _settings_file(spark: SparkSession, data_dir: str, work_dir: str | None) -> str:
+    """Write the settings for an export of `data_dir` into `work_dir` to the shared folder."""
+    values = {"data_path": str(data_dir), "output_path": work_folder(spark, work_dir, "exports")}
+    folder = Folder(spark, work_folder(spark, None, "settings"))
+    return folder.write_text("settings.json", json.dumps(values))
+
+
 def device_report_export(
     spark: SparkSession,
     data_dir: str,
@@ -123,8 +138,8 @@ def device_report_export(
     run_at: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Export the all-devices report, and list the snapshot's records in their saved order."""
-    settings = Settings(str(data_dir), work_folder(spark, work_dir, "exports"))
-    export = export_report(spark, settings, run_at)
+    settings_path = _settings_file(spark, data_dir, work_dir)
+    export = export_report(spark, settings_path, run_at)
     records = read_numbered(spark, export.path, export.schema, "device_pk", "Device_Name")
     return records.select(F.lit(export.name), "*").toDF(
         "snapshot", "record_no", "device_pk", "device_name"
@@ -140,9 +155,9 @@ def saved_query_export(
     query: str = "hardware_models",
 ) -> DataFrame:
     """Export a bundled saved query, and return the snapshot's rows as they read back."""
-    settings = Settings(str(data_dir), work_folder(spark, work_dir, "exports"))
+    settings_path = _settings_file(spark, data_dir, work_dir)
     with bundled_query(query) as query_path:
-        export = export_saved_query(spark, settings, query_path, run_at)
+        export = export_saved_query(spark, settings_path, query_path, run_at)
     saved = read_csv(spark, export.path, export.schema)
     return saved.select(F.lit(export.name).alias("snapshot"), "*")
 
@@ -152,4 +167,4 @@ def saved_query(
 ) -> DataFrame:
     """The result of a bundled saved query, without saving it."""
     with bundled_query(query) as query_path:
-        return run_sql(Inventory(spark, data_dir), read_saved_query(query_path))
+        return run_sql(Inventory(spark, data_dir), read_saved_query(spark, query_path))

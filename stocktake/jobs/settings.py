@@ -4,6 +4,9 @@ import json
 from dataclasses import MISSING, dataclass, fields
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from stocktake.sources.files import read_text
 from stocktake.sources.inventory import FILE_FORMATS
 
 
@@ -31,12 +34,12 @@ class Settings:
             raise SettingsError(f"setting 'data_format' must be one of {FILE_FORMATS}")
 
 
-def load_settings(path: str | Path) -> Settings:
-    """Read and check a settings file on the machine that submits the job."""
+def load_settings(spark: SparkSession, path: str | Path) -> Settings:
+    """Read and check a settings file."""
     try:
-        values = json.loads(Path(path).read_text(encoding="utf-8-sig"))
+        values = json.loads(read_text(spark, path))
     except OSError as error:
-        raise SettingsError(f"cannot read settings '{path}': {error.strerror}") from error
+        raise SettingsError(f"cannot read the settings file '{path}'") from error
     except ValueError as error:
         raise SettingsError(f"settings '{path}' are not valid JSON: {error}") from error
     if not isinstance(values, dict):

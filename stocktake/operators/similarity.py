@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
-from stocktake.sources.workspace import materialize
+from stocktake.operators.numbering import number_rows
+from stocktake.sources.workspace import materialize, save_step
 
 # An owner's members are kept together in shards of about this many rows.
 _SHARD = 100_000
 
+# A bucket with more sets than this is divided before its sets are paired.
+_CROWD = 32
+
 # Sets that are equal are paired up in tiles of about this many by this many owners.
 _TILE = 512
 
@@ -40,37 +44,58 @@ def _members(rows: DataFrame, owner: str, member: Sequence[str]) -> DataFrame:
 
 
 def _buckets(members: DataFrame, bands: int, band_width: int) -> DataFrame:
-    """Each owner, as `set`, once per band, with a `bucket` made from that band's MinHash values."""
+    """Each `set` once per band, with a `bucket` made from that band's MinHash values."""
     minima = (F.min(F.xxhash64("seed", F.lit(place))) for place in range(band_width))
-    buckets = (
-        members.select(F.col("owner").alias("set"), "hash")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    return (
+        members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("seed", F.xxhash64("hash", "band"))
         .groupBy("set", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
-    return buckets.select("set", "bucket")
+
+
+def _split_crowds(crowded: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Divide crowded buckets by their sets' rarest members, losing no similar pair.
+
+    A crowd forms when many sets have a common core. Two similar sets must also share one of their
+    rarest members (Chaudhuri et al. 2006), and those lie outside the core.
+    """
+    held = skew_join(members, crowded.select("set").distinct(), "set")
+    frequencies = held.groupBy(_MEMBER).agg(F.count("*").alias("holders"))
+    ranked = number_rows(skew_join(held, frequencies, _MEMBER), ["set"], ["holders", *_MEMBER])
+    from_here_on = F.col("group_size") - F.col("position") + 1
+    rarest = ranked.where(_reaches(from_here_on, F.col("group_size"), threshold))
+    divided = skew_join(crowded, rarest.select("set", "hash"), "set")
+    return divided.withColumn("bucket", F.xxhash64("bucket", "hash")).drop("hash")
 
 
 def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
 
 
-def _candidates(sets: DataFrame, buckets: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(placed: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different sets that share a bucket and are close enough in size."""
-    placed = buckets.join(sets.select("set", "size", "tiles"), "set")
+    occupancy = placed.groupBy("bucket").agg(F.count("*").alias("occupants"))
+    is_crowded = F.col("occupants") > _CROWD
+    shared = save_step(skew_join(placed, occupancy.where("occupants > 1"), "bucket"), is_crowded)
+    rows = shared.rows
+    if shared.count:
+        crowds = materialize(_split_crowds(rows.where(is_crowded), members, threshold))
+        rows = rows.where(~is_crowded).unionByName(crowds)
+
+    first, second = (_side(rows.drop("occupants"), side, "bucket") for side in "ab")
     sizes = ("size_a", "size_b")
     plausible = (F.col("set_a") < F.col("set_b")) & _reaches(
         F.least(*sizes), F.greatest(*sizes), threshold
     )
-    first, second = _side(placed, "a", "bucket"), _side(placed, "b", "bucket")
     return skew_join(first, second, "bucket", where=plausible).drop("bucket").distinct()
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Count the members that each candidate pair has in common, and keep the similar pairs."""
-    of_first = skew_join(candidates, members.withColumnRenamed("owner", "set_a"), "set_a")
-    of_both = skew_join(of_first, members.withColumnRenamed("owner", "set_b"), ["set_b", *_MEMBER])
+    of_first = skew_join(candidates, _side(members, "a", *_MEMBER), "set_a")
+    of_both = skew_join(of_first, _side(members, "b", *_MEMBER), ["set_b", *_MEMBER])
     counted = of_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return counted.where(_reaches(F.col("shared"), either, threshold)).withColumn(
@@ -110,8 +135,8 @@ def similar_sets(
     `shared` and `similarity` are exact, and equal sets are always found. A pair of similarity s
     is missed with probability (1 - s^band_width)^bands: 0.07 percent at 0.8 with the defaults.
 
-    A huge set is cut into shards, and owners with equal sets are searched and verified as one, so
-    a huge family of clones makes no hot bucket.
+    A huge set is cut into shards. Owners with equal sets are searched and verified as one `set`,
+    named after the least of them, and buckets that are crowded even so are divided.
     """
     members = materialize(_members(rows, owner, member))
     summaries = (
@@ -123,10 +148,11 @@ def similar_sets(
         F.min("owner").alias("set"), F.ceil(F.count("*") / _TILE).alias("tiles")
     )
     owners = materialize(skew_join(summaries, families, "fingerprint").drop("fingerprint"))
-    sets = owners.where(F.col("owner") == F.col("set"))
+    sets = owners.where(F.col("owner") == F.col("set")).drop("owner")
 
-    candidates = _candidates(sets, _buckets(members, bands, band_width), threshold)
-    different = _verified(materialize(candidates), members, threshold)
+    members = members.withColumnRenamed("owner", "set")
+    placed = _buckets(members, bands, band_width).join(sets, "set")
+    different = _verified(materialize(_candidates(placed, members, threshold)), members, threshold)
     equal = sets.select(
         *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("set", "tiles")),
         F.col("size").alias("shared"),

@@ -53,6 +53,7 @@ def estimate_frequent_releases(discoveries: DataFrame, min_share: float = 0.0015
             F.count("*").alias("findings"),
             F.call_function("approx_top_k_accumulate", release, counters).alias("sketch"),
         )
+        # A constant key gives no row for no findings, where there would be no sketch to combine.
         .groupBy(F.lit(True).alias("everything"))
         .agg(
             F.sum("findings").alias("total_findings"),

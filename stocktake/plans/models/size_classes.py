@@ -1,5 +1,6 @@
 """Learning size classes from cores and RAM, as a basis for standard machine shapes."""
 
+import math
 from collections.abc import Iterable
 
 from pyspark.ml.clustering import KMeans
@@ -14,8 +15,8 @@ from stocktake.sources.workspace import materialize
 
 _POINT = ["log_cores", "log_ram"]
 
-# K-means samples its first centres per partition; a fixed layout makes that repeatable.
-_PARTITIONS = 8
+# K-means samples its first centres per partition, so the layout depends on the points alone.
+_POINTS_PER_TASK = 100_000
 _ATTEMPTS = 10
 
 
@@ -35,11 +36,13 @@ def _ordered_classes(assigned: DataFrame) -> list[Row]:
 
 def _cluster(points: DataFrame, classes: int) -> tuple[DataFrame, list[Row]]:
     """Give each point a `cluster`. K-means may leave one empty, and is then started afresh."""
-    if len(points.take(classes + 1)) <= classes:
+    count = points.count()
+    if count <= classes:
         assigned = points.withColumn("cluster", F.xxhash64(*_POINT))
         return assigned, _ordered_classes(assigned)
     points = points.withColumn("features", array_to_vector(F.array(*_POINT)))
-    laid_out = points.repartition(_PARTITIONS, *_POINT).sortWithinPartitions(_POINT)
+    tasks = math.ceil(count / _POINTS_PER_TASK)
+    laid_out = points.repartition(tasks, *_POINT).sortWithinPartitions(_POINT)
     for seed in range(_ATTEMPTS):
         k_means = KMeans(
             k=classes,

@@ -58,8 +58,8 @@ def _disks(mountpoints: DataFrame, device_resources: DataFrame, styles: Sequence
 def sum_storage(
     mountpoints: DataFrame,
     device_resources: DataFrame,
-    styles: Sequence[str] = (WINDOWS, UNIX),
     truncate_each: bool = False,
+    styles: Sequence[str] = (WINDOWS, UNIX),
 ) -> DataFrame:
     """One row for each device and style of mount (`mp_type`) in which it has a local mount.
 
@@ -102,7 +102,7 @@ def summarize_storage(storage: DataFrame) -> DataFrame:
 
 def _storage(spark: SparkSession, data_dir: str, *styles: str) -> DataFrame:
     tables = Inventory(spark, data_dir)
-    return sum_storage(tables.mountpoints, tables.device_resources, styles)
+    return sum_storage(tables.mountpoints, tables.device_resources, styles=styles)
 
 
 def windows_storage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Folders on any file system that Spark can write to."""
+"""Folders and small files on any file system that Spark can write to."""
 
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,14 +20,31 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def read_text(spark: SparkSession, path: str | Path) -> str:
+    """A small UTF-8 file, given as a URI or as a path on the machine that submits the job."""
+    if not re.match(r"\w\w+:/", str(path)):
+        return Path(path).read_bytes().decode("utf-8-sig")
+    file_system, location = _locate(spark, str(path))
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
+    if file_system.isDirectory(location):
+        raise IsADirectoryError(path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+
+
 class Folder:
     """A folder, which need not exist yet, reached with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system, self._location = _locate(spark, self.path)
 
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, child_path(self.path, name))
@@ -47,6 +66,13 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def write_text(self, name: str, text: str) -> str:
+        """Write a new, small file in here, and return its URI."""
+        location = self._file_system.makeQualified(self.child(name)._location)
+        with closing(self._file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+        return location.toString()
+
     def rename_to(self, target: "Folder") -> None:
         """Give the folder its final name, which must be free."""
         if target.exists():

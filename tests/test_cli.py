@@ -92,6 +92,15 @@ def test_a_saved_query_reads_views_tables_and_address_functions(output, odd_rows
     ]
 
 
+def test_settings_and_queries_may_be_uris(output, tmp_path, caplog):
+    change_settings(verbose=True)
+    Path("one.sql").write_text("SELECT 'é' AS a, 2 AS b", encoding="utf-8-sig")
+    query, settings = ((tmp_path / name).as_uri() for name in ("one.sql", "settings.json"))
+    assert main(["query", query, "--settings", settings, *RUN_AT]) == 0
+    assert saved_records(output / "one-20250701020000.csv") == [{"a": "é", "b": "2"}]
+    assert f"running {query}" in caplog.text
+
+
 def test_a_saved_query_can_read_an_inventory_of_csv_files(spark, output, odd_dir, tmp_path):
     write_csv(Inventory(spark, odd_dir).purchases, str(tmp_path / "purchases.csv"))
     change_settings(data_path=str(tmp_path), data_format="csv")
@@ -104,6 +113,7 @@ def test_a_saved_query_can_read_an_inventory_of_csv_files(spark, output, odd_dir
     ("path", "message"),
     [
         ("absent.sql", "does not exist"),
+        ("file:///no/such/query.sql", "does not exist"),
         ("folder.sql", "is not a file"),
         ("settings.json", "does not end in .sql"),
         ("unknown.sql", "no_such_view"),

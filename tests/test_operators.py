@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -108,8 +109,10 @@ def as_rows(spark, sets):
     return table(spark, "owner long, member string", members * 2)
 
 
-def test_similar_sets_are_exact_and_nearly_all_found(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "_TILE", 8)
+@pytest.mark.parametrize("limits", [{}, {"_SHARD": 16, "_CROWD": 2, "_TILE": 8}])
+def test_similar_sets_are_exact_and_nearly_all_found(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(similarity, name, limit)
     draw, vocabulary, sets = random.Random(5), [None, *map(str, range(300))], {}
     for family in range(25):
         base = draw.sample(vocabulary, 20 if family == 1 else draw.randint(4, 40))
@@ -132,6 +135,16 @@ def test_similar_sets_are_exact_and_nearly_all_found(spark, monkeypatch):
     assert missed <= unequal and len(missed) <= 0.02 * len(unequal)
 
 
+def test_sets_with_only_a_common_core_are_not_compared(spark):
+    core = [f"core {number}" for number in range(16)]
+    sets = {owner: {*core, *(f"{owner} {n}" for n in range(5))} for owner in range(1500)}
+    sets[-1] = sets[0] - {"0 0"}
+    with mock.patch.object(similarity, "_verified", wraps=similarity._verified) as verified:
+        found = similarity.similar_sets(as_rows(spark, sets), "owner", ["member"], Fraction(4, 5))
+    assert rows_of(found) == [(-1, 0, 20, 20 / 21)]
+    assert verified.call_args.args[0].count() < 2 * len(sets)
+
+
 def test_frequent_itemsets_equal_counting_every_combination(spark):
     draw, items = random.Random(3), [f"item {number}" for number in range(14)]
     baskets = {
