@@ -1,4 +1,4 @@
-"""The command line: export the report or a saved query, or run any query by name."""
+"""The command line: export the report or a saved query, compare exports, or run any query."""
 
 import argparse
 import inspect
@@ -8,7 +8,9 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
+from stocktake.jobs.comparisons import compare_snapshots
 from stocktake.jobs.exports import export_report, export_saved_query
 from stocktake.queries import QUERIES
 from stocktake.session import start_session
@@ -52,7 +54,15 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = start_session(f"stocktake {arguments.name}")
     tables = Inventory(spark, arguments.data)
     tables.check(tables.stored_tables())
-    result = query(spark, arguments.data, **options)
+    _deliver(query(spark, arguments.data, **options), arguments)
+
+
+def _compare(arguments: argparse.Namespace) -> None:
+    spark = start_session("stocktake compare")
+    _deliver(compare_snapshots(spark, arguments.old, arguments.new, arguments.key), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         result.show(truncate=60)
     elif arguments.format == "csv":
@@ -82,11 +92,18 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a query or job by name")
     run.add_argument("name")
     run.add_argument("--data", required=True, help="the folder of Parquet tables")
-    run.add_argument("--output", help="a new folder for the result; default: show the first rows")
-    run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
     run.set_defaults(command=_run)
 
+    compare = commands.add_parser("compare", help="list the values that differ in two snapshots")
+    compare.add_argument("old")
+    compare.add_argument("new")
+    compare.add_argument("--key", default="device_pk", help="default: %(default)s")
+    compare.set_defaults(command=_compare)
+    for command in (run, compare):
+        command.add_argument("--output", help="a new folder; default: show the first rows")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
     commands.add_parser("list", help="show all queries and jobs").set_defaults(command=_list)
     return parser
 

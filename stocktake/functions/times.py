@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_MINUTE = 60
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 

@@ -6,6 +6,7 @@ afresh in a new folder under the cluster's checkpoint folder.
 
 from stocktake.jobs.archive import snapshot_archive
 from stocktake.jobs.catalog import inventory_views, view_rows
+from stocktake.jobs.comparisons import report_changes
 from stocktake.jobs.deliveries import discovery_incremental_load
 from stocktake.jobs.device_tables import device_history, device_upsert
 from stocktake.jobs.exports import device_report_export, saved_query, saved_query_export
@@ -31,6 +32,7 @@ __all__ = [
     "export_catalog",
     "inventory_views",
     "purchase_extract",
+    "report_changes",
     "saved_query",
     "saved_query_export",
     "snapshot_archive",

@@ -14,12 +14,9 @@ from stocktake.sources.inventory import Inventory
 from stocktake.sources.stored_table import StoredTable, replace_by
 from stocktake.sources.workspace import materialize, work_folder
 
-_DEVICE_CHILDREN = (
-    "discoveries",
-    "device_resources",
-    "ip_addresses",
-    "cloud_instances",
-)
+DEFAULT_CUTOFF = datetime(2025, 6, 24)
+
+_DEVICE_CHILDREN = ("discoveries", "device_resources", "ip_addresses", "cloud_instances")
 
 
 def stored_report(spark: SparkSession, work_dir: str) -> StoredTable:
@@ -27,6 +24,12 @@ def stored_report(spark: SparkSession, work_dir: str) -> StoredTable:
     return StoredTable(spark, child_path(work_dir, "report"), merge=replace_by("device_pk"))
 
 
+def as_known_at(tables: Inventory, cutoff: datetime) -> Inventory:
+    """The inventory with only the findings that were received before `cutoff`."""
+    earlier = tables.discoveries.where(F.col("received_at") < time_literal(cutoff))
+    return tables.with_tables(discoveries=earlier)
+
+
 def devices_with_news(discoveries: DataFrame, since: datetime) -> DataFrame:
     """The distinct `device_fk` of the findings received at or after `since`."""
     recent = with_device(discoveries).where(F.col("received_at") >= time_literal(since))
@@ -63,14 +66,13 @@ def device_report_refresh(
     data_dir: str,
     *,
     work_dir: str | None = None,
-    cutoff: datetime = datetime(2025, 6, 24),
+    cutoff: datetime = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Store the report as of `cutoff` if none is stored, then refresh the devices with news."""
     tables = Inventory(spark, data_dir)
     report = stored_report(spark, work_folder(spark, work_dir, "refresh"))
     if not report.labels():
-        earlier = tables.discoveries.where(F.col("received_at") < time_literal(cutoff))
-        report.replace(build_report(tables.with_tables(discoveries=earlier)))
+        report.replace(build_report(as_known_at(tables, cutoff)))
     changed = materialize(devices_with_news(tables.discoveries, cutoff))
     refresh_devices(report, tables, changed)
     return summarize_refresh(report.read(), changed)

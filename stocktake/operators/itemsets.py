@@ -67,7 +67,6 @@ def frequent_itemsets(
         .withColumn("number", F.monotonically_increasing_id())
     )
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     baskets = materialize(
         skew_join(holdings, items, "item")
         .groupBy(owner)
@@ -75,6 +74,8 @@ def frequent_itemsets(
         .groupBy("rest")
         .agg(F.count("*").alias("copies"))
     )
+    # Baskets take few bytes but much work, so they are spread over all cores by hand.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     singles = _with_next(baskets.repartition(tasks, "rest"), "first")
     pairs = materialize(_frequent(_with_next(singles, "second"), 2, min_holders))
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
-from stocktake.sources.workspace import save_step
+from stocktake.session import side_by_side
+from stocktake.sources.workspace import SavedStep, save_step
 
 
 def _relax(distances: DataFrame, edges: DataFrame, carried: list[str]) -> DataFrame:
@@ -27,7 +28,7 @@ def _relax(distances: DataFrame, edges: DataFrame, carried: list[str]) -> DataFr
 
 
 def _shortcut(edges: DataFrame, longest_path: int) -> DataFrame:
-    """After `_relax`, skip the targets that have one way on and drop those that have none.
+    """Alongside `_relax`, skip the targets that have one way on and drop those that have none.
 
     Edges into forks stay as they are, so the number of edges never grows.
     """
@@ -48,6 +49,15 @@ def _shortcut(edges: DataFrame, longest_path: int) -> DataFrame:
     )
 
 
+def _save_both(edges: DataFrame, distances: DataFrame) -> list[SavedStep]:
+    """Save one pass, counting the edges that are left and the distances that improved."""
+    return side_by_side(
+        edges.sparkSession,
+        lambda: save_step(edges, F.lit(True)),
+        lambda: save_step(distances, F.col("fresh")),
+    )
+
+
 def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The fewest `hops` from each `node` to each `goal` that it can reach.
 
@@ -59,17 +69,18 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     that is logarithmic in its length.
     """
     carried = [name for name in starts.columns if name not in ("node", "goal", "hops")]
-    fresh = F.col("fresh")
 
-    def first_step(rows: DataFrame, measure: str):
-        changes = {measure: F.col(measure).cast("long"), "fresh": F.lit(True)}
-        return save_step(rows.withColumns(changes), fresh)
+    def as_fresh(rows: DataFrame, measure: str) -> DataFrame:
+        return rows.withColumns({measure: F.col(measure).cast("long"), "fresh": F.lit(True)})
 
-    graph, distances = first_step(edges, "length"), first_step(starts, "hops")
+    graph, known = _save_both(as_fresh(edges, "length"), as_fresh(starts, "hops"))
     longest_path = graph.count
-    while graph.count and distances.count:
-        distances = save_step(_relax(distances.rows, graph.rows, carried), fresh, distances)
-        if distances.count:
-            graph = save_step(_shortcut(graph.rows, longest_path), F.lit(True), graph)
+    while graph.count and known.count:
+        outdated = (graph, known)
+        graph, known = _save_both(
+            _shortcut(graph.rows, longest_path), _relax(known.rows, graph.rows, carried)
+        )
+        for step in outdated:
+            step.folder.discard()
     graph.folder.discard()
-    return distances.rows.drop("fresh")
+    return known.rows.drop("fresh")

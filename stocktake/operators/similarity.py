@@ -103,15 +103,16 @@ def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) ->
     )
 
 
-def _owner_pairs(set_pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Spell pairs of sets out as pairs of their owners, spreading large ones over many tasks."""
-    tasks = int(set_pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, tasks: int) -> DataFrame:
+    """Spell pairs of sets out as pairs of their owners, spreading large ones over `tasks`."""
     pairs = set_pairs
     for side in "ab":
         tiles = F.sequence(F.lit(0).cast("long"), F.col(f"tiles_{side}") - 1)
         pairs = pairs.withColumn(f"tile_{side}", F.explode(tiles))
-        pairs = pairs.repartition(tasks, "set_a", "set_b", f"tile_{side}")
-        pairs = pairs.join(_side(owners, side), [f"set_{side}", f"tile_{side}"])
+        # Adaptive execution would size these tasks by their small input, not their large output.
+        key = [f"set_{side}", f"tile_{side}"]
+        left, right = (rows.repartition(tasks, *key) for rows in (pairs, _side(owners, side)))
+        pairs = left.join(right, key)
     once = (F.col("set_a") != F.col("set_b")) | (F.col("owner_a") < F.col("owner_b"))
     return pairs.where(once).select(
         F.least("owner_a", "owner_b").alias("owner_a"),
@@ -147,7 +148,8 @@ def similar_sets(
     families = summaries.groupBy("fingerprint").agg(
         F.min("owner").alias("set"), F.ceil(F.count("*") / _TILE).alias("tiles")
     )
-    owners = materialize(skew_join(summaries, families, "fingerprint").drop("fingerprint"))
+    saved = save_step(skew_join(summaries, families, "fingerprint"), F.col("tiles") > 1)
+    owners = saved.rows.drop("fingerprint")
     sets = owners.where(F.col("owner") == F.col("set")).drop("owner")
 
     members = members.withColumnRenamed("owner", "set")
@@ -159,4 +161,5 @@ def similar_sets(
         F.lit(1.0).alias("similarity"),
     )
     tiled = owners.select("owner", "set", F.pmod(F.xxhash64("owner"), "tiles").alias("tile"))
-    return _owner_pairs(equal.unionByName(different.select(equal.columns)), tiled)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, saved.count // _TILE)
+    return _owner_pairs(equal.unionByName(different.select(equal.columns)), tiled, tasks)

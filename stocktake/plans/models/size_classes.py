@@ -21,8 +21,9 @@ _ATTEMPTS = 10
 
 
 def _geometric_mean(logarithm: str) -> Column:
+    """In decimals, so that equal centres come out equal and in any order of addition."""
     exact_sum = F.sum(F.col(logarithm).cast("decimal(17,13)") * F.col("devices"))
-    return F.pow(2, exact_sum.cast("double") / F.sum("devices"))
+    return F.pow(2, (exact_sum / F.sum("devices")).cast("double"))
 
 
 def _ordered_classes(assigned: DataFrame) -> list[Row]:

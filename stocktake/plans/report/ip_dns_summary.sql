@@ -1,14 +1,7 @@
-WITH matches AS (
-    SELECT device_fk, address, label, record.name || '.' || zone.name AS full_name
-    FROM ${address_spellings}
-    JOIN dns_records record ON contains(record.content, host)
-    JOIN lookups zone ON zone.lookup_pk = record.dnszone_fk AND zone.kind = 'dnszone'
-    WHERE device_fk IS NOT NULL
-)
 SELECT
     device_fk,
     string_agg(address, ' | ' ORDER BY address, full_name, label) AS all_listener_device_ips,
     string_agg(label, ' | ' ORDER BY address, full_name, label) AS all_labels,
     string_agg(full_name, ' | ' ORDER BY address, full_name, label) AS dns_records
-FROM matches
+FROM ${dns_mentions}
 GROUP BY device_fk

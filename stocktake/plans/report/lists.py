@@ -1,5 +1,7 @@
 """The report's columns that list several values of a device in one text."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,8 @@ def list_cpus(discoveries: DataFrame, lookups: DataFrame) -> DataFrame:
     return listed.dropna()
 
 
-def list_dns_names(
-    ip_addresses: DataFrame, dns_records: DataFrame, lookups: DataFrame
-) -> DataFrame:
-    """Per device, one address, label and full name for each record that mentions an address.
-
-    Only records in a known zone count. A mention is any substring, so 10.0.0.1 is also listed for
-    a record that holds 10.0.0.15.
-    """
+def _dns_mentions(ip_addresses: DataFrame, dns_records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """One row for each address of a device and record in a known zone that contains it."""
     address = F.col("ip_address")
     addresses = with_device(ip_addresses).select(
         "device_fk",
@@ -54,10 +50,40 @@ def list_dns_names(
     )
     records = dns_records.join(entries(lookups, "dnszone", "dnszone_fk", zone="name"), "dnszone_fk")
     named = records.select("content", F.concat("name", F.lit("."), "zone").alias("dns_records"))
-    matches = substring_join(addresses, "host", named, "content")
+    return substring_join(addresses, "host", named, "content").drop("host")
+
+
+def list_dns_names(
+    ip_addresses: DataFrame, dns_records: DataFrame, lookups: DataFrame
+) -> DataFrame:
+    """Per device, one address, label and full name for each record that mentions an address.
+
+    Only records in a known zone count. A mention is any substring, so 10.0.0.1 is also listed for
+    a record that holds 10.0.0.15.
+    """
+    mentions = _dns_mentions(ip_addresses, dns_records, lookups)
     order = ["all_listener_device_ips", "dns_records", "all_labels"]
-    return aligned_lists(matches, "device_fk", order, LIST_SEPARATOR).select(
-        "device_fk", "all_listener_device_ips", "all_labels", "dns_records"
+    return aligned_lists(mentions, "device_fk", order, LIST_SEPARATOR).select(mentions.columns)
+
+
+def count_list_entries(tables: Inventory) -> DataFrame:
+    """One row per device, list and distinct entry, with the number of rows that give rise to it.
+
+    Unlike the lists themselves, this has no limit on the entries of one device, and stays
+    unambiguous when an entry holds the separator.
+    """
+    shares = findings(tables.discoveries, "networkshare")
+    sources = (
+        shares.select("device_fk", F.col("name").alias("network_shares")),
+        tables.mountpoints.select("device_fk", F.col("filesystem").alias("mount_points")),
+        _dns_mentions(tables.ip_addresses, tables.dns_records, tables.lookups),
+    )
+    listed = (rows.unpivot("device_fk", None, "list_name", "entry") for rows in sources)
+    return (
+        reduce(DataFrame.union, listed)
+        .dropna()
+        .groupBy("device_fk", "list_name", "entry")
+        .agg(F.count("*").alias("occurrences"))
     )
 
 
@@ -81,3 +107,8 @@ def ip_dns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's addresses that appear in DNS, with their labels and the records' names."""
     tables = Inventory(spark, data_dir)
     return list_dns_names(tables.ip_addresses, tables.dns_records, tables.lookups)
+
+
+def device_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's lists of shares, filesystems and DNS names as rows that can be joined."""
+    return count_list_entries(Inventory(spark, data_dir))

@@ -1,8 +1,10 @@
-"""Starting a Spark session, and changing its options for a short while."""
+"""Starting a Spark session, changing its options for a while, and overlapping its jobs."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These only shorten planning; every query gives the same result in any session.
@@ -34,3 +36,10 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions at once, in the caller's job group; return their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

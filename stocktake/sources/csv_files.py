@@ -7,8 +7,7 @@ instead, with an empty field for null and ``""`` for empty text.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stocktake.sources.files import escape_glob
@@ -36,10 +35,10 @@ _READ_OPTIONS = {
 }
 
 
-def _as_field(name: str, kind: T.DataType) -> Column:
+def _as_field(name: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(name)
-    return F.col(name).cast("string") if isinstance(kind, T.NullType) else F.col(name)
+        return f"to_json({name})"
+    return f"string({name})" if isinstance(kind, T.NullType) else name
 
 
 def _with_flat_fields(rows: DataFrame) -> DataFrame:
@@ -47,8 +46,8 @@ def _with_flat_fields(rows: DataFrame) -> DataFrame:
     positions = [f"field_{place}" for place in range(len(rows.columns))]
     fields = [_as_field(name, field.dataType) for name, field in zip(positions, rows.schema)]
     if len(fields) == 1:
-        fields = [F.coalesce(fields[0].cast("string"), F.lit(""))]
-    return rows.toDF(*positions).select(fields).toDF(*rows.columns)
+        fields = [f"coalesce(string({fields[0]}), '')"]
+    return rows.toDF(*positions).selectExpr(fields).toDF(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -61,6 +60,11 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.partitionBy(*partition_by).csv(str(path))
 
 
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV of unknown layout: the header names the columns, and all of them are text."""
+    return spark.read.options(**_READ_OPTIONS).csv(escape_glob(path))
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read CSV files or folders. A header or value that does not fit `schema` is an error.
 

@@ -2,11 +2,11 @@
 
 import copy
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.session import side_by_side
 from stocktake.sources.csv_files import read_csv
 from stocktake.sources.files import Folder, child_path, escape_glob
 from stocktake.sources.schemas import TABLE_SCHEMAS, SchemaError, check_schema
@@ -71,13 +71,7 @@ class Inventory:
         Spark reads a column that Parquet files lack as null, so jobs that publish results check
         first. CSV has no types to look at; its header and values are checked as they are read.
         """
-        with ThreadPoolExecutor() as pool:
-            checks = [
-                pool.submit(inheritable_thread_target(self.spark)(self._check_table), table)
-                for table in tables
-            ]
-        for check in checks:
-            check.result()
+        side_by_side(self.spark, *(partial(self._check_table, table) for table in tables))
 
     def _check_table(self, table: str) -> None:
         path = self.path(table)

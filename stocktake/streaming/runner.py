@@ -10,7 +10,6 @@ from stocktake.sources.files import Folder, child_path, escape_glob
 from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.stored_table import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,6 +28,15 @@ def read_stream(
     return reader.parquet(child_path(escape_glob(data_dir), name))
 
 
+def _state_options(spark: SparkSession) -> dict[str, str]:
+    """State goes to RocksDB, off the heap, in one store per core, unless the session has a say."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 def process_available(
     stream: DataFrame,
     work_dir: str,
@@ -38,8 +46,7 @@ def process_available(
     """Hand each new batch and its label to `commit`, and return when the backlog is done.
 
     After a stop, Spark repeats the unfinished batch with the same rows and the same label, which
-    stored tables take only once. State is kept in RocksDB, off the heap, unless the session has
-    chosen a store of its own.
+    stored tables take only once.
     """
     spark = stream.sparkSession
     writer = (
@@ -48,8 +55,7 @@ def process_available(
         .option("checkpointLocation", child_path(work_dir, "checkpoint"))
         .trigger(availableNow=True)
     )
-    state_store = spark.conf.get(_STATE_STORE_SETTING, _ROCKSDB)
-    with session_options(spark, {_STATE_STORE_SETTING: state_store}):
+    with session_options(spark, _state_options(spark) if output_mode == "update" else {}):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -4,6 +4,7 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stocktake.cli import main
@@ -137,6 +138,19 @@ def test_any_query_runs_by_name_with_options(output, odd_dir, odd_rows, capsys):
     assert "percent, seed" in capsys.readouterr().err
 
 
+def test_two_snapshots_are_compared_value_by_value(output):
+    old, new = output / "old.csv", output / "new.csv"
+    old.write_text('device_pk,Size (RU),a.b\n1,2,x\n1,2,y\n2,1,""\n3,1,z\n')
+    new.write_text("a.b,device_pk,Size (RU)\nx,1,4\ny,1,4\n,2,1\nz,3,1\nz,3,1\n")
+    assert main(["compare", str(old), str(new), "--output", str(output / "changes")]) == 0
+    changes = pq.read_table(output / "changes").to_pylist()
+    assert sorted(tuple(change.values()) for change in changes) == [
+        ("1", "Size (RU)", "2", "removed"),
+        ("1", "Size (RU)", "4", "added"),
+        ("2", "a.b", "", "removed"),
+    ]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -2,8 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from stocktake import jobs
 from stocktake.jobs.deliveries import SightingsStore
 from stocktake.jobs.imports import EXPORT_HEADER, load_exports
