@@ -7,6 +7,8 @@ from stocktake.operators.joins import skew_join
 from stocktake.session import side_by_side
 from stocktake.sources.workspace import SavedStep, save_step
 
+_FEW_WAYS = 4
+
 
 def _relax(distances: DataFrame, edges: DataFrame, carried: list[str]) -> DataFrame:
     """Offer each node what its successors know; `fresh` marks the distances that improved."""
@@ -28,24 +30,31 @@ def _relax(distances: DataFrame, edges: DataFrame, carried: list[str]) -> DataFr
 
 
 def _shortcut(edges: DataFrame, longest_path: int) -> DataFrame:
-    """Alongside `_relax`, skip the targets that have one way on and drop those that have none.
+    """Alongside `_relax`, lead edges past their targets, and drop those that lead no further.
 
-    Edges into forks stay as they are, so the number of edges never grows.
+    A fork is skipped only if both it and the node before it have few ways on, so no node ever
+    gains more than the square of that many edges.
     """
-    onward = edges.groupBy(F.col("node").alias("via")).agg(
-        (F.count("*") == 1).alias("skip"), F.min(F.struct("target", "length")).alias("next")
-    )
-    skip = F.col("skip")
-    moved = skew_join(edges.withColumnRenamed("target", "via"), onward, "via").select(
-        "node",
-        F.when(skip, F.col("next.target")).otherwise(F.col("via")).alias("target"),
-        (F.col("length") + F.when(skip, F.col("next.length")).otherwise(0)).alias("length"),
-        "skip",
+    ways = edges.groupBy("node").agg(F.count("*").alias("ways"))
+    counted = skew_join(edges.drop("fresh"), ways, "node")
+    # For each node, a row for each of its few edges, and a row without one for stopping there.
+    choices = (
+        counted.where(F.col("ways") <= _FEW_WAYS)
+        .unionByName(ways, allowMissingColumns=True)
+        .selectExpr("node AS target", "target AS next", "length AS further", "ways AS ways_on")
     )
+    skip = (F.col("ways_on") == 1) | (F.greatest("ways", "ways_on") <= _FEW_WAYS)
+    moved = skew_join(counted, choices, "target", where=F.col("next").isNotNull() == skip)
     return (
-        moved.where((F.col("node") != F.col("target")) & (F.col("length") <= longest_path))
+        moved.selectExpr(
+            "node",
+            "coalesce(next, target) AS target",
+            "length + coalesce(further, 0) AS length",
+            "next IS NOT NULL AS fresh",
+        )
+        .where((F.col("node") != F.col("target")) & (F.col("length") <= longest_path))
         .groupBy("node", "target")
-        .agg(F.min("length").alias("length"), F.bool_or("skip").alias("fresh"))
+        .agg(F.min("length").alias("length"), F.bool_or("fresh").alias("fresh"))
     )
 
 
@@ -65,8 +74,8 @@ def shortest_distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     distances known beforehand, one row per `node` and `goal`, with their `hops`. Any further
     columns of `starts` travel with the distance, and the least of them wins a tie.
 
-    This is Bellman-Ford with pointer doubling: a stretch without forks takes a number of passes
-    that is logarithmic in its length.
+    This is Bellman-Ford with pointer doubling: a chain, even one with narrow forks all along, takes
+    a number of passes that is logarithmic in its length.
     """
     carried = [name for name in starts.columns if name not in ("node", "goal", "hops")]
 

@@ -115,3 +115,11 @@ def test_a_long_ring_takes_few_passes(spark, steps):
     starts = [(0, 0, 0, "a"), (7, 1, 0, "b")]
     assert distances(spark, edges, starts) == relaxed(edges, starts)
     assert len(steps) <= 24
+
+
+def test_a_ladder_of_forks_takes_few_passes(spark, steps):
+    edges = [(node, node // 2 * 2 - side, 1) for node in range(2, 400) for side in (1, 2)]
+    edges += [(-1, node, 1) for node in range(390, 400)] + [(-2, -1, 1)]
+    starts = [(0, 0, 0, "b"), (1, 0, 0, "a")]
+    assert distances(spark, edges, starts) == relaxed(edges, starts)
+    assert len(steps) <= 26
