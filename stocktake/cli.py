@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
@@ -113,7 +114,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     try:
         arguments.command(arguments)
-    except (ValueError, OSError, PySparkException) as error:
-        print(f"error: {error}", file=sys.stderr)
-        return 1
-    return 0
+    except Py4JJavaError as error:
+        reason = error.java_exception.toString()
+    except (ValueError, OSError, RuntimeError, PySparkException) as error:
+        reason = str(error)
+    else:
+        return 0
+    print(f"error: {reason}", file=sys.stderr)
+    return 1

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from stocktake.functions.hardware import MB_PER_GB
 
 # Filesystem types, in lower case, that count as local disks and as network storage.
-LOCAL_TYPES = (
-    "ntfs fat32 vfat ext2 ext3 ext4 apfs btrfs dev fd fdescfs ffs udf ufs xfs zfs vmfs"
-).split()
-REMOTE_TYPES = "nfs nfs4 cifs smb smbfs dfsfuse_dfs objfs".split()
+LOCAL_TYPES = [
+    "ntfs", "fat32", "vfat", "ext2", "ext3", "ext4", "apfs", "btrfs", "dev",
+    "fd", "fdescfs", "ffs", "udf", "ufs", "xfs", "zfs", "vmfs",
+]
+REMOTE_TYPES = ["nfs", "nfs4", "cifs", "smb", "smbfs", "dfsfuse_dfs", "objfs"]
 
 # The two backslashes that open a Windows network path.
 UNC_PREFIX = "\\\\"

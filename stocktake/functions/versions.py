@@ -7,6 +7,9 @@ _POSITIONS = 4
 _DIGITS = 9
 _NUMBER = f"[0-9]{{1,{_DIGITS}}}"
 
+# No version has more spellings than this: each position is absent or padded to one of nine widths.
+MAX_SPELLINGS = (_DIGITS + 1) ** _POSITIONS
+
 
 def is_numeric_version(version: Column) -> Column:
     """Whether the version can be ordered; ``2.1-rc1`` and empty text cannot."""

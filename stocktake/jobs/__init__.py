@@ -9,7 +9,7 @@ from stocktake.jobs.catalog import inventory_views, view_rows
 from stocktake.jobs.comparisons import report_changes
 from stocktake.jobs.deliveries import discovery_incremental_load
 from stocktake.jobs.device_tables import device_history, device_upsert
-from stocktake.jobs.exports import device_report_export, saved_query, saved_query_export
+from stocktake.jobs.exports import device_report_export, saved_query_export
 from stocktake.jobs.extracts import (
     csv_round_trip,
     device_table_extract,
@@ -18,6 +18,7 @@ from stocktake.jobs.extracts import (
 )
 from stocktake.jobs.imports import csv_export_audit, csv_export_load, export_catalog
 from stocktake.jobs.report_refresh import device_report_refresh
+from stocktake.jobs.saved_sql import saved_query
 
 __all__ = [
     "csv_export_audit",

@@ -2,26 +2,22 @@
 
 import json
 import logging
-import re
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
-from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocktake.jobs.saved_sql import bundled_query, read_saved_query, run_sql
 from stocktake.jobs.settings import Settings, load_settings
 from stocktake.plans.report.all_devices import build_report, sort_report
-from stocktake.session import session_options
 from stocktake.sources.csv_files import read_csv
-from stocktake.sources.files import Folder, read_text
+from stocktake.sources.files import Folder
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.snapshots import new_snapshot, read_numbered, snapshot_name, write_snapshot
-from stocktake.sources.views import VIEW_TABLES, VIEWS, publish_views
+from stocktake.sources.views import VIEW_TABLES
 from stocktake.sources.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -29,22 +25,6 @@ log = logging.getLogger(__name__)
 REPORT_NAME = "all_devices"
 DEFAULT_RUN_TIME = datetime(2025, 7, 1, 2)
 
-# As in standard SQL, double quotes enclose a name such as "Total Cores" instead of a text.
-_SQL_OPTIONS = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
-
-# Functions over network addresses that saved queries may call, by name.
-_ADDRESS_FUNCTIONS = {
-    "host": "substring_index(address, '/', 1)",
-    "address_text": (
-        "address || CASE WHEN contains(address, '/') THEN ''"
-        " WHEN contains(address, ':') THEN '/128' ELSE '/32' END"
-    ),
-}
-
-
-class SavedQueryError(ValueError):
-    """A path does not lead to a saved query."""
-
 
 @dataclass(frozen=True)
 class Export:
@@ -55,36 +35,6 @@ class Export:
     schema: T.StructType
 
 
-def read_saved_query(spark: SparkSession, path: str | Path) -> str:
-    """The text of a ``.sql`` file."""
-    if Path(path).suffix != ".sql":
-        raise SavedQueryError(f"saved query '{path}' does not end in .sql")
-    try:
-        return read_text(spark, path)
-    except FileNotFoundError as error:
-        raise SavedQueryError(f"saved query '{path}' does not exist") from error
-    except IsADirectoryError as error:
-        raise SavedQueryError(f"saved query '{path}' is not a file") from error
-
-
-def run_sql(tables: Inventory, text: str) -> DataFrame:
-    """Run Spark SQL, unchanged, over the inventory's tables and views.
-
-    Opening a table lists all of its files, so only those whose names occur in `text` are opened.
-    """
-    spark, words = tables.spark, set(re.findall(r"\w+", text.lower()))
-    stored = tables.stored_tables()
-    available = {*stored, *(name for name, view in VIEWS.items() if view.table in stored)}
-    for name in words & ({*TABLE_SCHEMAS, *VIEWS} - available):
-        spark.catalog.dropTempView(name)
-    publish_views(tables, words & available)
-    for name in words & _ADDRESS_FUNCTIONS.keys():
-        body = _ADDRESS_FUNCTIONS[name]
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) RETURN {body}")
-    with session_options(spark, _SQL_OPTIONS):
-        return spark.sql(text)
-
-
 def _announce(settings: Settings, query: str) -> None:
     level = logging.INFO if settings.verbose else logging.DEBUG
     log.log(level, "running %s over %s into %s", query, settings.data_path, settings.output_path)
@@ -114,13 +64,8 @@ def export_saved_query(
     text, query_name = read_saved_query(spark, query_path), Path(query_path).stem
     new_snapshot(spark, settings.output_path, query_name, run_at)
     _announce(settings, str(query_path))
-    rows = run_sql(Inventory(spark, settings.data_path, settings.data_format), text)
-    return _save(rows, settings, query_name, run_at)
-
-
-def bundled_query(name: str) -> AbstractContextManager[Path]:
-    """A context that gives the path of one of the saved queries that come with the library."""
-    return resources.as_file(resources.files(__package__) / "saved_queries" / f"{name}.sql")
+    tables = Inventory(spark, settings.data_path, settings.data_format)
+    return _save(run_sql(tables, text, settings.truncate_each_mount), settings, query_name, run_at)
 
 
 def _settings_file(spark: SparkSession, data_dir: str, work_dir: str | None) -> str:
@@ -160,11 +105,3 @@ def saved_query_export(
         export = export_saved_query(spark, settings_path, query_path, run_at)
     saved = read_csv(spark, export.path, export.schema)
     return saved.select(F.lit(export.name).alias("snapshot"), "*")
-
-
-def saved_query(
-    spark: SparkSession, data_dir: str, *, query: str = "device_addresses"
-) -> DataFrame:
-    """The result of a bundled saved query, without saving it."""
-    with bundled_query(query) as query_path:
-        return run_sql(Inventory(spark, data_dir), read_saved_query(spark, query_path))

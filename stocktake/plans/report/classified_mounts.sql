@@ -2,10 +2,12 @@ WITH typed AS (
     SELECT
         *,
         -- The filesystem types that count as local disks and as network storage.
-        lower(fstype_name) SIMILAR TO
-            'ntfs|fat32|vfat|ext2|ext3|ext4|apfs|btrfs|dev|fd|fdescfs|ffs|udf|ufs|xfs|zfs|vmfs'
-            AS local_type,
-        lower(fstype_name) SIMILAR TO 'nfs|nfs4|cifs|smb|smbfs|dfsfuse_dfs|objfs' AS remote_type,
+        lower(fstype_name) IN (
+            'ntfs', 'fat32', 'vfat', 'ext2', 'ext3', 'ext4', 'apfs', 'btrfs', 'dev',
+            'fd', 'fdescfs', 'ffs', 'udf', 'ufs', 'xfs', 'zfs', 'vmfs'
+        ) AS local_type,
+        lower(fstype_name) IN ('nfs', 'nfs4', 'cifs', 'smb', 'smbfs', 'dfsfuse_dfs', 'objfs')
+            AS remote_type,
         CASE
             WHEN label = mountpoint THEN 'WIN'
             WHEN label IS NULL OR mountpoint IS NOT NULL THEN 'NIX'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.aggregates import most_frequent, total
 from stocktake.functions.hardware import total_cores
-from stocktake.functions.versions import is_numeric_version, version_order
+from stocktake.functions.versions import MAX_SPELLINGS, is_numeric_version, version_order
 from stocktake.operators.joins import skew_join
 from stocktake.operators.numbering import number_rows
 from stocktake.plans.relations import as_owners, titled_findings, with_device
@@ -42,28 +42,47 @@ def count_install_base(discoveries: DataFrame, devices: DataFrame) -> DataFrame:
     return licences.join(versions, "title")
 
 
-def find_outdated(discoveries: DataFrame) -> DataFrame:
-    """The devices whose highest numeric version of a title is below the highest seen anywhere."""
-    copies = installations(discoveries).where(is_numeric_version(F.col("version")))
-    rank = version_order(F.col("version")).alias("rank")
-    releases = (
+def _version_ladder(copies: DataFrame) -> DataFrame:
+    """Each numeric version of each title, with a `place` that is lowest for the newest.
+
+    Versions that are equal as numbers are equally far behind, and are placed by their spelling.
+    """
+    version = F.col("version")
+    numbers = (
         copies.select("title", "version")
         .distinct()
-        .groupBy("title", rank)
-        .agg(F.max("version").alias("newest_version"))
+        .where(is_numeric_version(version))
+        .groupBy("title", version_order(version).alias("rank"))
+        .agg(F.sort_array(F.collect_list(version), asc=False).alias("spellings"))
     )
-    ladder = materialize(number_rows(releases, ["title"], [F.desc("rank")]))
-    behind = ladder.where(F.col("position") > 1).select(
-        "title", "rank", (F.col("position") - 1).alias("versions_behind")
-    )
-    newest = ladder.where(F.col("position") == 1).select("title", "newest_version")
+    numbered = number_rows(numbers, ["title"], [F.desc("rank")])
+    return numbered.select(
+        "title",
+        (F.col("position") - 1).alias("versions_behind"),
+        F.posexplode("spellings").alias("place", "version"),
+    ).withColumn("place", F.col("versions_behind") * MAX_SPELLINGS + F.col("place"))
+
+
+def find_outdated(discoveries: DataFrame) -> DataFrame:
+    """The devices whose highest numeric version of a title is below the highest seen anywhere.
+
+    Only the distinct versions are parsed and ordered; findings are compared by their place.
+    """
+    copies = installations(discoveries)
+    ladder = materialize(_version_ladder(copies))
     installed = (
-        copies.groupBy("device_fk", "title")
-        .agg(F.max(F.struct(rank, F.col("version").alias("installed_version"))).alias("highest"))
-        .select("device_fk", "title", "highest.*")
+        skew_join(copies, ladder, ["title", "version"])
+        .groupBy("device_fk", "title")
+        .agg(F.min("place").alias("place"))
     )
-    return skew_join(installed, skew_join(behind, newest, "title"), ["title", "rank"]).select(
-        "device_fk", "title", "installed_version", "newest_version", "versions_behind"
+    newest = ladder.where("place = 0").select("title", F.col("version").alias("newest_version"))
+    behind = skew_join(ladder.where("versions_behind > 0"), newest, "title")
+    return skew_join(installed, behind, ["title", "place"]).select(
+        "device_fk",
+        "title",
+        F.col("version").alias("installed_version"),
+        "newest_version",
+        "versions_behind",
     )
 
 

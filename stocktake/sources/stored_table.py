@@ -113,6 +113,11 @@ class StoredTable:
         if len(self._live_commits()) > 1:
             self.replace(self.read())
 
+    def superseded(self) -> list[str]:
+        """The commits whose files may be expired. Their folders must stay, to keep the labels."""
+        live = set(self._live_commits())
+        return [commit.path for commit in self._commits() if commit not in live]
+
     def _commits(self) -> list[_Commit]:
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
         return [

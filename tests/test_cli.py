@@ -8,10 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from stocktake.cli import main
+from stocktake.plain_sql import plain_sql
 from stocktake.plans.report.all_devices import HEADINGS
 from stocktake.queries import QUERIES
 from stocktake.sources.csv_files import write_csv
 from stocktake.sources.inventory import Inventory
+from tests.support import connect
 
 RUN_AT = ("--run-at", "2025-07-01 02:00:00")
 
@@ -93,6 +95,20 @@ def test_a_saved_query_reads_views_tables_and_address_functions(output, odd_rows
     ]
 
 
+def test_a_saved_query_can_build_on_the_report(output, odd_dir):
+    text = """
+        SELECT count(DISTINCT device_pk) AS devices, (SELECT count(*) FROM {}) AS matches
+        FROM {} WHERE "In Service"
+    """
+    results = ("ip_dns_matches", "device_report")
+    Path("serving.sql").write_text(text.format(*results))
+    assert main(["query", "serving.sql", *RUN_AT]) == 0
+    (saved,) = saved_records(output / "serving-20250701020000.csv")
+    with connect(odd_dir) as connection:
+        expected = connection.sql(text.format(*(f"({plain_sql(name)})" for name in results)))
+        assert [tuple(map(int, saved.values()))] == expected.fetchall()
+
+
 def test_settings_and_queries_may_be_uris(output, tmp_path, caplog):
     change_settings(verbose=True)
     Path("one.sql").write_text("SELECT 'é' AS a, 2 AS b", encoding="utf-8-sig")

@@ -1,5 +1,7 @@
 """Commits are atomic, are taken once, and merge the same before and after a rewrite."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -49,3 +51,16 @@ def test_piled_up_commits_are_rewritten_as_one(spark, pairs, tmp_path):
         content = stored.read()
         assert rows_of(content) == [("a", number)]
         assert len({file.split("/")[-2] for file in content.inputFiles()}) <= 2
+
+
+def test_superseded_files_can_be_expired_without_forgetting_their_labels(spark, pairs, tmp_path):
+    stored = StoredTable(spark, str(tmp_path))
+    stored.add(pairs(("a", 1)), "first")
+    stored.add(pairs(("b", 1)), "second")
+    stored.compact()
+    assert len(stored.superseded()) == 2
+    for folder in stored.superseded():
+        for file in Path(folder).iterdir():
+            file.unlink()
+    stored.add(pairs(("a", 1)), "first")
+    assert rows_of(stored.read()) == [("a", 1), ("b", 1)]
