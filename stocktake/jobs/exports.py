@@ -68,11 +68,14 @@ def export_saved_query(
     return _save(run_sql(tables, text, settings.truncate_each_mount), settings, query_name, run_at)
 
 
+def _shared_file(spark: SparkSession, name: str, text: str) -> str:
+    return Folder(spark, work_folder(spark, None, "export-input")).write_text(name, text)
+
+
 def _settings_file(spark: SparkSession, data_dir: str, work_dir: str | None) -> str:
     """Write the settings for an export of `data_dir` into `work_dir` to the shared folder."""
     values = {"data_path": str(data_dir), "output_path": work_folder(spark, work_dir, "exports")}
-    folder = Folder(spark, work_folder(spark, None, "settings"))
-    return folder.write_text("settings.json", json.dumps(values))
+    return _shared_file(spark, "settings.json", json.dumps(values))
 
 
 def device_report_export(
@@ -101,7 +104,7 @@ def saved_query_export(
 ) -> DataFrame:
     """Export a bundled saved query, and return the snapshot's rows as they read back."""
     settings_path = _settings_file(spark, data_dir, work_dir)
-    with bundled_query(query) as query_path:
-        export = export_saved_query(spark, settings_path, query_path, run_at)
+    query_path = _shared_file(spark, f"{query}.sql", bundled_query(query))
+    export = export_saved_query(spark, settings_path, query_path, run_at)
     saved = read_csv(spark, export.path, export.schema)
     return saved.select(F.lit(export.name).alias("snapshot"), "*")

@@ -1,7 +1,6 @@
 """Running saved SQL files over the inventory."""
 
 import re
-from contextlib import AbstractContextManager
 from importlib import resources
 from pathlib import Path
 
@@ -44,9 +43,10 @@ def read_saved_query(spark: SparkSession, path: str | Path) -> str:
         raise SavedQueryError(f"saved query '{path}' is not a file") from error
 
 
-def bundled_query(name: str) -> AbstractContextManager[Path]:
-    """A context that gives the path of one of the saved queries that come with the library."""
-    return resources.as_file(resources.files(__package__) / "saved_queries" / f"{name}.sql")
+def bundled_query(name: str) -> str:
+    """The text of one of the saved queries that come with the library."""
+    file = resources.files(__package__) / "saved_queries" / f"{name}.sql"
+    return file.read_text(encoding="utf-8")
 
 
 def _publish(tables: Inventory, names: set[str], truncate_each: bool) -> None:
@@ -86,5 +86,4 @@ def saved_query(
     spark: SparkSession, data_dir: str, *, query: str = "device_addresses"
 ) -> DataFrame:
     """The result of a bundled saved query, without saving it."""
-    with bundled_query(query) as query_path:
-        return run_sql(Inventory(spark, data_dir), read_saved_query(spark, query_path))
+    return run_sql(Inventory(spark, data_dir), bundled_query(query))

@@ -1,8 +1,8 @@
 """Aggregating values into delimited text, in an order that is the same on every run.
 
 Nulls are skipped, empty strings are entries, and a list without entries is null. A list is a
-single value of the result, so it has to be put together in one place; what travels there is each
-distinct entry once, however often it repeats.
+single value of the result, so it has to be put together in one place. Repeats are reduced before
+that, so what travels there follows the size of the list, not the number of rows.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 
 def distinct_list(value: Column | str, separator: str) -> Column:
-    """An aggregate that joins a group's distinct values in byte order."""
+    """An aggregate that joins a group's distinct values in byte order.
+
+    Every task sends its own set, which suits values from a short catalogue. For free text, give
+    the distinct rows to `aligned_lists`.
+    """
     return F.when(F.count(value) > 0, F.array_join(F.sort_array(F.collect_set(value)), separator))
 
 

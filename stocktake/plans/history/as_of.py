@@ -1,13 +1,14 @@
 """Findings set against the state that their device was in at the time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.times import first_day
 from stocktake.operators.joins import skew_join
-from stocktake.plans.history.runs import device_timeline
+from stocktake.plans.history.runs import device_timeline, list_runs
 from stocktake.plans.relations import as_owners
 from stocktake.sources.inventory import Inventory
+from stocktake.sources.workspace import materialize
 
 
 def _service_level_periods(snapshots: DataFrame) -> DataFrame:
@@ -28,24 +29,44 @@ def _service_level_periods(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _lies_within(moment: str, start: str, end: str) -> Column:
+    return (F.col(start) <= F.col(moment)) & (F.col(end).isNull() | (F.col(moment) < F.col(end)))
+
+
+def _counts_between_runs(discoveries: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each device's findings per kind, counted `since` the last run or the start of their month.
+
+    No state changes between runs, so these findings can be looked up as one. That leaves even the
+    busiest device a few rows per run.
+    """
+    runs = list_runs(snapshots).withColumn("run_month", first_day(F.col("snapshot_at"), "month"))
+    month_start = first_day(F.col("seen_at"), "month")
+    is_last_run = _lies_within("seen_at", "snapshot_at", "next_run")
+    since = F.coalesce("snapshot_at", month_start.cast("timestamp_ntz"))
+    return (
+        discoveries.dropna(subset=["device_fk", "seen_at"])
+        .join(materialize(runs), (month_start == F.col("run_month")) & is_last_run, "left")
+        .groupBy("device_fk", "kind", since.alias("since"))
+        .agg(F.count("*").alias("findings"))
+    )
+
+
 def count_findings_as_of(discoveries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Findings per month and kind, by the service level in the last snapshot before each.
 
-    The as-of join is an equi-join on the device to its few periods of one service level. Unlike
-    a window over findings and snapshots together, it can split a device with very many findings.
+    The as-of join is an equi-join on the device to its few periods of one service level.
     """
-    seen_at, valid_to = F.col("seen_at"), F.col("valid_to")
-    in_period = (F.col("valid_from") <= seen_at) & (valid_to.isNull() | (seen_at < valid_to))
-    seen = discoveries.dropna(subset=["device_fk", "seen_at"])
+    counts = _counts_between_runs(discoveries, snapshots)
+    in_period = _lies_within("since", "valid_from", "valid_to")
     return (
-        skew_join(seen, _service_level_periods(snapshots), "device_fk", "left", where=in_period)
+        skew_join(counts, _service_level_periods(snapshots), "device_fk", "left", where=in_period)
         .groupBy(
-            first_day(seen_at, "month").alias("month_start"),
+            first_day(F.col("since"), "month").alias("month_start"),
             "kind",
             F.col("valid_from").isNotNull().alias("has_snapshot"),
             "service_level",
         )
-        .agg(F.count("*").alias("findings"), F.count_distinct("device_fk").alias("devices"))
+        .agg(F.sum("findings").alias("findings"), F.count_distinct("device_fk").alias("devices"))
     )
 
 

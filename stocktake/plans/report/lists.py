@@ -25,8 +25,8 @@ def list_network_shares(discoveries: DataFrame) -> DataFrame:
 
 def list_filesystems(mountpoints: DataFrame) -> DataFrame:
     """Each device's distinct filesystems, sorted. `mount_points` holds these, not mount paths."""
-    listed = distinct_list("filesystem", LIST_SEPARATOR).alias("mount_points")
-    return with_device(mountpoints).groupBy("device_fk").agg(listed)
+    named = with_device(mountpoints).select("device_fk", F.col("filesystem").alias("mount_points"))
+    return aligned_lists(named.distinct(), "device_fk", ["mount_points"], LIST_SEPARATOR)
 
 
 def list_cpus(discoveries: DataFrame, lookups: DataFrame) -> DataFrame:
