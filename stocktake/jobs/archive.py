@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocktake.files import Folder, child_path
 from stocktake.sources.csv_files import read_csv, write_csv
-from stocktake.sources.files import Folder, child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.snapshots import output_folder, snapshot_name_of
-from stocktake.sources.workspace import work_folder
+from stocktake.workspace import work_folder
 
 QUERY_NAME = "devices"
 

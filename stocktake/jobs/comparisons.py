@@ -10,7 +10,7 @@ from stocktake.operators.joins import skew_join
 from stocktake.plans.report.all_devices import build_report
 from stocktake.sources.csv_files import read_csv_as_text
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 
 def _as_cells(rows: DataFrame, key: str, columns: list[str], is_new: bool) -> DataFrame:

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.functions.times import first_day
 from stocktake.plans.relations import with_device
 from stocktake.sources import schemas
-from stocktake.sources.files import child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.stored_table import StoredTable, combine_with
-from stocktake.sources.workspace import work_folder
+from stocktake.workspace import work_folder
 
 # The columns that say what was found, whenever that was.
 ITEM_KEY = ("device_fk", "kind", "name", "version", "partmodel_fk")

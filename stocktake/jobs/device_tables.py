@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.plans.history.changes import TRACKED_COLUMNS, condense_history
-from stocktake.sources.files import child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.stored_table import StoredTable
-from stocktake.sources.workspace import work_folder
+from stocktake.workspace import work_folder
 
 _VALUES = ("last_edited", *TRACKED_COLUMNS)
 

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocktake.files import Folder
 from stocktake.jobs.saved_sql import bundled_query, read_saved_query, run_sql
 from stocktake.jobs.settings import Settings, load_settings
 from stocktake.plans.report.all_devices import build_report, sort_report
 from stocktake.sources.csv_files import read_csv
-from stocktake.sources.files import Folder
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.snapshots import new_snapshot, read_numbered, snapshot_name, write_snapshot
 from stocktake.sources.views import VIEW_TABLES
-from stocktake.sources.workspace import work_folder
+from stocktake.workspace import work_folder
 
 log = logging.getLogger(__name__)
 

@@ -4,15 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.files import child_path
 from stocktake.jobs.exports import DEFAULT_RUN_TIME
 from stocktake.plans.relations import as_owners
 from stocktake.plans.report.procurement import purchase_costs
 from stocktake.plans.report.storage import storage_summary
 from stocktake.sources.csv_files import read_csv, write_csv
-from stocktake.sources.files import child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.snapshots import write_snapshot
-from stocktake.sources.workspace import work_folder
+from stocktake.workspace import work_folder
 
 
 def through_csv(rows: DataFrame, path: str) -> DataFrame:

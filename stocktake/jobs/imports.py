@@ -7,16 +7,16 @@ being the header. Rows with the same file and number are copies of one record.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.functions.aggregates import or_zero, total
 from stocktake.functions.csv_fields import field_text, field_value, raw_fields
 from stocktake.operators.joins import skew_join
 from stocktake.operators.numbering import number_rows
 from stocktake.sources import schemas
-from stocktake.sources.files import child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.snapshots import query_name_in, run_time_in
 from stocktake.sources.stored_table import StoredTable
-from stocktake.sources.workspace import materialize, materialized, work_folder
+from stocktake.workspace import materialize, materialized, work_folder
 
 EXPORT_SCHEMA = schemas.schema_of(
     device_pk=schemas.KEY,

@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.functions.times import time_literal
 from stocktake.operators.joins import skew_join
 from stocktake.plans.relations import with_device
 from stocktake.plans.report.all_devices import HEADINGS, build_report
-from stocktake.sources.files import child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.stored_table import StoredTable, replace_by
-from stocktake.sources.workspace import materialize, work_folder
+from stocktake.workspace import materialize, work_folder
 
 DEFAULT_CUTOFF = datetime(2025, 6, 24)
 

@@ -6,10 +6,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.files import read_text
 from stocktake.plans.network.dns import match_addresses
 from stocktake.plans.report.all_devices import build_report
 from stocktake.session import session_options
-from stocktake.sources.files import read_text
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.views import VIEW_TABLES, VIEWS, publish_views

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from stocktake.sources.files import read_text
+from stocktake.files import read_text
 from stocktake.sources.inventory import FILE_FORMATS
 
 

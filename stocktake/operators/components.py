@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
-from stocktake.sources.workspace import save_step
+from stocktake.workspace import save_step
 
 
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:

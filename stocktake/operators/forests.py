@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.aggregates import or_zero
 from stocktake.operators.joins import skew_join
-from stocktake.sources.workspace import save_step
+from stocktake.workspace import save_step
 
 
 def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 _PLACES = ("first", "second", "third")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
 from stocktake.session import side_by_side
-from stocktake.sources.workspace import SavedStep, save_step
+from stocktake.workspace import SavedStep, save_step
 
 _FEW_WAYS = 4
 

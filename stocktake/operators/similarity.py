@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
 from stocktake.operators.numbering import number_rows
-from stocktake.sources.workspace import materialize, save_step
+from stocktake.workspace import materialize, save_step
 
 # An owner's members are kept together in shards of about this many rows.
 _SHARD = 100_000

@@ -10,7 +10,7 @@ from stocktake.operators.joins import skew_join
 from stocktake.operators.paths import shortest_distances
 from stocktake.plans.relations import as_owners
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 
 def trace_host_chains(devices: DataFrame) -> DataFrame:

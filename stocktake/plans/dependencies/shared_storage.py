@@ -8,7 +8,7 @@ from stocktake.operators.components import link_by_tags, with_component
 from stocktake.operators.joins import skew_join
 from stocktake.plans.relations import mount_links
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 
 def group_by_shared_storage(device_resources: DataFrame, mountpoints: DataFrame) -> DataFrame:

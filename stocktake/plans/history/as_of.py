@@ -8,7 +8,7 @@ from stocktake.operators.joins import skew_join
 from stocktake.plans.history.runs import device_timeline, list_runs
 from stocktake.plans.relations import as_owners
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 
 def _service_level_periods(snapshots: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from stocktake.functions.aggregates import or_zero
 from stocktake.operators.joins import skew_join
 from stocktake.plans.history.runs import device_timeline, transitions
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 # The columns that make up a device's state.
 TRACKED_COLUMNS = ("name", "in_service", "service_level", "os_name", "os_version", "total_cpus")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 
 def device_timeline() -> WindowSpec:

@@ -10,7 +10,7 @@ from stocktake.operators.joins import skew_join
 from stocktake.plans.models.splits import is_training, split_of
 from stocktake.plans.relations import look_up, purchase_links
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 _CATEGORIES = ["hardware_fk", "vendor_fk", "physicalsubtype", "virtual_host", "network_device"]
 

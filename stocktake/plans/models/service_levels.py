@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stocktake.plans.models.splits import is_training, split_of
 from stocktake.plans.relations import titled_findings
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 _ATTRIBUTES = ("type", "physicalsubtype", "virtualsubtype", "in_service", "os_name", "total_cpus")
 

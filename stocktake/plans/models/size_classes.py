@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stocktake.functions.hardware import finite, ram_mb, total_cores
 from stocktake.operators.joins import skew_join
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 _POINT = ["log_cores", "log_ram"]
 

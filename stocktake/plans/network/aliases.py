@@ -8,7 +8,7 @@ from stocktake.operators.paths import shortest_distances
 from stocktake.plans.network.dns import ADDRESS_RECORD_TYPES
 from stocktake.plans.relations import entries
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 # Where a chain of aliases can end. The lower number is the one that gets reported.
 _ENDPOINT, _DEAD_END = 0, 1

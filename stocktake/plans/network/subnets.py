@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.addresses import ipv4_number, ipv4_text, is_ipv4, prefix_length
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 _BLOCK_PREFIX = 16
 

@@ -10,7 +10,7 @@ from stocktake.operators.joins import skew_join
 from stocktake.operators.numbering import number_rows
 from stocktake.plans.relations import as_owners, titled_findings, with_device
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 
 def installations(discoveries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from stocktake.sources.files import escape_glob
+from stocktake.files import escape_glob
 
 _DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 

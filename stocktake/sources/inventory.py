@@ -6,9 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.files import Folder, child_path, escape_glob
 from stocktake.session import side_by_side
 from stocktake.sources.csv_files import read_csv
-from stocktake.sources.files import Folder, child_path, escape_glob
 from stocktake.sources.schemas import TABLE_SCHEMAS, SchemaError, check_schema
 
 FILE_FORMATS = ("parquet", "csv")

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocktake.files import Folder
 from stocktake.operators.numbering import number_pieces
 from stocktake.sources.csv_files import read_csv, write_csv
-from stocktake.sources.files import Folder
-from stocktake.sources.workspace import materialize
+from stocktake.workspace import materialize
 
 _NAME = r"(?s)\A(.+)-(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\.csv\z"
 

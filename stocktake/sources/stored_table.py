@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocktake.files import Folder, child_path, escape_glob
 from stocktake.operators.joins import skew_join
-from stocktake.sources.files import Folder, child_path, escape_glob
 
 Merge = Callable[[Sequence[DataFrame]], DataFrame]
 

@@ -8,11 +8,11 @@ it that was seen at the same times.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.operators.joins import skew_join
-from stocktake.sources.files import child_path
 from stocktake.sources.stored_table import StoredTable
-from stocktake.sources.workspace import work_folder
 from stocktake.streaming.runner import process_available, read_stream, seen_near
+from stocktake.workspace import work_folder
 
 FINDING_KEY = ["device_fk", "kind", "name", "version", "partmodel_fk", "seen_at"]
 

@@ -6,15 +6,15 @@ There is no watermark: a finding counts however late it arrives.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.functions.times import SECONDS_PER_DAY, seconds_between
 from stocktake.plans.relations import with_device
 from stocktake.plans.report.counts import finding_counts
 from stocktake.sources import schemas
-from stocktake.sources.files import child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.stored_table import StoredTable, replace_by
-from stocktake.sources.workspace import work_folder
 from stocktake.streaming.runner import process_updates, read_stream
+from stocktake.workspace import work_folder
 
 _SILENT_SCHEMA = schemas.schema_of(
     device_pk=schemas.KEY, name=schemas.TEXT, last_seen=schemas.TIME, silent_days=schemas.INTEGER

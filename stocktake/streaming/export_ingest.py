@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stocktake.files import child_path
 from stocktake.jobs.imports import EXPORT_SCHEMA, check_records, rejected_records, valid_records
 from stocktake.sources import schemas
-from stocktake.sources.files import child_path
 from stocktake.sources.stored_table import StoredTable, combine_with, replace_by
-from stocktake.sources.workspace import materialized, work_folder
 from stocktake.streaming.runner import process_available, read_stream
+from stocktake.workspace import materialized, work_folder
 
 _NEWEST_SCHEMA = T.StructType(
     [*EXPORT_SCHEMA, *schemas.schema_of(file_name=schemas.TEXT, record_no=schemas.INTEGER)]

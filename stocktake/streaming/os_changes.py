@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.plans.history.runs import device_timeline
 from stocktake.sources import schemas
-from stocktake.sources.files import child_path
 from stocktake.sources.stored_table import StoredTable, replace_by
-from stocktake.sources.workspace import work_folder
 from stocktake.streaming.runner import process_available, read_stream
+from stocktake.workspace import work_folder
 
 _OBSERVATION = ["device_pk", "snapshot_at", "os_name", "os_version"]
 

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import Folder, child_path, escape_glob
 from stocktake.session import session_options
-from stocktake.sources.files import Folder, child_path, escape_glob
 from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.stored_table import StoredTable
 

@@ -7,12 +7,12 @@ device's findings in one task. Here scans are intervals that fuse, whichever bat
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.functions.times import SECONDS_PER_MINUTE, period_number, seconds_between
 from stocktake.sources import schemas
-from stocktake.sources.files import child_path
 from stocktake.sources.stored_table import StoredTable, combine_with
-from stocktake.sources.workspace import work_folder
 from stocktake.streaming.runner import process_available, read_stream
+from stocktake.workspace import work_folder
 
 # The longest silence within one scan.
 MAX_GAP_SECONDS = 30 * SECONDS_PER_MINUTE

@@ -7,14 +7,14 @@ kept in a stored table instead, of which a batch reads only the times around its
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.functions.times import SECONDS_PER_MINUTE, period_number, seconds_between
 from stocktake.operators.joins import skew_join
 from stocktake.plans.relations import findings, titled_findings
 from stocktake.sources import schemas
-from stocktake.sources.files import child_path
 from stocktake.sources.stored_table import StoredTable
-from stocktake.sources.workspace import work_folder
 from stocktake.streaming.runner import process_available, read_stream, seen_near
+from stocktake.workspace import work_folder
 
 MAX_DELAY_MINUTES = 60
 

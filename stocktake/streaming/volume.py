@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.files import child_path
 from stocktake.operators.joins import skew_join
 from stocktake.plans.relations import as_owners
 from stocktake.sources import schemas
-from stocktake.sources.files import child_path
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.stored_table import StoredTable, combine_with
-from stocktake.sources.workspace import work_folder
 from stocktake.streaming.runner import process_available, read_stream
+from stocktake.workspace import work_folder
 
 WINDOW, SLIDE, LATE_AFTER = "24 hours", "6 hours", "1 hour"
 

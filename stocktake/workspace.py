@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.sources.files import ScratchFolder, escape_glob
+from stocktake.files import ScratchFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

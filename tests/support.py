@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stocktake.files import Folder
 from stocktake.plain_sql import plain_sql
-from stocktake.sources.files import Folder
 from stocktake.sources.schemas import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}

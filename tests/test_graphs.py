@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from stocktake.operators import components, forests, paths
-from stocktake.sources.workspace import save_step
+from stocktake.workspace import save_step
 from tests.support import rows_of, table
 
 

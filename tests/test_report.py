@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from stocktake.plans import report
+from stocktake.plans import listings, report
 from stocktake.plans.report.counts import COUNT_COLUMNS
 from stocktake.plans.report.storage import sum_storage
 from stocktake.sources.inventory import Inventory
@@ -192,3 +192,10 @@ def test_report_rows_multiply_collapse_and_sort(spark, tmp_path):
     result = report.device_report(spark, data_dir)
     assert len(result.columns) == 70
     assert [row["Device_Name"] for row in result.collect()] == ["B", *["a"] * 6, "b", "b", None]
+
+
+def test_devices_are_listed_in_byte_order_with_unnamed_ones_last(spark, tmp_path):
+    names = ["", "B", "a", "\uff5e", "\U0001f600", None]
+    devices = records("device_pk name", *enumerate(reversed(names)))
+    listed = listings.devices_by_name(spark, write_tables(tmp_path, devices=devices))
+    assert [row.name for row in listed.collect()] == names

@@ -20,7 +20,7 @@ from stocktake.sources.inventory import Inventory
 from stocktake.sources.schemas import SchemaError
 from stocktake.sources.snapshots import write_snapshot
 from stocktake.sources.views import VIEWS, publish_views
-from stocktake.sources.workspace import materialize, shared_folder
+from stocktake.workspace import materialize, shared_folder
 from tests.support import arrow_table, assert_same_rows, rows_of, table, write_tables
 
 RUN_AT = datetime(2025, 7, 1, 2)
