@@ -1,44 +1,82 @@
 """Aggregating values into delimited text, in an order that is the same on every run.
 
-Nulls are skipped, empty strings are entries, and a list without entries is null. A list is a
-single value of the result, so it has to be put together in one place. Repeats are reduced before
-that, so what travels there follows the size of the list, not the number of rows.
+Nulls are skipped, empty strings are entries, and a list without entries is null.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stocktake.operators.joins import skew_join
+from stocktake.workspace import materialize
+
+# A list from more rows than this is built in pieces of about this many.
+_PIECE = 250_000
+
 
 def distinct_list(value: Column | str, separator: str) -> Column:
     """An aggregate that joins a group's distinct values in byte order.
 
-    Every task sends its own set, which suits values from a short catalogue. For free text, give
-    the distinct rows to `aligned_lists`.
+    It is meant for values from a short catalogue. For anything else, use `aligned_lists`.
     """
     return F.when(F.count(value) > 0, F.array_join(F.sort_array(F.collect_set(value)), separator))
 
 
-def aligned_lists(rows: DataFrame, key: str, columns: Sequence[str], separator: str) -> DataFrame:
-    """One row per key with one list per column, repeats kept.
+def _joined(
+    groups: GroupedData, order: Sequence[str], columns: Sequence[str], separator: str
+) -> DataFrame:
+    """Join each of `columns` within each group, taking every row as often as its `copies`."""
+    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in [*order, *columns])
+    entries = F.expr(f"sort_array(collect_list(struct({fields}, copies))) AS entries")
+    counts = {f"{name}_count": name for name in columns}
 
-    All lists follow one order of the rows: by `columns`, first to last, with nulls last. So their
-    entries line up as long as none is null.
-    """
-    counted = rows.groupBy(key, *columns).agg(F.count("*").cast("int").alias("copies"))
-    ordering = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
-    gathered = counted.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(*ordering, "copies"))).alias("entries"),
-        *(F.count(name).alias(f"{name}_count") for name in columns),
+    def as_text(count: str, name: str) -> Column:
+        def all_copies(entry: Column) -> Column:
+            value = entry[name]
+            return F.concat(value, F.repeat(F.concat(F.lit(separator), value), entry["copies"] - 1))
+
+        return F.when(F.col(count) > 0, F.array_join(F.transform("entries", all_copies), separator))
+
+    return (
+        groups.agg(entries, *(F.count(name).alias(count) for count, name in counts.items()))
+        .withColumns({name: as_text(count, name) for count, name in counts.items()})
+        .drop("entries", *counts)
     )
 
-    def as_text(name: str) -> Column:
-        def all_copies(entry: Column) -> Column:
-            further = F.repeat(F.concat(F.lit(separator), entry[name]), entry["copies"] - 1)
-            return F.concat(entry[name], further)
 
-        text = F.array_join(F.transform("entries", all_copies), separator)
-        return F.when(F.col(f"{name}_count") > 0, text).alias(name)
+def _joined_in_pieces(
+    counted: DataFrame, key: str, columns: Sequence[str], separator: str, pieces: int
+) -> DataFrame:
+    """Sort and join ranges of the entries in separate tasks, then put their texts end to end."""
+    ranges = counted.repartitionByRange(pieces, key, *map(F.asc_nulls_last, columns))
+    numbered = ranges.withColumn("piece", F.spark_partition_id()).repartitionById(pieces, "piece")
+    texts = _joined(numbered.groupBy(key, "piece"), [], columns, separator)
+    return _joined(texts.withColumn("copies", F.lit(1)).groupBy(key), ["piece"], columns, separator)
 
-    return gathered.select(key, *map(as_text, columns))
+
+def aligned_lists(
+    rows: DataFrame, key: str, columns: Sequence[str], separator: str, distinct: bool = False
+) -> DataFrame:
+    """One row per key with one list per column. Repeated rows are kept unless `distinct`.
+
+    All lists follow one order of the rows: by `columns`, first to last, with nulls last. So their
+    entries line up as long as none is null.
+
+    Repeats travel as a count, and the lists of very large keys are built in pieces, so all that
+    must fit in one task is the finished text. Finding those keys takes a first pass over `rows`.
+    """
+    copies = F.lit(1) if distinct else F.count("*").cast("int")
+    counted = rows.groupBy(key, *columns).agg(copies.alias("copies"))
+    large = rows.groupBy(key).count().where(F.col("count") > _PIECE)
+    (large_rows,) = large.agg(F.sum("count")).first()
+    if large_rows is None:
+        return _joined(counted.groupBy(key), [], columns, separator)
+
+    large = materialize(large)
+    of_small, of_large = (
+        skew_join(counted, large, key, how, null_safe=True) for how in ("left_anti", "left_semi")
+    )
+    in_pieces = _joined_in_pieces(of_large, key, columns, separator, math.ceil(large_rows / _PIECE))
+    return _joined(of_small.groupBy(key), [], columns, separator).unionByName(in_pieces)

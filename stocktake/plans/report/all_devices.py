@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stocktake.operators.joins import skew_join, with_childless
 from stocktake.plans.relations import as_owners, lifecycle_entries
 from stocktake.plans.report import attributes, counts, lists, procurement, storage
+from stocktake.session import side_by_side
 from stocktake.sources.inventory import Inventory
 
 # The report's headings, in order, by the column that each shows.
@@ -83,21 +84,14 @@ HEADINGS = {
 }
 
 
-def _discovered(tables: Inventory, truncate_each: bool) -> DataFrame:
-    """Each device's counts, lists and storage: at most two rows, joined in one partitioning."""
-    rows = counts.with_discovery_counts(
+def _measured(tables: Inventory, truncate_each: bool) -> DataFrame:
+    """Each device's counts and its distinct storage figures: one row or two."""
+    counted = counts.with_discovery_counts(
         as_owners(tables.devices), tables.discoveries, tables.mountpoints, tables.ip_addresses
     )
     sizes = storage.sum_storage(tables.mountpoints, tables.device_resources, truncate_each)
-    for part in (
-        storage.summarize_storage(sizes).drop("mp_type").distinct(),
-        lists.list_cpus(tables.discoveries, tables.lookups),
-        lists.list_network_shares(tables.discoveries),
-        lists.list_filesystems(tables.mountpoints),
-        lists.list_dns_names(tables.ip_addresses, tables.dns_records, tables.lookups),
-    ):
-        rows = rows.join(part, "device_fk", "left")
-    return rows
+    space = storage.summarize_storage(sizes).drop("mp_type").distinct()
+    return counted.join(space, "device_fk", "left")
 
 
 def _described(tables: Inventory) -> DataFrame:
@@ -128,11 +122,23 @@ def build_report(tables: Inventory, truncate_each: bool = False) -> DataFrame:
     A device has one row for each combination of its cloud instances, purchases, lifecycle entries
     and storage styles, and no two rows are equal. As device keys are unique, it is enough to
     remove repeats within each of those four, which spares a shuffle on all 70 columns.
-
-    Purchases and instances can be any number, so they come last, in a join that can split a device.
     """
-    rows = _discovered(tables, truncate_each).join(_described(tables), "device_fk")
-    rows = skew_join(rows, _procured(tables), "device_fk")
+    # The lists look at their input before they choose a plan, so the parts are prepared at once.
+    rows, described, procured, *listed = side_by_side(
+        tables.spark,
+        lambda: _measured(tables, truncate_each),
+        lambda: _described(tables),
+        lambda: _procured(tables),
+        lambda: lists.list_cpus(tables.discoveries, tables.lookups),
+        lambda: lists.list_network_shares(tables.discoveries),
+        lambda: lists.list_filesystems(tables.mountpoints),
+        lambda: lists.list_dns_names(tables.ip_addresses, tables.dns_records, tables.lookups),
+    )
+    # These joins have few rows per device and share one partitioning. Purchases and instances can
+    # be any number, so they come last, in a join that can split a device.
+    for part in listed:
+        rows = rows.join(part, "device_fk", "left")
+    rows = skew_join(rows.join(described, "device_fk"), procured, "device_fk")
     return rows.selectExpr(*(f"{column} AS `{heading}`" for column, heading in HEADINGS.items()))
 
 

@@ -10,6 +10,7 @@ from stocktake.operators.lists import aligned_lists, distinct_list
 from stocktake.operators.substrings import substring_join
 from stocktake.plans.relations import entries, findings, look_up, processors, with_device
 from stocktake.sources.inventory import Inventory
+from stocktake.workspace import materialize
 
 # What stands between the entries of the report's lists.
 LIST_SEPARATOR = " | "
@@ -26,7 +27,7 @@ def list_network_shares(discoveries: DataFrame) -> DataFrame:
 def list_filesystems(mountpoints: DataFrame) -> DataFrame:
     """Each device's distinct filesystems, sorted. `mount_points` holds these, not mount paths."""
     named = with_device(mountpoints).select("device_fk", F.col("filesystem").alias("mount_points"))
-    return aligned_lists(named.distinct(), "device_fk", ["mount_points"], LIST_SEPARATOR)
+    return aligned_lists(named, "device_fk", ["mount_points"], LIST_SEPARATOR, distinct=True)
 
 
 def list_cpus(discoveries: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def list_dns_names(
     Only records in a known zone count. A mention is any substring, so 10.0.0.1 is also listed for
     a record that holds 10.0.0.15.
     """
-    mentions = _dns_mentions(ip_addresses, dns_records, lookups)
+    mentions = materialize(_dns_mentions(ip_addresses, dns_records, lookups))
     order = ["all_listener_device_ips", "dns_records", "all_labels"]
     return aligned_lists(mentions, "device_fk", order, LIST_SEPARATOR).select(mentions.columns)
 

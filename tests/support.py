@@ -82,10 +82,14 @@ def _order(row: Sequence) -> tuple:
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
+def nulls_last(row: Sequence) -> list[tuple]:
+    return [(value is None, value) for value in row]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in ascending order, nulls last."""
     rows = (tuple(row) for row in (result.select(*columns) if columns else result).collect())
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    return sorted(rows, key=nulls_last)
 
 
 def _same(first, second) -> bool:

@@ -19,7 +19,7 @@ from stocktake.operators.joins import left_join_many, skew_join
 from stocktake.operators.lists import aligned_lists
 from stocktake.operators.numbering import number_rows
 from stocktake.operators.substrings import substring_join
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, final_plan, nulls_last, rows_of, table
 
 
 @pytest.fixture
@@ -56,6 +56,25 @@ def test_aligned_lists_share_one_order(spark):
     assert rows_of(listed) == [(1, "a,a,a,b", "2,2,1,0")]
 
 
+@pytest.mark.parametrize("distinct", [False, True])
+def test_very_long_lists_are_built_in_pieces_without_changing(spark, monkeypatch, distinct):
+    draw, values = random.Random(4), [None, None, "", "\uff5e", "\U0001f600", *map(str, range(9))]
+    rows = [(draw.choice([1, 1, None]), *draw.choices(values, k=2)) for _ in range(900)]
+    rows += [(2, "few", None), *((3, None, str(number)) for number in range(90))]
+
+    def expected(key):
+        own = [row[1:] for row in rows if row[0] == key]
+        ordered = sorted(set(own) if distinct else own, key=nulls_last)
+        lists = ([value for value in column if value is not None] for column in zip(*ordered))
+        return key, *(",".join(entries) if entries else None for entries in lists)
+
+    monkeypatch.setattr("stocktake.operators.lists._PIECE", 40)
+    entries = table(spark, "k long, x string, y string", rows)
+    listed = aligned_lists(entries, "k", ["x", "y"], ",", distinct)
+    assert "rangepartitioning" in final_plan(listed)
+    assert rows_of(listed) == [expected(key) for key in (1, 2, 3, None)]
+
+
 def test_rows_are_numbered_through_a_group_that_spans_many_tasks(spark, small_partitions):
     values = random.Random(1).sample(range(10**9), 6000)
     rows = [(("hot", "hot", None, f"g{value % 50}")[value % 4], value) for value in values]
