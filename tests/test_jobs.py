@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from stocktake import jobs
 from stocktake.jobs.deliveries import SightingsStore
-from stocktake.jobs.imports import EXPORT_HEADER, load_exports
+from stocktake.jobs.imports import EXPORT_HEADER, check_records, load_exports
 from stocktake.jobs.report_refresh import stored_report
 from stocktake.sources.stored_table import StoredTable
 from tests.support import assert_matches_plain_sql, frame, records, rows_of, stopped_after
@@ -85,3 +85,17 @@ def test_every_export_record_is_loaded_or_quarantined_with_its_reason(spark, tmp
     quarantine = StoredTable(spark, str(tmp_path / "quarantine")).read()
     expected = rejects | {"2,,,,,,": "missing_header", "3,,,,,,": "different_header"}
     assert rows_of(quarantine, "record_text", "reason") == sorted(expected.items())
+
+
+def test_very_long_records_are_judged_whole(spark):
+    # Made up for the test: megabytes of quotes, and of fields.
+    notes = 'é",\n' * 500_000
+    quoted = '1,,,,,,"' + notes.replace('"', '""') + '"'
+    texts = [EXPORT_HEADER, quoted, quoted + "x", "," * 500_000]
+    rows = records("file_name record_no record_text", *(("a", *row) for row in enumerate(texts)))
+    checked = check_records(frame(spark, "export_records", rows))
+    assert rows_of(checked, "record_no", "notes", "reason") == [
+        (1, notes, None),
+        (2, None, "bad_quoting"),
+        (3, None, "too_long"),
+    ]
