@@ -87,7 +87,7 @@ def test_every_export_record_is_loaded_or_quarantined_with_its_reason(spark, tmp
     assert rows_of(quarantine, "record_text", "reason") == sorted(expected.items())
 
 
-def test_very_long_records_are_judged_whole(spark):
+def test_very_long_records_are_checked_whole(spark):
     # Made up for the test: megabytes of quotes, and of fields.
     notes = 'é",\n' * 500_000
     quoted = '1,,,,,,"' + notes.replace('"', '""') + '"'
