@@ -6,7 +6,7 @@ which shifts times that fall into a daylight-saving gap. These expressions do no
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_MINUTE = 60
@@ -18,6 +18,12 @@ def time_literal(moment: date) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def aggregate_time(rows: DataFrame, aggregate: Column) -> Column:
+    """Compute one time over `rows` now, and return it as a literal that scans can filter by."""
+    (text,) = rows.agg(aggregate.cast("string")).first()
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from `start` to `end`, to the microsecond."""
     return (end - start).cast("decimal(18,6)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.files import child_path
-from stocktake.functions.times import first_day
+from stocktake.functions.times import aggregate_time, first_day
 from stocktake.plans.relations import with_device
 from stocktake.sources import schemas
 from stocktake.sources.inventory import Inventory
@@ -38,6 +38,27 @@ def _combine_sightings(rows: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def _outstanding(rows: DataFrame, table: StoredTable, received_column: str) -> DataFrame:
+    """The rows that `table` has not taken in, each with the label of its `delivery`.
+
+    These are the months that are not done, and whatever has been received since the table's
+    newest row. So a month that was merged while still open is completed by the next run.
+    """
+    received_at = F.col("received_at")
+    month = F.left(received_at.cast("date").cast("string"), F.lit(len("yyyy-MM")))
+    done = table.labels()
+    if not done:
+        return rows.withColumn("delivery", month)
+
+    newest = aggregate_time(table.read(), F.max(received_column))
+    rest_of_month = F.concat(month, F.lit(f".{len(done)}"))
+    rows = rows.where(~month.isin(done) | (received_at > newest)).withColumn(
+        "delivery", F.when(month.isin(done), rest_of_month).otherwise(month)
+    )
+    # Unlike the test on the month, a plain bound lets the scan skip the files of earlier ones.
+    return rows.where(received_at >= aggregate_time(rows, F.min(received_at)))
+
+
 class SightingsStore:
     """First and last sightings of each item, and a quarantine for findings without a device.
 
@@ -58,16 +79,12 @@ class SightingsStore:
     def merge_deliveries(self, discoveries: DataFrame, before: date = date.max) -> None:
         """Merge each month of `received_at` that is not done yet, oldest first.
 
-        All outstanding months are summed up in one pass and then committed one by one. A month
-        is taken only once, so `before` should hold back any that is still being filled.
+        All outstanding months are summed up in one pass and then committed one by one. Months
+        that start on or after `before` are left for a later run.
         """
-        month = first_day(F.col("received_at"), "month")
-        outstanding = (
-            discoveries.where(month < before)
-            .withColumn("delivery", F.left(month.cast("string"), F.lit(len("yyyy-MM"))))
-            .where(~F.col("delivery").isin(self.sightings.labels()))
-        )
-        sightings = with_device(outstanding).withColumns(
+        due = discoveries.where(first_day(F.col("received_at"), "month") < before)
+        homeless = _outstanding(due.where("device_fk IS NULL"), self.quarantine, "received_at")
+        sightings = _outstanding(with_device(due), self.sightings, "last_received").withColumns(
             {
                 "first_seen": F.col("seen_at"),
                 "last_seen": F.col("seen_at"),
@@ -75,7 +92,7 @@ class SightingsStore:
                 "last_received": F.col("received_at"),
             }
         )
-        self.quarantine.add_each(outstanding.where(F.col("device_fk").isNull()), "delivery")
+        self.quarantine.add_each(homeless, "delivery")
         self.sightings.add_each(_combine_sightings(sightings, "delivery"), "delivery")
         self.sightings.compact()
 

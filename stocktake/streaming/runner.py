@@ -85,7 +85,7 @@ def process_updates(
 def seen_near(stored: DataFrame, batch: DataFrame, margin_minutes: int = 0) -> DataFrame:
     """The stored rows whose `seen_at` is null or within the span of the batch, plus a margin.
 
-    The span reaches the scan as plain bounds, so files of other times are skipped.
+    The span reaches the scan as plain bounds, so Parquet skips the pages of other times.
     """
     seen_at = F.col("seen_at")
     span = batch.agg(F.min(seen_at).cast("string"), F.max(seen_at).cast("string")).first()

@@ -41,6 +41,16 @@ def test_deliveries_resume_and_are_merged_once(spark, odd_dir, odd_rows, tmp_pat
     assert store.quarantine.read().count() == len(homeless)
 
 
+def test_open_and_backfilled_months_are_completed(spark, odd_dir, odd_rows, tmp_path):
+    rows, store = odd_rows["discoveries"], SightingsStore(spark, str(tmp_path))
+    for until in (datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 20)):
+        so_far = [row for row in rows if datetime(2025, 1, 1) < row["received_at"] < until]
+        store.merge_deliveries(frame(spark, "discoveries", so_far))
+    store.merge_deliveries(frame(spark, "discoveries", rows))
+    assert_matches_plain_sql(store.sightings.read(), "discovery_incremental_load", odd_dir)
+    assert store.quarantine.read().count() == sum(row["device_fk"] is None for row in rows)
+
+
 def test_an_upsert_survives_a_stop_and_a_repeat(spark, odd_dir, odd_rows, tmp_path):
     with stopped_after(commits=1):
         jobs.device_upsert(spark, odd_dir, work_dir=str(tmp_path))
