@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.files import child_path
-from stocktake.functions.times import aggregate_time, first_day
+from stocktake.functions.times import first_day
 from stocktake.plans.relations import with_device
 from stocktake.sources import schemas
 from stocktake.sources.inventory import Inventory
@@ -50,13 +50,11 @@ def _outstanding(rows: DataFrame, table: StoredTable, received_column: str) -> D
     if not done:
         return rows.withColumn("delivery", month)
 
-    newest = aggregate_time(table.read(), F.max(received_column))
+    newest = table.read().agg(F.max(received_column)).scalar()
     rest_of_month = F.concat(month, F.lit(f".{len(done)}"))
-    rows = rows.where(~month.isin(done) | (received_at > newest)).withColumn(
+    return rows.where(~month.isin(done) | (received_at > newest)).withColumn(
         "delivery", F.when(month.isin(done), rest_of_month).otherwise(month)
     )
-    # Unlike the test on the month, a plain bound lets the scan skip the files of earlier ones.
-    return rows.where(received_at >= aggregate_time(rows, F.min(received_at)))
 
 
 class SightingsStore:

@@ -40,6 +40,9 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at once, in the caller's job group; return their results."""
+    inherit = inheritable_thread_target(spark)
+    # Where pinned threads are turned off, PySpark hands the session back instead of a wrapper.
+    wrapped = map(inherit, actions) if callable(inherit) else actions
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(action) for action in wrapped]
     return [action.result() for action in running]

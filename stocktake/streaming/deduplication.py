@@ -2,7 +2,7 @@
 
 A repeat may come at any later time, so no watermark could ever retire a finding from a state
 store. The stored output already is that memory, and a batch is checked against just the part of
-it that was seen at the same times.
+it that was seen on the same days.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stocktake.files import child_path
 from stocktake.operators.joins import skew_join
 from stocktake.sources.stored_table import StoredTable
-from stocktake.streaming.runner import process_available, read_stream, seen_near
+from stocktake.streaming.runner import process_available, read_stream, seen_near, with_seen_date
 from stocktake.workspace import work_folder
 
 FINDING_KEY = ["device_fk", "kind", "name", "version", "partmodel_fk", "seen_at"]
@@ -19,18 +19,18 @@ FINDING_KEY = ["device_fk", "kind", "name", "version", "partmodel_fk", "seen_at"
 
 def append_new_findings(deliveries: DataFrame, work_dir: str) -> DataFrame:
     """Append the findings that are not stored yet, and return the stored table."""
-    spark = deliveries.sparkSession
-    table = StoredTable(spark, child_path(work_dir, "findings"), deliveries.schema)
+    stream = with_seen_date(deliveries)
+    table = StoredTable(stream.sparkSession, child_path(work_dir, "findings"), stream.schema)
 
     def commit(batch: DataFrame, label: str) -> None:
         new = batch.groupBy(FINDING_KEY).agg(F.min("received_at").alias("received_at"))
         if table.labels():
             known = seen_near(table.read(), batch).select(FINDING_KEY)
             new = skew_join(new, known, FINDING_KEY, "left_anti", null_safe=True)
-        table.add(new.sortWithinPartitions("seen_at"), label)
+        table.add(with_seen_date(new).sortWithinPartitions("seen_date"), label)
 
-    process_available(deliveries, work_dir, commit)
-    return table.read()
+    process_available(stream, work_dir, commit)
+    return table.read().drop("seen_date")
 
 
 def stream_discovery_dedup(

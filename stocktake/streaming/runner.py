@@ -82,13 +82,17 @@ def process_updates(
     process_available(aggregate, work_dir, commit, "update")
 
 
-def seen_near(stored: DataFrame, batch: DataFrame, margin_minutes: int = 0) -> DataFrame:
-    """The stored rows whose `seen_at` is null or within the span of the batch, plus a margin.
+def with_seen_date(rows: DataFrame) -> DataFrame:
+    """Add the column that `seen_near` goes by.
 
-    The span reaches the scan as plain bounds, so Parquet skips the pages of other times.
+    Spark lets Parquet skip pages by a date, but not by a time without a zone.
     """
-    seen_at = F.col("seen_at")
-    span = batch.agg(F.min(seen_at).cast("string"), F.max(seen_at).cast("string")).first()
-    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
-    margin = F.make_dt_interval(mins=F.lit(margin_minutes))
-    return stored.where(seen_at.between(first - margin, last + margin) | seen_at.isNull())
+    return rows.withColumn("seen_date", F.col("seen_at").cast("date"))
+
+
+def seen_near(stored: DataFrame, batch: DataFrame, margin_days: int = 0) -> DataFrame:
+    """The stored rows whose `seen_date` is null or within the span of the batch, plus a margin."""
+    day = F.col("seen_date")
+    span = batch.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
+    first, last = (F.lit(text).cast("date") for text in span)
+    return stored.where(day.between(first - margin_days, last + margin_days) | day.isNull())

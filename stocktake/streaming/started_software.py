@@ -1,7 +1,7 @@
 """Matching the software and service streams: what is seen running soon after it is found.
 
 Either side may be any time late, so a stream-stream join could never drop state. Sightings are
-kept in a stored table instead, of which a batch reads only the times around its own.
+kept in a stored table instead, of which a batch reads only the days around its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,12 @@ from stocktake.operators.joins import skew_join
 from stocktake.plans.relations import findings, titled_findings
 from stocktake.sources import schemas
 from stocktake.sources.stored_table import StoredTable
-from stocktake.streaming.runner import process_available, read_stream, seen_near
+from stocktake.streaming.runner import process_available, read_stream, seen_near, with_seen_date
 from stocktake.workspace import work_folder
 
 MAX_DELAY_MINUTES = 60
 
-_SIGHTING = ["device_fk", "kind", "title", "seen_at"]
+_SIGHTING = ["device_fk", "kind", "title", "seen_at", "seen_date"]
 
 _PAIR_SCHEMA = schemas.schema_of(
     device_fk=schemas.KEY,
@@ -55,7 +55,8 @@ def pair_sightings(with_software: DataFrame, with_services: DataFrame) -> DataFr
 def append_started_software(discoveries: DataFrame, work_dir: str) -> DataFrame:
     """Append the pairs that a stream of findings completes, and return all stored pairs."""
     spark = discoveries.sparkSession
-    stream = titled_findings(discoveries, "software", "service").select(_SIGHTING).dropna()
+    titled = titled_findings(discoveries, "software", "service")
+    stream = with_seen_date(titled).select(_SIGHTING).dropna()
     sightings = StoredTable(spark, child_path(work_dir, "sightings"), stream.schema)
     pairs = StoredTable(spark, child_path(work_dir, "pairs"), _PAIR_SCHEMA)
 
@@ -63,9 +64,9 @@ def append_started_software(discoveries: DataFrame, work_dir: str) -> DataFrame:
         arrivals = batch.distinct()
         _, known = sightings.read_apart(label)
         if sightings.labels():
-            known = seen_near(known, batch, MAX_DELAY_MINUTES)
+            known = seen_near(known, batch, margin_days=1)
             arrivals = arrivals.join(known, _SIGHTING, "left_anti")
-        sightings.add(arrivals.sortWithinPartitions("kind", "seen_at"), label)
+        sightings.add(arrivals.sortWithinPartitions("kind", "seen_date"), label)
         new, _ = sightings.read_apart(label)
         pairs.add(pair_sightings(new, new.union(known)).union(pair_sightings(known, new)), label)
 

@@ -10,10 +10,11 @@ import pytest
 from stocktake import streaming
 from stocktake.sources.stored_table import StoredTable
 from stocktake.streaming.device_activity import update_discovery_counts
-from stocktake.streaming.runner import read_stream
+from stocktake.streaming.runner import read_stream, seen_near, with_seen_date
 from tests.support import (
     arrow_table,
     assert_matches_plain_sql,
+    frame,
     read_rows,
     records,
     rows_of,
@@ -102,6 +103,18 @@ def test_a_backlog_is_taken_in_portions(spark, odd_rows, tmp_path):
     assert len(StoredTable(spark, f"{feed.work_dir}/counts").labels()) == 3
 
 
+def test_a_batch_reads_only_the_stored_days_around_its_own(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "stream_discovery_dedup")
+    for month in (1, 6):
+        feed.deliver(found_at(*(datetime(2025, month, 1, 0, minute) for minute in range(50)))).run()
+    stored = StoredTable(spark, f"{feed.work_dir}/findings").read()
+    batch = with_seen_date(frame(spark, "discoveries", found_at(datetime(2025, 6, 1))))
+    near = seen_near(stored, batch)
+    assert len(near.collect()) == 50
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 50
+
+
 def found_at(*moments, device=1):
     return records(
         "device_fk kind seen_at received_at", *((device, "software", at, at) for at in moments)
@@ -115,6 +128,15 @@ def test_a_late_finding_fuses_two_scans(spark, tmp_path):
     assert rows_of(feed.deliver(found_at(half_past)).run()) == [(1, NOON, one, 3, 3)]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_sightings_pair_up_across_midnight_and_across_batches(spark, tmp_path, order):
+    found, running = datetime(2025, 1, 1, 23, 30), datetime(2025, 1, 2, 0, 30)
+    feed = Feed(spark, tmp_path, "stream_started_software")
+    for sighting in [(1, "software", "Db ", found), (1, "service", "db", running)][::order]:
+        result = feed.deliver(records("device_fk kind name seen_at", sighting)).run()
+    assert rows_of(result) == [(1, "db", found, running, 3600)]
+
+
 def test_a_device_falls_silent_and_is_heard_again(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_silent_devices", [{"device_pk": 1, "in_service": True}])
     deadline = NOON + timedelta(days=90)
