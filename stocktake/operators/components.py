@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
-from stocktake.workspace import save_step
+from stocktake.workspace import SavedStep, save_step
 
 
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
@@ -36,6 +36,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def contract_to_stars(edges: DataFrame) -> SavedStep:
+    """Rewire `edges` until each `high` node has just one, to the least node that it can reach."""
+    step = save_step(edges.distinct(), F.lit(True))
+    while step.count:
+        moved = _small_star(_large_star(step.rows.select("high", "low")))
+        edges = moved.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+        step = save_step(edges, F.col("moved"), replaces=step)
+    return step
+
+
 def link_by_tags(memberships: DataFrame, node: str, tag: Sequence[str]) -> DataFrame:
     """Find the groups of nodes that share tags, directly or through chains of any length.
 
@@ -49,14 +59,9 @@ def link_by_tags(memberships: DataFrame, node: str, tag: Sequence[str]) -> DataF
         skew_join(memberships, shared, tag)
         .select(F.col(node).alias("high"), "low")
         .where(F.col("high") != F.col("low"))
-        .distinct()
     )
-    step = save_step(edges, F.lit(True))
-    while step.count:
-        moved = _small_star(_large_star(step.rows.select("high", "low")))
-        edges = moved.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        step = save_step(edges, F.col("moved"), replaces=step)
-    return step.rows.select(F.col("high").alias(node), F.col("low").alias("component"))
+    stars = contract_to_stars(edges).rows
+    return stars.select(F.col("high").alias(node), F.col("low").alias("component"))
 
 
 def with_component(rows: DataFrame, links: DataFrame, node: str) -> DataFrame:

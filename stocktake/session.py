@@ -22,6 +22,11 @@ def start_session(name: str, options: Mapping[str, str] | None = None) -> SparkS
     return builder.config(map={**_PLANNING_OPTIONS, **(options or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL options inside the block, and give the caller's own values back afterwards."""

@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.files import ScratchFolder, escape_glob
+from stocktake.session import session_options
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may lack one."""
@@ -62,6 +66,40 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Scratch:
+    """The intermediate tables of one computation, freed together when its block ends.
+
+    Each write also frees its own shuffle files, so the disk holds those of one step at a time.
+    """
+
+    def __init__(self):
+        self._folders: list[ScratchFolder] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for folder in self._folders:
+            folder.discard()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        with session_options(rows.sparkSession, _FREE_SHUFFLES):
+            saved, folder = _write(rows)
+        self._folders.append(folder)
+        return saved
+
+    def save_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Save `rows`, and compute some aggregates over all of them on the way."""
+        observation = Observation()
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self.save(rows.observe(observation, *named)), observation.get
+
+    def adopt(self, step: "SavedStep") -> DataFrame:
+        """The rows of an iteration's last step, which is freed with the other tables."""
+        self._folders.append(step.folder)
+        return step.rows
+
+
 @dataclass(frozen=True)
 class SavedStep:
     """One step of an iteration: its rows, and how many of them met the watched condition."""
