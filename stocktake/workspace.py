@@ -88,7 +88,7 @@ class Scratch:
         self._folders.append(folder)
         return saved
 
-    def save_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    def save_measured(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
         """Save `rows`, and compute some aggregates over all of them on the way."""
         observation = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
