@@ -29,14 +29,14 @@ def _text_key() -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
 
 
-def _prefix_entries(sets: DataFrame) -> DataFrame:
-    """One row for each prefix shingle of each node, which starts as its own `component`.
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """The nodes that could have a partner, each with its `prefix` and its `turn` as a pivot.
 
-    A node's `turn` is uniform below the size of its crowd, so about t of a shingle's holders have
-    a turn below t. `left` counts the node's shingles from this one on.
+    A turn is uniform below the size of the node's crowd, so about t of a shingle's holders have one
+    below t.
     """
     draw = F.pmod(F.xxhash64("text_key", F.lit("turn")), F.lit(1 << 40)) / (1 << 40)
-    nodes = sets.where(F.col("prefix") > 0).select(
+    return sets.where(F.col("prefix") > 0).select(
         "node",
         "size",
         "matches",
@@ -44,28 +44,58 @@ def _prefix_entries(sets: DataFrame) -> DataFrame:
         F.size("shared").alias("n_shared"),
         F.slice("shared", 1, F.col("prefix").cast("int")).alias("prefix"),
     )
+
+
+def _originals(nodes: DataFrame) -> DataFrame:
+    """The nodes that, of the holders of each of their prefix shingles, have least of their own.
+
+    Edited copies are closer to such a text than to each other, so it makes the best first pivot.
+    """
+    claim = F.expr("struct(n_shared / size AS typicality, node, size(prefix) AS shingles) AS claim")
+    claims = nodes.select(claim, F.explode("prefix").alias("shingle"))
+    winners = claims.groupBy("shingle").agg(F.max("claim").alias("claim")).select("claim.*")
+    wins = winners.groupBy("node", "shingles").count()
+    return wins.where("count = shingles").selectExpr("node", "0D AS first_turn")
+
+
+def _prefix_entries(nodes: DataFrame, originals: DataFrame, share: Fraction) -> DataFrame:
+    """One row for each prefix shingle of each node, which starts as its own `component`.
+
+    `left` counts the node's shingles from this one on, and `room` is the size of the largest
+    partner for which they would be enough.
+    """
+    nodes = nodes.join(originals, "node", "left").withColumn("turn", F.least("turn", "first_turn"))
     entries = nodes.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    derived = ["node AS component", "n_shared - place AS left"]
+    above, below = share.numerator, share.denominator
+    derived = [
+        "node AS component",
+        "n_shared - place AS left",
+        f"least(left + matches - 1, n_shared) * {above + below} div {above} - size AS room",
+    ]
     return entries.selectExpr("shingle", "turn", "node", "size", "matches", *derived)
 
 
-def _candidates(entries: DataFrame, first_turn: int, end_turn: int, share: Fraction) -> DataFrame:
-    """The unconnected pairs to verify whose earlier node has its turn in the given range."""
-    waiting = entries.where(F.col("turn") >= first_turn)
+def _candidates(entries: DataFrame, end_turn: int, share: Fraction) -> DataFrame:
+    """The unconnected pairs to verify whose earlier node has its turn before `end_turn`."""
+    pivot = F.struct("turn", "node", "size", "matches", "left", "room")
     # Pivots are listed by component, so that the join skips a node's own in one comparison.
     pivots = (
-        waiting.where(F.col("turn") < end_turn)
+        entries.where(F.col("turn") < end_turn)
         .groupBy("shingle", "component", F.floor(F.col("turn") / _PIVOTS_PER_ROW))
-        .agg(F.collect_list(F.struct("turn", "node", "size", "matches", "left")).alias("pivots"))
-        .selectExpr("shingle", "component AS pivot_component", "pivots")
+        .agg(
+            F.collect_list(pivot).alias("pivots"),
+            F.min("size").alias("least_size"),
+            F.max("room").alias("most_room"),
+        )
+        .selectExpr("shingle", "component AS pivot_component", "pivots", "least_size", "most_room")
     )
-    apart = F.col("component") != F.col("pivot_component")
+    promising = F.expr("component != pivot_component AND least_size <= room AND size <= most_room")
     above, below = share.numerator, share.denominator
     return (
-        skew_join(waiting, pivots, "shingle", where=apart)
+        skew_join(entries, pivots, "shingle", where=promising)
         .withColumn("pivot", F.explode("pivots"))
         .where("(pivot.turn, pivot.node) < (turn, node)")
-        .where(f"{below} * least(size, pivot.size) >= {above} * greatest(size, pivot.size)")
+        .where("pivot.size <= room AND size <= pivot.room")
         .selectExpr(
             "node",
             "component",
@@ -104,18 +134,25 @@ def _relabelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
-    """The entries of the shingles whose holders are not all connected yet."""
-    spread = entries.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("open"))
-    return skew_join(entries, spread.where("open").select("shingle"), "shingle", "left_semi")
+    """The entries whose shingle has unconnected holders, and some of a size that could fit."""
+    holders = entries.groupBy("shingle").agg(
+        (F.min("component") < F.max("component")).alias("unconnected"),
+        F.min(F.when(F.col("size") <= F.col("room"), F.col("size"))).alias("least_size"),
+        F.max("room").alias("most_room"),
+    )
+    # The smaller node of a pair has room for one of its own size.
+    fits = F.expr("least_size <= room AND size <= most_room")
+    return skew_join(entries, holders.where("unconnected"), "shingle", "left_semi", where=fits)
 
 
 def _components(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
     """The `size` and the `component` of each `text_key`."""
     nodes = sets.select("text_key", "size", F.col("node").alias("component"))
-    entries, first_turn, end_turn = _prefix_entries(sets), 0, _FIRST_PIVOTS
+    entries = _prefix_entries(_prefixes(sets), scratch.save(_originals(_prefixes(sets))), share)
+    end_turn = _FIRST_PIVOTS
     while True:
         candidates, found = scratch.save_measured(
-            _candidates(entries, first_turn, end_turn, share), rows=F.count("*")
+            _candidates(entries, end_turn, share), rows=F.count("*")
         )
         entries = entries.where(F.col("turn") >= end_turn)
         if found["rows"]:
@@ -124,7 +161,6 @@ def _components(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame
         entries, left = scratch.save_measured(_undecided(entries), turn=F.min("turn"))
         if left["turn"] is None:
             return nodes
-        first_turn = end_turn
         while end_turn <= left["turn"]:
             end_turn *= _PIVOT_GROWTH
 
