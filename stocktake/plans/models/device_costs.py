@@ -1,6 +1,6 @@
 """Learning what physical devices cost, to value those without a purchase record."""
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from stocktake.functions.hardware import finite, ram_mb, total_cores
 from stocktake.operators.joins import skew_join
 from stocktake.plans.models.splits import is_training, split_of
+from stocktake.plans.models.traits import attribute_slots, with_indicators
 from stocktake.plans.relations import look_up, purchase_links
 from stocktake.sources.inventory import Inventory
 from stocktake.workspace import materialize
 
 _CATEGORIES = ["hardware_fk", "vendor_fk", "physicalsubtype", "virtual_host", "network_device"]
 
-# Categories are hashed into few enough slots for the fit to take one pass (normal equations).
-_CATEGORY_SLOTS = 768
-
 
 def known_costs(device_resources: DataFrame, purchase_lines: DataFrame) -> DataFrame:
     """Each device's equal shares of the lines with a positive cost that it is linked to."""
@@ -53,14 +51,9 @@ def _measures() -> dict[str, Column]:
 
 
 def _with_features(rows: DataFrame, measures: list[str]) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=_CATEGORIES,
-        categoricalCols=_CATEGORIES,
-        outputCol="categories",
-        numFeatures=_CATEGORY_SLOTS,
-    )
+    slotted = rows.withColumn("slots", attribute_slots(*_CATEGORIES))
     assembler = VectorAssembler(inputCols=[*measures, "categories"], outputCol="features")
-    return assembler.transform(hasher.transform(rows))
+    return assembler.transform(with_indicators(slotted, "slots", "categories"))
 
 
 def estimate_device_costs(devices: DataFrame, costs: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -84,7 +77,8 @@ def estimate_device_costs(devices: DataFrame, costs: DataFrame, lookups: DataFra
         estimate = F.lit(least).cast("double")
     else:
         rows = _with_features(rows, list(measures)).withColumn("label", F.ln("known_cost"))
-        regression = LinearRegression(solver="normal", regParam=1 / examples, standardization=False)
+        # Spark solves a narrow model in one pass, and the same objective by L-BFGS for a wide one.
+        regression = LinearRegression(solver="auto", regParam=1 / examples, standardization=False)
         rows = regression.fit(rows.where(is_training())).transform(rows)
         # Tasks finish in any order, which disturbs the last bits of the fitted weights.
         in_cents = F.round(F.least(F.exp("prediction"), F.lit(greatest)), 2)

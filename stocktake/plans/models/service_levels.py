@@ -1,54 +1,31 @@
 """Learning service levels from the software and services on a device."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.plans.models.splits import is_training, split_of
+from stocktake.plans.models.traits import attribute_slots, slot_of, with_indicators
 from stocktake.plans.relations import titled_findings
 from stocktake.sources.inventory import Inventory
 from stocktake.workspace import materialize
 
 _ATTRIBUTES = ("type", "physicalsubtype", "virtualsubtype", "in_service", "os_name", "total_cpus")
 
-# Traits are hashed into this many slots, which bounds the set of even the busiest device.
-_SLOTS = 2**20
-
-# The model's features are the commonest traits of the training devices, up to this many.
-_FEATURES = 1024
-
-
-def _slot(*trait: Column | str) -> Column:
-    return F.pmod(F.hash(*trait), F.lit(_SLOTS))
-
 
 def _with_traits(devices: DataFrame, discoveries: DataFrame) -> DataFrame:
     """Add `traits`: the titles that a device runs, and the values of its attributes."""
     titles = (
         titled_findings(discoveries, "software", "service")
         .groupBy(F.col("device_fk").alias("device_pk"))
-        .agg(F.collect_set(_slot("kind", "title")).alias("titles"))
+        .agg(F.collect_set(slot_of("kind", "title")).alias("titles"))
     )
-    attributes = F.array(*(_slot(F.lit(name), name) for name in _ATTRIBUTES))
-    traits = F.array_union(attributes, F.coalesce("titles", F.array())).cast("array<string>")
+    traits = F.array_union(attribute_slots(*_ATTRIBUTES), F.coalesce("titles", F.array()))
     return devices.join(titles, "device_pk", "left").withColumn("traits", traits)
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    commonest = (
-        rows.where(is_training())
-        .select(F.explode("traits").alias("trait"))
-        .groupBy("trait")
-        .count()
-        .orderBy(F.desc("count"), "trait")
-        .take(_FEATURES)
-    )
-    vocabulary = [row.trait for row in commonest]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features").transform(rows)
-
-
 def classify_service_levels(devices: DataFrame, discoveries: DataFrame) -> DataFrame:
     """Each device's likeliest service level and its probability, by logistic regression."""
     columns = ["device_pk", "split", "service_level"]
@@ -66,7 +43,7 @@ def classify_service_levels(devices: DataFrame, discoveries: DataFrame) -> DataF
         )
 
     described = materialize(_with_traits(labelled, discoveries).select(*columns, "traits"))
-    rows = _with_features(described)
+    rows = with_indicators(described, "traits", "features")
     model = LogisticRegression(
         family="multinomial", regParam=0.003, standardization=False, maxIter=30
     ).fit(indexer.transform(rows.where(is_training())))

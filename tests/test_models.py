@@ -20,8 +20,7 @@ def classified(spark, sample_dir):
     return models.service_level_classifier(spark, sample_dir)
 
 
-def test_service_levels_beat_the_commonest_label_on_held_out_devices(classified):
-    rows = classified.collect()
+def assert_beats_the_commonest_label(rows):
     commonest = statistics.mode(row.service_level for row in rows if row.split == "train")
     held_out = [row for row in rows if row.split == "test"]
     accuracy = statistics.mean(row.predicted_level == row.service_level for row in held_out)
@@ -29,6 +28,21 @@ def test_service_levels_beat_the_commonest_label_on_held_out_devices(classified)
     assert len(held_out) >= 150 and accuracy >= baseline + 0.15
 
 
+def test_service_levels_beat_the_commonest_label_on_held_out_devices(classified):
+    assert_beats_the_commonest_label(classified.collect())
+
+
+def test_a_large_common_image_does_not_crowd_out_the_telling_titles(spark, sample_dir):
+    tables = Inventory(spark, sample_dir)
+    image = tables.devices.selectExpr(
+        "device_pk AS device_fk",
+        "'software' AS kind",
+        "explode(transform(sequence(1, 1100), n -> 'base ' || n)) AS name",
+    )
+    findings = tables.discoveries.unionByName(image, allowMissingColumns=True)
+    assert_beats_the_commonest_label(classify_service_levels(tables.devices, findings).collect())
+
+
 def test_held_out_labels_and_row_order_change_no_prediction(spark, sample_dir, classified):
     tables = Inventory(spark, sample_dir)
     scrambled = F.when(F.col("device_pk") % 5 == 0, "Other").otherwise(F.col("service_level"))
@@ -64,6 +78,15 @@ def test_costs_beat_the_median_on_held_out_devices(spark, sample_dir):
     assert len(held_out) >= 50 and error <= 0.7 * baseline
 
 
+def test_thousands_of_hardware_models_keep_their_own_prices(spark):
+    rows = [(key, "physical", key // 5) for key in range(25_000)]
+    devices = frame(spark, "devices", records("device_pk type hardware_fk", *rows))
+    costs = devices.selectExpr("device_pk", "exp(hardware_fk % 2 * 2 + 5) AS known_cost")
+    result = estimate_device_costs(devices, costs, frame(spark, "lookups", []))
+    errors = result.where("split = 'test'").selectExpr("abs(ln(estimated_cost / known_cost))")
+    assert statistics.quantiles((error for (error,) in errors.collect()), n=20)[-1] < 0.3
+
+
 def test_odd_devices_get_their_shares_and_a_finite_estimate(spark, odd_dir, odd_rows):
     sharers = defaultdict(set)
     for link in odd_rows["device_resources"]:
