@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.files import child_path
@@ -10,7 +10,7 @@ from stocktake.functions.times import first_day
 from stocktake.plans.relations import with_device
 from stocktake.sources import schemas
 from stocktake.sources.inventory import Inventory
-from stocktake.sources.stored_table import StoredTable, combine_with
+from stocktake.sources.parted_table import PartedTable
 from stocktake.workspace import work_folder
 
 # The columns that say what was found, whenever that was.
@@ -38,61 +38,73 @@ def _combine_sightings(rows: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def _outstanding(rows: DataFrame, table: StoredTable, received_column: str) -> DataFrame:
-    """The rows that `table` has not taken in, each with the label of its `delivery`.
+def _month_of(moment: str) -> Column:
+    return F.regexp_replace(F.col(moment).cast("date").cast("string"), r"-\d\d$", "")
 
-    These are the months that are not done, and whatever has been received since the table's
-    newest row. So a month that was merged while still open is completed by the next run.
-    """
-    received_at = F.col("received_at")
-    month = F.left(received_at.cast("date").cast("string"), F.lit(len("yyyy-MM")))
-    done = table.labels()
-    if not done:
-        return rows.withColumn("delivery", month)
-
-    newest = table.read().agg(F.max(received_column)).scalar()
-    rest_of_month = F.concat(month, F.lit(f".{len(done)}"))
-    return rows.where(~month.isin(done) | (received_at > newest)).withColumn(
-        "delivery", F.when(month.isin(done), rest_of_month).otherwise(month)
-    )
+
+def _outstanding(table: PartedTable, contents: dict[str, str]) -> dict[str, str]:
+    done = table.latest_labels()
+    return {month: label for month, label in contents.items() if done.get(month) != label}
 
 
 class SightingsStore:
     """First and last sightings of each item, and a quarantine for findings without a device.
 
-    A delivery's commit is also the record that it is done, so the two cannot disagree.
+    Both keep each month of `received_at` apart, and readers see the months' sightings combined.
+    A month's commit is labelled with the number and a checksum of its rows. So it is also the
+    record of what is done, and the two cannot disagree.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str):
-        self.sightings = StoredTable(
+        self.sightings = PartedTable(
             spark,
             child_path(work_dir, "sightings"),
             _SIGHTINGS_SCHEMA,
-            combine_with(_combine_sightings),
+            _month_of("last_received"),
+            _combine_sightings,
         )
-        self.quarantine = StoredTable(
-            spark, child_path(work_dir, "quarantine"), schemas.TABLE_SCHEMAS["discoveries"]
+        self.quarantine = PartedTable(
+            spark,
+            child_path(work_dir, "quarantine"),
+            schemas.TABLE_SCHEMAS["discoveries"],
+            _month_of("received_at"),
         )
 
-    def merge_deliveries(self, discoveries: DataFrame, before: date = date.max) -> None:
-        """Merge each month of `received_at` that is not done yet, oldest first.
+    def merge_deliveries(
+        self, discoveries: DataFrame, before: date = date.max, file: Column | None = None
+    ) -> None:
+        """Store each month that is new or has changed, oldest first, and touch no other.
 
-        All outstanding months are summed up in one pass and then committed one by one. Months
-        that start on or after `before` are left for a later run.
+        `discoveries` holds all the rows of each month that it has any of; other stored months stay.
+        Changes are found from `received_at` alone. Given an expression for a row's `file`, only
+        files with rows of such months are then read in full. Months that start on or after `before`
+        are left for a later run.
         """
+        month, file = _month_of("received_at"), F.lit("") if file is None else file
         due = discoveries.where(first_day(F.col("received_at"), "month") < before)
-        homeless = _outstanding(due.where("device_fk IS NULL"), self.quarantine, "received_at")
-        sightings = _outstanding(with_device(due), self.sightings, "last_received").withColumns(
+        checksum = F.sum(F.hash("received_at").cast("decimal(28)"))
+        content = F.concat_ws("-", F.count("*"), F.abs(checksum))
+        census = due.groupBy(month).agg(content, F.collect_set(file)).collect()
+        contents = {name: label for name, label, _ in census}
+        homeless, housed = (
+            _outstanding(table, contents) for table in (self.quarantine, self.sightings)
+        )
+
+        def rows_of(months: dict[str, str]) -> DataFrame:
+            files = {path for name, _, paths in census if name in months for path in paths}
+            return discoveries.where(file.isin(sorted(files)) & month.isin(list(months)))
+
+        self.quarantine.replace(rows_of(homeless).where("device_fk IS NULL"), homeless)
+        sightings = with_device(rows_of(housed)).withColumns(
             {
+                "month": month,
                 "first_seen": F.col("seen_at"),
                 "last_seen": F.col("seen_at"),
                 "sightings": F.lit(1),
                 "last_received": F.col("received_at"),
             }
         )
-        self.quarantine.add_each(homeless, "delivery")
-        self.sightings.add_each(_combine_sightings(sightings, "delivery"), "delivery")
-        self.sightings.compact()
+        self.sightings.replace(_combine_sightings(sightings, "month").drop("month"), housed)
 
 
 def discovery_incremental_load(
@@ -100,5 +112,6 @@ def discovery_incremental_load(
 ) -> DataFrame:
     """Merge the monthly deliveries into a stored inventory; safe to stop and to repeat."""
     store = SightingsStore(spark, work_folder(spark, work_dir, "deliveries"))
-    store.merge_deliveries(Inventory(spark, data_dir).discoveries, before)
+    discoveries = Inventory(spark, data_dir).discoveries
+    store.merge_deliveries(discoveries, before, F.col("_metadata.file_path"))
     return store.sightings.read()

@@ -46,6 +46,15 @@ def replace_by(*key: str) -> Merge:
     return merge
 
 
+def read_commits(spark: SparkSession, paths: list[str], schema: T.StructType | None) -> DataFrame:
+    """The rows in some commits' folders, in one scan. Without folders it takes a schema."""
+    if not paths:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(1).select(nulls).limit(0)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(escape_glob, paths))
+
+
 class StoredTable:
     """A folder with one subfolder for each commit. It expects one writer at a time.
 
@@ -79,34 +88,25 @@ class StoredTable:
         """The present content. Before the first commit that takes a declared schema."""
         return self._merged(self._live_commits())
 
-    def read_apart(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that one commit added to a table that only grows, and all the other rows."""
-        commits = self._live_commits()
-        return (
-            self._merged([commit for commit in commits if commit.label == label]),
-            self._merged([commit for commit in commits if commit.label != label]),
-        )
+    def live_paths(self) -> list[str]:
+        """The folders of the commits that make up the present content, oldest first."""
+        return [commit.path for commit in self._live_commits()]
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Append `rows`, or merge them in if the table has a merge rule."""
-        self._write(rows, _CHANGE, label)
+        self._write(rows, label, whole=False)
         if self.merge is not None and len(self._live_commits()) > self.max_parts:
             self.compact()
 
-    def add_each(self, rows: DataFrame, label_column: str) -> None:
-        """Add the rows of each label in turn, in sorted order, computing `rows` only once."""
-        with self.folder.staging() as staging:
-            drafts = staging.child("commits")
-            rows.write.partitionBy(label_column).parquet(drafts.path)
-            done = self.labels()
-            for name in drafts.names():
-                column, _, label = name.partition("=")
-                if column == label_column and label not in done:
-                    self._commit(drafts.child(name), _CHANGE, label)
-
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole content."""
-        self._write(rows, _WHOLE, label)
+        self._write(rows, label, whole=True)
+
+    def commit(self, draft: Folder, label: str | None = None, whole: bool = False) -> None:
+        """Rename a written folder into place, as the next change or as the `whole` content."""
+        number = max((commit.number + 1 for commit in self._commits()), default=0)
+        name = f"{number:08d}-{_WHOLE if whole else _CHANGE}"
+        draft.rename_to(self.folder.create().child(f"{name}-{label}" if label else name))
 
     def compact(self) -> None:
         """Write the merged content as one commit, so that readers have nothing left to merge."""
@@ -131,24 +131,15 @@ class StoredTable:
         return [commit for commit in commits if commit.number >= start]
 
     def _merged(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table is stored at '{self.folder.path}'")
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
+        if not commits and self.schema is None:
+            raise FileNotFoundError(f"no table is stored at '{self.folder.path}'")
         if self.merge is not None and len(commits) > 1:
             return self.merge([self._merged([commit]) for commit in commits])
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*(escape_glob(commit.path) for commit in commits))
+        return read_commits(self.spark, [commit.path for commit in commits], self.schema)
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label not in self.labels():
+    def _write(self, rows: DataFrame, label: str | None, whole: bool) -> None:
+        if label is None or label not in self.labels():
             with self.folder.staging() as staging:
                 draft = staging.child("commit")
                 rows.write.parquet(draft.path)
-                self._commit(draft, kind, label)
-
-    def _commit(self, draft: Folder, kind: str, label: str | None) -> None:
-        number = max((commit.number + 1 for commit in self._commits()), default=0)
-        name = f"{number:08d}-{kind}"
-        draft.rename_to(self.folder.child(f"{name}-{label}" if label else name))
+                self.commit(draft, label, whole)

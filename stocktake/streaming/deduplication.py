@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from stocktake.files import child_path
 from stocktake.operators.joins import skew_join
-from stocktake.sources.stored_table import StoredTable
-from stocktake.streaming.runner import process_available, read_stream, seen_near, with_seen_date
+from stocktake.streaming.runner import process_available, read_stream, table_by_day
 from stocktake.workspace import work_folder
 
 FINDING_KEY = ["device_fk", "kind", "name", "version", "partmodel_fk", "seen_at"]
@@ -19,18 +18,16 @@ FINDING_KEY = ["device_fk", "kind", "name", "version", "partmodel_fk", "seen_at"
 
 def append_new_findings(deliveries: DataFrame, work_dir: str) -> DataFrame:
     """Append the findings that are not stored yet, and return the stored table."""
-    stream = with_seen_date(deliveries)
-    table = StoredTable(stream.sparkSession, child_path(work_dir, "findings"), stream.schema)
+    spark = deliveries.sparkSession
+    table = table_by_day(spark, child_path(work_dir, "findings"), deliveries.schema, "seen_at")
 
     def commit(batch: DataFrame, label: str) -> None:
-        new = batch.groupBy(FINDING_KEY).agg(F.min("received_at").alias("received_at"))
-        if table.labels():
-            known = seen_near(table.read(), batch).select(FINDING_KEY)
-            new = skew_join(new, known, FINDING_KEY, "left_anti", null_safe=True)
-        table.add(with_seen_date(new).sortWithinPartitions("seen_date"), label)
-
-    process_available(stream, work_dir, commit)
-    return table.read().drop("seen_date")
+        arrivals = batch.groupBy(FINDING_KEY).agg(F.min("received_at").alias("received_at"))
+        known = table.read(table.parts_of(batch)).select(FINDING_KEY)
+        table.add(skew_join(arrivals, known, FINDING_KEY, "left_anti", null_safe=True), label)
+
+    process_available(deliveries, work_dir, commit)
+    return table.read()
 
 
 def stream_discovery_dedup(

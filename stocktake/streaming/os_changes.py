@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from stocktake.files import child_path
 from stocktake.plans.history.runs import device_timeline
 from stocktake.sources import schemas
-from stocktake.sources.stored_table import StoredTable, replace_by
+from stocktake.sources.parted_table import PartedTable
 from stocktake.streaming.runner import process_available, read_stream
 from stocktake.workspace import work_folder
 
 _OBSERVATION = ["device_pk", "snapshot_at", "os_name", "os_version"]
 
+# Devices are stored in this many parts, and a batch reads only those of its own devices. The
+# number is part of the stored layout.
+_PARTS = 64
+
 _STEP_SCHEMA = schemas.schema_of(
     device_pk=schemas.KEY,
     snapshot_at=schemas.TIME,
@@ -48,20 +52,28 @@ def revised_steps(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def _latest_revisions(steps: DataFrame) -> DataFrame:
+    """A step is revised only to a closer predecessor, so the one with the closest holds."""
+    predecessor = F.struct(*_STEP_SCHEMA.names[2:])
+    latest = steps.groupBy("device_pk", "snapshot_at").agg(F.max(predecessor).alias("step"))
+    return latest.select("device_pk", "snapshot_at", "step.*")
+
+
 def update_os_changes(snapshots: DataFrame, work_dir: str) -> DataFrame:
     """Take in a stream of snapshot rows, and return all changes of system known so far.
 
     Steps without a change are stored too, because a late row may turn them into one.
     """
-    steps = StoredTable(
+    steps = PartedTable(
         snapshots.sparkSession,
         child_path(work_dir, "steps"),
         _STEP_SCHEMA,
-        replace_by("device_pk", "snapshot_at"),
+        F.pmod(F.xxhash64("device_pk"), F.lit(_PARTS)),
+        _latest_revisions,
     )
 
     def commit(batch: DataFrame, label: str) -> None:
-        steps.add(revised_steps(steps.read(), batch), label)
+        steps.add(revised_steps(steps.read(steps.parts_of(batch)), batch), label)
 
     process_available(snapshots.select(_OBSERVATION), work_dir, commit)
     same = F.equal_null("os_name", "old_os_name") & F.equal_null("os_version", "old_os_version")

@@ -4,9 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktake.files import Folder, child_path, escape_glob
 from stocktake.session import session_options
+from stocktake.sources.parted_table import PartedTable
 from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.stored_table import StoredTable
 
@@ -82,17 +84,6 @@ def process_updates(
     process_available(aggregate, work_dir, commit, "update")
 
 
-def with_seen_date(rows: DataFrame) -> DataFrame:
-    """Add the column that `seen_near` goes by.
-
-    Spark lets Parquet skip pages by a date, but not by a time without a zone.
-    """
-    return rows.withColumn("seen_date", F.col("seen_at").cast("date"))
-
-
-def seen_near(stored: DataFrame, batch: DataFrame, margin_days: int = 0) -> DataFrame:
-    """The stored rows whose `seen_date` is null or within the span of the batch, plus a margin."""
-    day = F.col("seen_date")
-    span = batch.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
-    first, last = (F.lit(text).cast("date") for text in span)
-    return stored.where(day.between(first - margin_days, last + margin_days) | day.isNull())
+def table_by_day(spark: SparkSession, path: str, schema: StructType, moment: str) -> PartedTable:
+    """A growing table with one part for each day of the column `moment`."""
+    return PartedTable(spark, path, schema, F.col(moment).cast("date"))

@@ -12,13 +12,12 @@ from stocktake.functions.times import SECONDS_PER_MINUTE, period_number, seconds
 from stocktake.operators.joins import skew_join
 from stocktake.plans.relations import findings, titled_findings
 from stocktake.sources import schemas
-from stocktake.sources.stored_table import StoredTable
-from stocktake.streaming.runner import process_available, read_stream, seen_near, with_seen_date
-from stocktake.workspace import work_folder
+from stocktake.streaming.runner import process_available, read_stream, table_by_day
+from stocktake.workspace import materialized, work_folder
 
 MAX_DELAY_MINUTES = 60
 
-_SIGHTING = ["device_fk", "kind", "title", "seen_at", "seen_date"]
+_SIGHTING = ["device_fk", "kind", "title", "seen_at"]
 
 _PAIR_SCHEMA = schemas.schema_of(
     device_fk=schemas.KEY,
@@ -55,20 +54,19 @@ def pair_sightings(with_software: DataFrame, with_services: DataFrame) -> DataFr
 def append_started_software(discoveries: DataFrame, work_dir: str) -> DataFrame:
     """Append the pairs that a stream of findings completes, and return all stored pairs."""
     spark = discoveries.sparkSession
-    titled = titled_findings(discoveries, "software", "service")
-    stream = with_seen_date(titled).select(_SIGHTING).dropna()
-    sightings = StoredTable(spark, child_path(work_dir, "sightings"), stream.schema)
-    pairs = StoredTable(spark, child_path(work_dir, "pairs"), _PAIR_SCHEMA)
+    stream = titled_findings(discoveries, "software", "service").select(_SIGHTING).dropna()
+    sightings = table_by_day(spark, child_path(work_dir, "sightings"), stream.schema, "seen_at")
+    pairs = table_by_day(spark, child_path(work_dir, "pairs"), _PAIR_SCHEMA, "software_seen_at")
+    seen_at, delay = F.col("seen_at"), F.expr(f"INTERVAL {MAX_DELAY_MINUTES} MINUTES")
+    within_reach = F.explode(F.array(seen_at - delay, seen_at + delay)).alias("seen_at")
 
     def commit(batch: DataFrame, label: str) -> None:
-        arrivals = batch.distinct()
-        _, known = sightings.read_apart(label)
-        if sightings.labels():
-            known = seen_near(known, batch, margin_days=1)
-            arrivals = arrivals.join(known, _SIGHTING, "left_anti")
-        sightings.add(arrivals.sortWithinPartitions("kind", "seen_date"), label)
-        new, _ = sightings.read_apart(label)
-        pairs.add(pair_sightings(new, new.union(known)).union(pair_sightings(known, new)), label)
+        known = sightings.read(sightings.parts_of(batch.select(within_reach)))
+        with materialized(batch.distinct().join(known, _SIGHTING, "left_anti")) as new:
+            # Pairs go first: once a sighting is stored, a repeated batch no longer finds it new.
+            found = pair_sightings(new, new.union(known)).union(pair_sightings(known, new))
+            pairs.add(found, label)
+            sightings.add(new, label)
 
     process_available(stream, work_dir, commit)
     return pairs.read()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stocktake.sources.parted_table import PartedTable
 from stocktake.sources.stored_table import StoredTable, combine_with, replace_by
 from tests.support import rows_of, table
 
@@ -64,3 +65,16 @@ def test_superseded_files_can_be_expired_without_forgetting_their_labels(spark,
             file.unlink()
     stored.add(pairs(("a", 1)), "first")
     assert rows_of(stored.read()) == [("a", 1), ("b", 1)]
+
+
+def test_a_busy_part_keeps_few_files_and_the_others_are_left_alone(spark, pairs, tmp_path):
+    parted = PartedTable(spark, str(tmp_path), pairs().schema, F.col("key"), max_commits=3)
+    parted.add(pairs(("quiet", 0), (None, 0)), "start")
+    untouched = set(parted.read().inputFiles())
+    for number in range(9):
+        parted.add(pairs(("busy", number)), f"batch-{number}")
+        assert len(parted.read(["busy"]).inputFiles()) <= 3
+    parted.add(pairs(("busy", 0)), "batch-0")
+    assert rows_of(parted.read()) == [*(("busy", n) for n in range(9)), ("quiet", 0), (None, 0)]
+    assert untouched < set(parted.read().inputFiles())
+    assert rows_of(parted.read(parted.parts_of(pairs((None, 5), ("new", 5))))) == [(None, 0)]

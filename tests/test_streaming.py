@@ -3,18 +3,19 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from stocktake import streaming
+from stocktake.sources.parted_table import PartedTable
 from stocktake.sources.stored_table import StoredTable
 from stocktake.streaming.device_activity import update_discovery_counts
-from stocktake.streaming.runner import read_stream, seen_near, with_seen_date
+from stocktake.streaming.runner import read_stream
 from tests.support import (
     arrow_table,
     assert_matches_plain_sql,
-    frame,
     read_rows,
     records,
     rows_of,
@@ -103,16 +104,36 @@ def test_a_backlog_is_taken_in_portions(spark, odd_rows, tmp_path):
     assert len(StoredTable(spark, f"{feed.work_dir}/counts").labels()) == 3
 
 
-def test_a_batch_reads_only_the_stored_days_around_its_own(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "stream_discovery_dedup")
-    for month in (1, 6):
-        feed.deliver(found_at(*(datetime(2025, month, 1, 0, minute) for minute in range(50)))).run()
-    stored = StoredTable(spark, f"{feed.work_dir}/findings").read()
-    batch = with_seen_date(frame(spark, "discoveries", found_at(datetime(2025, 6, 1))))
-    near = seen_near(stored, batch)
-    assert len(near.collect()) == 50
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 50
+def stored_rows_read(feed, rows):
+    """How many stored rows lie in the files that the batch of these rows opens."""
+    files, read = [], PartedTable.read
+
+    def recording(table, parts=None):
+        stored = read(table, parts)
+        files.extend([] if parts is None else stored.inputFiles())
+        return stored
+
+    with mock.patch.object(PartedTable, "read", recording):
+        feed.deliver(rows).run()
+    return feed.spark.read.parquet(*files).count()
+
+
+@pytest.mark.parametrize("job", ["stream_discovery_dedup", "stream_started_software"])
+def test_a_late_row_adds_only_its_own_day_to_what_is_read(spark, tmp_path, job):
+    def named(*days, minutes):
+        moments = (NOON + timedelta(days=day, minutes=n) for day in days for n in range(minutes))
+        return [row | {"name": "db"} for row in found_at(*moments)]
+
+    feed = Feed(spark, tmp_path, job)
+    feed.deliver(named(*range(0, 151, 10), minutes=50)).run()
+    assert stored_rows_read(feed, named(0, 150, minutes=1)) == 100
+
+
+def test_snapshot_rows_read_only_the_parts_of_their_devices(spark, tmp_path):
+    feed, columns = Feed(spark, tmp_path, "stream_os_changes"), "device_pk snapshot_at"
+    feed.deliver(records(columns, *((device, NOON) for device in range(3200)))).run()
+    news = records(columns, (1, NOON + timedelta(days=1)), (2, NOON - timedelta(days=150)))
+    assert stored_rows_read(feed, news) < 150
 
 
 def found_at(*moments, device=1):
@@ -137,6 +158,17 @@ def test_sightings_pair_up_across_midnight_and_across_batches(spark, tmp_path, o
     assert rows_of(result) == [(1, "db", found, running, 3600)]
 
 
+@pytest.mark.parametrize("commits", [1, 2, 3])
+def test_a_stop_between_the_days_of_a_batch_loses_no_pair(spark, tmp_path, commits):
+    days = [NOON, NOON + timedelta(days=5)]
+    rows = [(1, kind, "db", day) for day in days for kind in ("software", "service")]
+    feed = Feed(spark, tmp_path, "stream_started_software")
+    with stopped_after(commits):
+        feed.deliver(records("device_fk kind name seen_at", *rows)).run()
+    again = feed.deliver(records("device_fk kind name seen_at", *rows)).run()
+    assert rows_of(again) == [(1, "db", day, day, 0) for day in days]
+
+
 def test_a_device_falls_silent_and_is_heard_again(spark, tmp_path):
     feed = Feed(spark, tmp_path, "stream_silent_devices", [{"device_pk": 1, "in_service": True}])
     deadline = NOON + timedelta(days=90)
