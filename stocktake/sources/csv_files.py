@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 from stocktake.files import escape_glob
 
+# Stands for null where an empty field cannot. No text holds it: U+FDD0 is a Unicode noncharacter.
+NULL_MARKER = "\ufdd0no value\ufdd0"
+
 _DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 _WRITE_OPTIONS = {
@@ -29,9 +32,9 @@ _READ_OPTIONS = {
     "mode": "FAILFAST",
     # Left unset this is the NUL character, which would then go missing from quoted fields.
     "charToEscapeQuoteEscaping": '"',
-    # Unquoted empty fields are always null. Naming a null value that no text holds (it starts
-    # with a Unicode noncharacter) stops the reader from taking quoted empty fields for null too.
-    "nullValue": "\ufdd0no value\ufdd0",
+    # Unquoted empty fields are always null. Naming another null value also stops the reader from
+    # taking quoted empty fields for null.
+    "nullValue": NULL_MARKER,
 }
 
 
@@ -46,15 +49,16 @@ def _with_flat_fields(rows: DataFrame) -> DataFrame:
     positions = [f"field_{place}" for place in range(len(rows.columns))]
     fields = [_as_field(name, field.dataType) for name, field in zip(positions, rows.schema)]
     if len(fields) == 1:
-        fields = [f"coalesce(string({fields[0]}), '')"]
+        null = NULL_MARKER if isinstance(rows.schema[0].dataType, T.StringType) else ""
+        fields = [f"coalesce(string({fields[0]}), '{null}')"]
     return rows.toDF(*positions).selectExpr(fields).toDF(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files, each with the header. Sorted rows keep their order.
 
-    A null in a result of only one column would be a blank line, which CSV tools skip. It is
-    written as ``""`` so that the record is not lost.
+    A null in a result of only one column would be a blank line, which CSV tools skip. So that the
+    record is not lost, it is written as `NULL_MARKER` in a column of text, and as ``""`` otherwise.
     """
     writer = _with_flat_fields(rows).write.options(**_WRITE_OPTIONS)
     writer.partitionBy(*partition_by).csv(str(path))

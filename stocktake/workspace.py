@@ -43,7 +43,11 @@ def work_folder(spark: SparkSession, work_dir: str | None, label: str) -> str:
 def _write(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark), "intermediate")
-    rows.write.parquet(folder.path)
+    try:
+        rows.write.parquet(folder.path)
+    except Exception:
+        folder.discard()
+        raise
     return spark.read.schema(rows.schema).parquet(escape_glob(folder.path)), folder
 
 

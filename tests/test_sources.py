@@ -14,13 +14,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stocktake.files import Folder
 from stocktake.session import session_options
 from stocktake.sources.csv_files import read_csv, write_csv
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.schemas import SchemaError
 from stocktake.sources.snapshots import write_snapshot
 from stocktake.sources.views import VIEWS, publish_views
-from stocktake.workspace import materialize, shared_folder
+from stocktake.workspace import Scratch, materialize, shared_folder
 from tests.support import arrow_table, assert_same_rows, rows_of, table, write_tables
 
 RUN_AT = datetime(2025, 7, 1, 2)
@@ -61,10 +62,10 @@ def test_files_are_plain_rfc_4180(spark, tmp_path):
     assert text_of(tmp_path / "rows") == 'a,b,c\n,"","x,""y""\\"\n'
 
 
-@pytest.mark.parametrize(("kind", "value", "null"), [("long", 1, None), ("string", " ", "")])
-def test_a_single_column_loses_no_record(spark, tmp_path, kind, value, null):
-    rows = table(spark, f"only {kind}", [(value,), (None,)])
-    assert_same_rows(through_files(rows, tmp_path).collect(), [(value,), (null,)])
+@pytest.mark.parametrize(("kind", "values"), [("long", [1]), ("string", [" ", "", "NULL", "\\N"])])
+def test_a_single_column_loses_no_record_and_no_null(spark, tmp_path, kind, values):
+    rows = [(value,) for value in (*values, None)]
+    assert_same_rows(through_files(table(spark, f"only {kind}", rows), tmp_path).collect(), rows)
 
 
 def test_nested_values_and_repeated_names_can_be_saved(spark, tmp_path):
@@ -133,3 +134,13 @@ def test_session_options_are_given_back(spark):
     with session_options(spark, options):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert [spark.conf.get(key, None) for key in options] == before
+
+
+def test_scratch_tables_are_freed_even_after_a_failure(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names()
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"), Scratch() as scratch:
+        saved, measured = scratch.save_measured(spark.range(3), total=F.sum("id"))
+        assert measured == {"total": 3} and shared.names() != before
+        scratch.save(saved.select(1 / F.col("id")))
+    assert shared.names() == before
