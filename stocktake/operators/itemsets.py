@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
-from stocktake.workspace import materialize
+from stocktake.workspace import Scratch, materialize
 
 _PLACES = ("first", "second", "third")
 
+_COMBINATIONS_PER_TASK = 20_000_000
+_MAX_TASKS = 100_000
+
 
 def _with_next(rows: DataFrame, name: str) -> DataFrame:
     """Take each item of `rest` in turn as `name`, leaving the items after it in `rest`."""
@@ -48,40 +51,58 @@ def _described(itemsets: DataFrame, items: DataFrame, owners: int) -> DataFrame:
     )
 
 
-def frequent_itemsets(
-    rows: DataFrame, owner: str, item: str, min_share: Fraction, min_owners: int
-) -> DataFrame:
-    """The sets of two or three `items` that enough owners hold, with their `holders` and `lift`.
+def _spread(starts: DataFrame, combinations: float | None) -> DataFrame:
+    """Deal baskets out by their `first` item too, so that a large one is expanded by many tasks.
 
-    A basket holds frequent items only. There are at most (mean items per owner / `min_share`) of
-    those, so even an owner of everything has a small basket. Equal baskets are counted once, and
-    combinations are summed up in the task that makes them.
+    They take few bytes but much work, so the tasks are sized by what they will make.
     """
-    holdings = materialize(rows.select(owner, F.col(item).alias("item")).distinct())
-    owners = holdings.select(owner).distinct().count()
-    min_holders = max(min_owners, math.ceil(owners * min_share))
-    items = materialize(
-        holdings.groupBy("item")
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") >= min_holders)
-        .withColumn("number", F.monotonically_increasing_id())
-    )
+    cores = starts.sparkSession.sparkContext.defaultParallelism
+    needed = min(math.ceil((combinations or 0) / _COMBINATIONS_PER_TASK), _MAX_TASKS)
+    return starts.repartition(max(cores, needed), "first", "rest")
 
-    baskets = materialize(
-        skew_join(holdings, items, "item")
-        .groupBy(owner)
-        .agg(F.sort_array(F.collect_list("number")).alias("rest"))
-        .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
+
+def _count_combinations(baskets: DataFrame, min_holders: int, scratch: Scratch) -> DataFrame:
+    size = F.size("rest").cast("double")
+    baskets, at_most = scratch.save_measured(
+        baskets, pairs=F.sum(size**2 / 2), triples=F.sum(size**3 / 6)
     )
-    # Baskets take few bytes but much work, so they are spread over all cores by hand.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    singles = _with_next(baskets.repartition(tasks, "rest"), "first")
-    pairs = materialize(_frequent(_with_next(singles, "second"), 2, min_holders))
+    singles = _with_next(baskets, "first")
+    all_pairs = _with_next(_spread(singles, at_most["pairs"]), "second")
+    pairs = scratch.save(_frequent(all_pairs, 2, min_holders))
 
     partners = pairs.groupBy("first").agg(F.collect_list("second").alias("partners"))
     promising = skew_join(singles, partners, "first").select(
         "first", "copies", F.array_intersect("rest", "partners").alias("rest")
     )
-    triples = _frequent(_with_next(_with_next(promising, "second"), "third"), 3, min_holders)
-    return _described(triples.unionByName(pairs, allowMissingColumns=True), items, owners)
+    triples = _with_next(_with_next(_spread(promising, at_most["triples"]), "second"), "third")
+    return _frequent(triples, 3, min_holders).unionByName(pairs, allowMissingColumns=True)
+
+
+def frequent_itemsets(
+    rows: DataFrame, owner: str, item: str, min_share: Fraction, min_owners: int
+) -> DataFrame:
+    """The sets of two or three `items` that enough owners hold, with their `holders` and `lift`.
+
+    A basket holds frequent items only. There are at most (mean items per owner / `min_share`) of
+    those, so even an owner of everything has a small basket. Equal baskets are counted once, and
+    combinations are summed up in the task that makes them.
+    """
+    with Scratch() as scratch:
+        holdings = scratch.save(rows.select(owner, F.col(item).alias("item")).distinct())
+        owners = holdings.select(owner).distinct().count()
+        min_holders = max(min_owners, math.ceil(owners * min_share))
+        items = scratch.save(
+            holdings.groupBy("item")
+            .agg(F.count("*").alias("holders"))
+            .where(F.col("holders") >= min_holders)
+            .withColumn("number", F.monotonically_increasing_id())
+        )
+        baskets = (
+            skew_join(holdings, items, "item")
+            .groupBy(owner)
+            .agg(F.sort_array(F.collect_list("number")).alias("rest"))
+            .groupBy("rest")
+            .agg(F.count("*").alias("copies"))
+        )
+        itemsets = _count_combinations(baskets, min_holders, scratch)
+        return materialize(_described(itemsets, items, owners))

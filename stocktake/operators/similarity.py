@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.operators.joins import skew_join
 from stocktake.operators.numbering import number_rows
-from stocktake.workspace import materialize, save_step
+from stocktake.workspace import Scratch, materialize
 
 # An owner's members are kept together in shards of about this many rows.
 _SHARD = 100_000
@@ -19,6 +20,9 @@ _CROWD = 32
 # Sets that are equal are paired up in tiles of about this many by this many owners.
 _TILE = 512
 
+# A set is summed up in this many 64-bit words, to rule out partners without reading it.
+_PARITY_WORDS = 4
+
 # A member is known by a 128-bit hash, held in these columns.
 _MEMBER = ["hash", "check"]
 
@@ -27,7 +31,7 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _members(rows: DataFrame, owner: str, member: Sequence[str]) -> DataFrame:
+def _members(rows: DataFrame, owner: str, member: Sequence[str], scratch: Scratch) -> DataFrame:
     """Each owner's distinct members, side by side so that tasks can pre-aggregate them."""
     hashed = rows.select(
         F.col(owner).alias("owner"),
@@ -35,7 +39,7 @@ def _members(rows: DataFrame, owner: str, member: Sequence[str]) -> DataFrame:
     )
     sizes = hashed.groupBy("owner").agg(F.ceil(F.count("*") / _SHARD).alias("shards"))
     return (
-        hashed.join(materialize(sizes.where(F.col("shards") > 1)), "owner", "left")
+        hashed.join(scratch.save(sizes.where(F.col("shards") > 1)), "owner", "left")
         .select("owner", F.pmod("hash", "shards").alias("shard"), *_MEMBER)
         .groupBy("owner", "shard")
         .agg(F.collect_set(F.struct(*_MEMBER)).alias("members"))
@@ -55,54 +59,165 @@ def _buckets(members: DataFrame, bands: int, band_width: int) -> DataFrame:
     )
 
 
-def _split_crowds(crowded: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Divide crowded buckets by their sets' rarest members, losing no similar pair.
+def _share_of(size: Column, share: Fraction) -> Column:
+    """The share of a size, rounded up."""
+    scaled = size * share.numerator + (share.denominator - 1)
+    return F.call_function("div", scaled, F.lit(share.denominator))
 
-    A crowd forms when many sets have a common core. Two similar sets must also share one of their
-    rarest members (Chaudhuri et al. 2006), and those lie outside the core.
-    """
-    held = skew_join(members, crowded.select("set").distinct(), "set")
+
+def _may_skip(share: Fraction) -> Column:
+    """How many more members a set may pass over unmatched, if it must share `share` of its own."""
+    skipped = F.col("position") - F.col("matched")
+    return F.col("size") - _share_of(F.col("size"), share) - skipped
+
+
+def _fits_a_larger_set(threshold: Fraction) -> Column:
+    return _may_skip(2 * threshold / (1 + threshold)) >= 0
+
+
+def _loads(entries: DataFrame, threshold: Fraction, *within: str) -> DataFrame:
+    """Each bucket's `occupants`, the `pairs` to compare, and whether to try dividing it."""
+    occupants = F.count("*")
+    pairs = (occupants - 1) * F.count_if(_fits_a_larger_set(threshold)).cast("double")
+    needs_more = F.bool_and(F.col("matched") < _share_of(F.col("size"), threshold))
+    crowded = (occupants > _CROWD) & needs_more & (F.sum(_may_skip(threshold) + 1) < pairs)
+    return entries.groupBy(*within, "bucket").agg(
+        occupants.alias("occupants"), pairs.alias("pairs"), crowded.alias("crowded")
+    )
+
+
+def _rarest_first(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The `hash` at each `position` of some sets, in one order for all: by rarity among them."""
+    held = skew_join(members, sets.select("set").distinct(), "set")
     frequencies = held.groupBy(_MEMBER).agg(F.count("*").alias("holders"))
     ranked = number_rows(skew_join(held, frequencies, _MEMBER), ["set"], ["holders", *_MEMBER])
-    from_here_on = F.col("group_size") - F.col("position") + 1
-    rarest = ranked.where(_reaches(from_here_on, F.col("group_size"), threshold))
-    divided = skew_join(crowded, rarest.select("set", "hash"), "set")
-    return divided.withColumn("bucket", F.xxhash64("bucket", "hash")).drop("hash")
+    return ranked.select("set", "position", "hash")
+
+
+def _divided(
+    crowds: DataFrame, ranked: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Divide buckets by the next member that two of their sets share, losing no similar pair.
+
+    Similar sets can differ in few members, so the next shared one is among the next few of each
+    (Chaudhuri et al. 2006). Rare members come first, and lie outside the core that draws a crowd.
+    A bucket stays whole if its parts would cost more, as when its sets really are all alike.
+    """
+    position = F.col("position")
+    following = F.explode(F.sequence(position + 1, position + 1 + _may_skip(threshold)))
+    parts = scratch.save(
+        skew_join(crowds.withColumn("position", following), ranked, ["set", "position"])
+        .withColumnsRenamed({"bucket": "parent", "pairs": "parent_pairs"})
+        .withColumns({"bucket": F.xxhash64("parent", "hash"), "matched": F.col("matched") + 1})
+        .drop("hash", "occupants", "crowded")
+    )
+    loads = scratch.save(_loads(parts, threshold, "parent", "parent_pairs"))
+    gaining = (
+        loads.groupBy("parent", "parent_pairs")
+        .agg(F.sum(F.col("pairs") + F.col("occupants")).alias("cost"))
+        .where("cost < parent_pairs")
+        .select("parent")
+    )
+    whole = skew_join(crowds, gaining.toDF("bucket"), "bucket", "left_anti")
+    useful = skew_join(loads.where("pairs > 0"), gaining, "parent", "left_semi")
+    divided = skew_join(parts, useful.drop("parent", "parent_pairs"), "bucket")
+    return whole.withColumn("crowded", F.lit(False)).unionByName(divided.select(whole.columns))
 
 
 def _side(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
 
 
-def _candidates(placed: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of different sets that share a bucket and are close enough in size."""
-    occupancy = placed.groupBy("bucket").agg(F.count("*").alias("occupants"))
-    is_crowded = F.col("occupants") > _CROWD
-    shared = save_step(skew_join(placed, occupancy.where("occupants > 1"), "bucket"), is_crowded)
-    rows = shared.rows
-    if shared.count:
-        crowds = materialize(_split_crowds(rows.where(is_crowded), members, threshold))
-        rows = rows.where(~is_crowded).unionByName(crowds)
-
-    first, second = (_side(rows.drop("occupants"), side, "bucket") for side in "ab")
-    sizes = ("size_a", "size_b")
-    plausible = (F.col("set_a") < F.col("set_b")) & _reaches(
-        F.least(*sizes), F.greatest(*sizes), threshold
+def _uncrowded(
+    placed: DataFrame, members: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """The entries of the buckets with pairs, after dividing crowds for as long as that pays.
+
+    An entry has `matched` some members with its bucket, the last at `position` of its set.
+    """
+    none = F.lit(0).cast("long")
+    entries = placed.withColumns({"position": none, "matched": none})
+    entries = skew_join(entries, _loads(entries, threshold).where("pairs > 0"), "bucket")
+    settled, ranked = [], None
+    while True:
+        entries, count = scratch.save_measured(entries, crowded=F.count_if("crowded"))
+        settled.append(entries.where("NOT crowded").drop("occupants", "pairs", "crowded"))
+        if not count["crowded"]:
+            return reduce(DataFrame.unionByName, settled)
+        if ranked is None:
+            ranked = scratch.save(_rarest_first(entries.where("crowded"), members))
+        entries = _divided(entries.where("crowded"), ranked, threshold, scratch)
+
+
+def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs in a bucket whose sizes, positions and parities leave room for enough overlap.
+
+    Each member flips one bit of its set's `parity`, so two sets differ in at least as many members
+    as their parities do in bits.
+    """
+    smaller = _side(entries.where(_fits_a_larger_set(threshold)), "a", "bucket")
+    sizes = F.col("size_a") + F.col("size_b")
+    overlap = _share_of(sizes, threshold / (1 + threshold))
+    flips = (f"bit_count(parity_a[{word}] ^ parity_b[{word}])" for word in range(_PARITY_WORDS))
+    plausible = (
+        F.expr("size_a < size_b OR size_a = size_b AND set_a < set_b")
+        & (F.expr("matched_a + least(size_a - position_a, size_b - position_b)") >= overlap)
+        & (F.expr(" + ".join(flips)) <= sizes - 2 * overlap)
     )
-    return skew_join(first, second, "bucket", where=plausible).drop("bucket").distinct()
+    pairs = skew_join(smaller, _side(entries, "b", "bucket"), "bucket", where=plausible)
+    kept = (f"{name}_{side}" for side in "ab" for name in ("set", "size", "tiles"))
+    return pairs.select(*kept).distinct()
 
 
-def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count the members that each candidate pair has in common, and keep the similar pairs."""
-    of_first = skew_join(candidates, _side(members, "a", *_MEMBER), "set_a")
-    of_both = skew_join(of_first, _side(members, "b", *_MEMBER), ["set_b", *_MEMBER])
-    counted = of_both.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
+def _verified(
+    candidates: DataFrame, members: DataFrame, threshold: Fraction, any_huge: bool
+) -> DataFrame:
+    """Count the members that each candidate pair has in common, and keep the similar pairs.
+
+    Ordinary sets are intersected as arrays, and huge ones member by member.
+    """
+    ordinary = candidates.where(~_has_huge_set())
+    wanted = ordinary.select(F.explode(F.array("set_a", "set_b")).alias("set")).distinct()
+    lists = (
+        skew_join(members, wanted, "set", "left_semi")
+        .groupBy("set")
+        .agg(F.collect_list(F.concat_ws(" ", *map(F.hex, _MEMBER))).alias("members"))
+    )
+    both = skew_join(skew_join(ordinary, _side(lists, "a"), "set_a"), _side(lists, "b"), "set_b")
+    common = F.size(F.array_intersect("members_a", "members_b")).cast("long")
+    counted = both.select(*candidates.columns, common.alias("shared"))
+    if any_huge:
+        huge = candidates.where(_has_huge_set())
+        of_first = skew_join(huge, _side(members, "a", *_MEMBER), "set_a")
+        of_both = skew_join(of_first, _side(members, "b", *_MEMBER), ["set_b", *_MEMBER])
+        counted = counted.union(of_both.groupBy(*candidates.columns).count())
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return counted.where(_reaches(F.col("shared"), either, threshold)).withColumn(
         "similarity", F.col("shared") / either
     )
 
 
+def _has_huge_set() -> Column:
+    return F.greatest("size_a", "size_b") > _SHARD
+
+
+def _families(members: DataFrame, min_size: int) -> DataFrame:
+    """Each owner's `size` and `parity`, and the `set` that stands for all equal ones."""
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    word = F.pmod("check", F.lit(_PARITY_WORDS))
+    parity = (F.bit_xor(F.when(word == each, bit).otherwise(0)) for each in range(_PARITY_WORDS))
+    summaries = members.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.array(*parity).alias("parity"),
+        F.struct(*map(F.bit_xor, _MEMBER)).alias("fingerprint"),
+    )
+    summaries = summaries.where(F.col("size") >= min_size)
+    families = summaries.groupBy("fingerprint").agg(
+        F.min("owner").alias("set"), F.ceil(F.count("*") / _TILE).alias("tiles")
+    )
+    return skew_join(summaries, families, "fingerprint").drop("fingerprint")
+
+
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, tasks: int) -> DataFrame:
     """Spell pairs of sets out as pairs of their owners, spreading large ones over `tasks`."""
     pairs = set_pairs
@@ -139,27 +254,27 @@ def similar_sets(
     A huge set is cut into shards. Owners with equal sets are searched and verified as one `set`,
     named after the least of them, and buckets that are crowded even so are divided.
     """
-    members = materialize(_members(rows, owner, member))
-    summaries = (
-        members.groupBy("owner")
-        .agg(F.count("*").alias("size"), F.struct(*map(F.bit_xor, _MEMBER)).alias("fingerprint"))
-        .where(F.col("size") >= min_size)
-    )
-    families = summaries.groupBy("fingerprint").agg(
-        F.min("owner").alias("set"), F.ceil(F.count("*") / _TILE).alias("tiles")
-    )
-    saved = save_step(skew_join(summaries, families, "fingerprint"), F.col("tiles") > 1)
-    owners = saved.rows.drop("fingerprint")
-    sets = owners.where(F.col("owner") == F.col("set")).drop("owner")
-
-    members = members.withColumnRenamed("owner", "set")
-    placed = _buckets(members, bands, band_width).join(sets, "set")
-    different = _verified(materialize(_candidates(placed, members, threshold)), members, threshold)
-    equal = sets.select(
-        *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("set", "tiles")),
-        F.col("size").alias("shared"),
-        F.lit(1.0).alias("similarity"),
-    )
-    tiled = owners.select("owner", "set", F.pmod(F.xxhash64("owner"), "tiles").alias("tile"))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, saved.count // _TILE)
-    return _owner_pairs(equal.unionByName(different.select(equal.columns)), tiled, tasks)
+    with Scratch() as scratch:
+        members = scratch.save(_members(rows, owner, member, scratch))
+        owners, count = scratch.save_measured(
+            _families(members, min_size), tiled=F.count_if(F.col("tiles") > 1)
+        )
+        sets = owners.where(F.col("owner") == F.col("set")).drop("owner")
+
+        members = members.withColumnRenamed("owner", "set")
+        placed = _buckets(members, bands, band_width).join(sets, "set")
+        candidates, found = scratch.save_measured(
+            _candidates(_uncrowded(placed, members, threshold, scratch), threshold),
+            huge=F.count_if(_has_huge_set()),
+        )
+        different = _verified(candidates, members, threshold, found["huge"] > 0)
+        equal = sets.select(
+            *(F.col(name).alias(f"{name}_{side}") for side in "ab" for name in ("set", "tiles")),
+            F.col("size").alias("shared"),
+            F.lit(1.0).alias("similarity"),
+        )
+        set_pairs = materialize(equal.unionByName(different.select(equal.columns)))
+        tile = F.pmod(F.xxhash64("owner"), "tiles").alias("tile")
+        tiled = materialize(owners.select("owner", "set", tile))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count["tiled"] // _TILE)
+    return _owner_pairs(set_pairs, tiled, tasks)

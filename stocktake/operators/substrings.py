@@ -13,14 +13,18 @@ _HEAD = 4
 
 @dataclass(frozen=True)
 class _NeedleShape:
-    """The needles' distinct lengths, and a pattern that matches wherever one could start."""
+    """Some needles' distinct lengths, and a pattern that matches wherever one could start."""
 
     lengths: list[int]
     start_pattern: str
 
 
-def _shape_of(needles: DataFrame, needle: str) -> _NeedleShape:
-    """Summarise the needles in at most four rows of distinct lengths and characters."""
+def _shapes_of(needles: DataFrame, needle: str) -> list[_NeedleShape]:
+    """Summarise the needles in at most four shapes.
+
+    Very short needles could start almost anywhere. With shapes of their own, only their few
+    lengths are tried at all those places.
+    """
     length = F.length(needle)
     heads = [F.collect_set(F.substring(needle, place + 1, 1)) for place in range(_HEAD)]
     classes = (
@@ -33,9 +37,11 @@ def _shape_of(needles: DataFrame, needle: str) -> _NeedleShape:
     def any_of(characters: list[str]) -> str:
         return "[" + "".join(rf"\x{{{ord(each):x}}}" for each in sorted(characters)) + "]"
 
-    starts = sorted("".join(map(any_of, row.heads[: row.head_length])) for row in classes)
-    lengths = sorted(length for row in classes for length in row.lengths)
-    return _NeedleShape(lengths or [1], "|".join(starts) or "(?!)")
+    shapes = [
+        _NeedleShape(sorted(lengths), "".join(map(any_of, heads[:head_length])))
+        for head_length, lengths, heads in sorted(classes)
+    ]
+    return shapes or [_NeedleShape([1], "(?!)")]
 
 
 def _occurrences(text: str, shape: _NeedleShape) -> Column:
@@ -65,7 +71,8 @@ def candidate_substrings(
     `word_class`, a regular-expression class without the space, the column `whole` tells whether
     the substring occurs at least once with no such character next to it.
     """
-    found = texts.withColumn("_found", _occurrences(text, _shape_of(needles, needle))).drop(text)
+    occurrences = F.concat(*(_occurrences(text, shape) for shape in _shapes_of(needles, needle)))
+    found = texts.withColumn("_found", occurrences).drop(text)
     substrings = _middles(F.col("_found"))
     if word_class is None:
         return found.withColumn(needle, F.explode(F.array_distinct(substrings))).drop("_found")

@@ -13,12 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stocktake.operators import similarity
+from stocktake.operators import itemsets, similarity
 from stocktake.operators.itemsets import frequent_itemsets
 from stocktake.operators.joins import left_join_many, skew_join
 from stocktake.operators.lists import aligned_lists
 from stocktake.operators.numbering import number_rows
-from stocktake.operators.substrings import substring_join
+from stocktake.operators.substrings import candidate_substrings, substring_join
 from tests.support import assert_same_rows, final_plan, nulls_last, rows_of, table
 
 
@@ -123,6 +123,16 @@ def test_substring_join_reads_a_very_long_text_to_its_end(spark):
     assert rows_of(substring_join(needles, "needle", texts, "text")) == [("10.0.0.77",)]
 
 
+def test_a_few_short_needles_do_not_multiply_the_candidates(spark):
+    texts = table(spark, "text string", [(f"v=spf1 ip4:10.20.30.{n} -all",) for n in range(100)])
+    addresses = [("10.20.30.4",), ("10.20.30.40",), ("10.200.30.40",)]
+    counts = [
+        candidate_substrings(texts, "text", table(spark, "needle string", rows), "needle").count()
+        for rows in (addresses, [*addresses, ("0",), ("n/a",)])
+    ]
+    assert counts[1] == counts[0] + 100
+
+
 def as_rows(spark, sets):
     members = [(owner, member) for owner, members in sets.items() for member in members]
     return table(spark, "owner long, member string", members * 2)
@@ -154,14 +164,52 @@ def test_similar_sets_are_exact_and_nearly_all_found(spark, monkeypatch, limits)
     assert missed <= unequal and len(missed) <= 0.02 * len(unequal)
 
 
+def similar_and_verified(spark, sets):
+    """The pairs that share four fifths, and how many candidates were verified to find them."""
+    counts, verify = [], similarity._verified
+
+    def counting(candidates, *others):
+        counts.append(candidates.count())
+        return verify(candidates, *others)
+
+    with mock.patch.object(similarity, "_verified", counting):
+        found = similarity.similar_sets(as_rows(spark, sets), "owner", ["member"], Fraction(4, 5))
+    return rows_of(found), sum(counts)
+
+
 def test_sets_with_only_a_common_core_are_not_compared(spark):
     core = [f"core {number}" for number in range(16)]
     sets = {owner: {*core, *(f"{owner} {n}" for n in range(5))} for owner in range(1500)}
     sets[-1] = sets[0] - {"0 0"}
-    with mock.patch.object(similarity, "_verified", wraps=similarity._verified) as verified:
-        found = similarity.similar_sets(as_rows(spark, sets), "owner", ["member"], Fraction(4, 5))
-    assert rows_of(found) == [(-1, 0, 20, 20 / 21)]
-    assert verified.call_args.args[0].count() < 2 * len(sets)
+    found, verified = similar_and_verified(spark, sets)
+    assert found == [(-1, 0, 20, 20 / 21)] and verified < 2 * len(sets)
+
+
+def test_a_family_with_options_from_a_small_pool_is_not_compared_pair_by_pair(spark):
+    draw, core, pool = random.Random(7), list(map(str, range(30))), list(map(str, range(30, 130)))
+    sets = {owner: {*core, *draw.sample(pool, 10)} for owner in range(2000)}
+    expected = {(a, b) for a, b in itertools.combinations(sets, 2) if len(sets[a] & sets[b]) >= 36}
+    found, verified = similar_and_verified(spark, sets)
+    assert {row[:2] for row in found} <= expected and len(found) >= 0.98 * len(expected) > 30
+    assert verified < 0.01 * math.comb(len(sets), 2)
+
+
+def test_the_largest_basket_is_expanded_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "_COMBINATIONS_PER_TASK", 1000)
+    items = [f"item {number}" for number in range(60)]
+    baskets = {owner: {items[owner % 60], items[(owner + 1) % 60]} for owner in range(240)}
+    tasks, spread = [], itemsets._spread
+
+    def recording(starts, combinations):
+        dealt = spread(starts, combinations)
+        placed = dealt.withColumn("task", F.spark_partition_id())
+        tasks.append(placed.where("copies = 1").select("task").distinct().count())
+        return dealt
+
+    monkeypatch.setattr(itemsets, "_spread", recording)
+    rows = as_rows(spark, baskets | {-1: items})
+    found = frequent_itemsets(rows, "owner", "member", Fraction(0), 5)
+    assert rows_of(found, "holders") == [(5,)] * 60 and tasks[1] > 15
 
 
 def test_frequent_itemsets_equal_counting_every_combination(spark):
