@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.jobs.report_refresh import DEFAULT_CUTOFF, as_known_at
+from stocktake.jobs.report_refresh import DEFAULT_CUTOFF
 from stocktake.operators.joins import skew_join
-from stocktake.plans.report.all_devices import build_report
+from stocktake.plans.relations import as_owners
+from stocktake.plans.report.findings import devices_with_news, finding_columns, received_since
 from stocktake.sources.csv_files import read_csv_as_text
 from stocktake.sources.inventory import Inventory
-from stocktake.workspace import materialize
+from stocktake.workspace import Scratch, materialize
 
 
 def _as_cells(rows: DataFrame, key: str, columns: list[str], is_new: bool) -> DataFrame:
@@ -60,10 +61,37 @@ def compare_snapshots(spark: SparkSession, old_path: str, new_path: str, key: st
     return compare_results(old, new, key)
 
 
+def _changed_cells(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """`compare_results` in one join, for results with the same columns and one row for each key."""
+    columns = [name for name in new.columns if name != key]
+    before, after = (
+        _as_cells(rows, key, columns, False).select("key", F.col("cells").alias(change))
+        for rows, change in ((old, "removed"), (new, "added"))
+    )
+    cells = F.arrays_zip(F.lit(columns).alias("column_name"), "removed", "added")
+    return (
+        before.join(after, "key")
+        .select(F.col("key").alias(key), F.inline(cells))
+        .where(~F.equal_null("removed", "added"))
+        .unpivot([key, "column_name"], ["removed", "added"], "change", "value")
+        .where(F.col("value").isNotNull())
+        .select(key, "column_name", "value", "change")
+    )
+
+
 def report_changes(
     spark: SparkSession, data_dir: str, *, since: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """The values in the all-devices report that the findings received `since` a time changed."""
+    """The values in the all-devices report that the findings received `since` a time changed.
+
+    Findings feed seven columns, so only those are computed, and only for devices with news.
+    """
     tables = Inventory(spark, data_dir)
-    old, new = (materialize(build_report(each)) for each in (as_known_at(tables, since), tables))
-    return compare_results(old, new, "device_pk")
+    news = devices_with_news(tables.discoveries, since).join(as_owners(tables.devices), "device_fk")
+    with Scratch() as scratch:
+        device_keys = scratch.save(news)
+        old, new = (
+            finding_columns(device_keys, findings, tables.lookups, scratch)
+            for findings in (tables.discoveries.where(~received_since(since)), tables.discoveries)
+        )
+        return materialize(_changed_cells(old, new, "device_pk"))

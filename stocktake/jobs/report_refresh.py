@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.files import child_path
-from stocktake.functions.times import time_literal
+from stocktake.functions.aggregates import or_zero
 from stocktake.operators.joins import skew_join
-from stocktake.plans.relations import with_device
+from stocktake.plans.relations import as_owners
 from stocktake.plans.report.all_devices import HEADINGS, build_report
+from stocktake.plans.report.findings import (
+    FINDING_HEADINGS,
+    devices_with_news,
+    finding_columns,
+    received_since,
+)
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.stored_table import StoredTable, replace_by
-from stocktake.workspace import materialize, work_folder
+from stocktake.workspace import Scratch, work_folder
 
 DEFAULT_CUTOFF = datetime(2025, 6, 24)
 
-_DEVICE_CHILDREN = ("discoveries", "device_resources", "ip_addresses", "cloud_instances")
+_INITIAL = "initial"
 
 
 def stored_report(spark: SparkSession, work_dir: str) -> StoredTable:
@@ -24,37 +30,52 @@ def stored_report(spark: SparkSession, work_dir: str) -> StoredTable:
     return StoredTable(spark, child_path(work_dir, "report"), merge=replace_by("device_pk"))
 
 
-def as_known_at(tables: Inventory, cutoff: datetime) -> Inventory:
-    """The inventory with only the findings that were received before `cutoff`."""
-    earlier = tables.discoveries.where(F.col("received_at") < time_literal(cutoff))
-    return tables.with_tables(discoveries=earlier)
+def _with_findings(device_keys: DataFrame, discoveries: DataFrame) -> DataFrame:
+    counted = device_keys.join(discoveries.groupBy("device_fk").count(), "device_fk", "left")
+    return counted.withColumn("findings", or_zero("count")).drop("count")
 
 
-def devices_with_news(discoveries: DataFrame, since: datetime) -> DataFrame:
-    """The distinct `device_fk` of the findings received at or after `since`."""
-    recent = with_device(discoveries).where(F.col("received_at") >= time_literal(since))
-    return recent.select("device_fk").distinct()
+class ReportStore:
+    """The stored report, and a ledger of how many findings of each device it has taken in.
 
-
-def refresh_devices(report: StoredTable, tables: Inventory, device_keys: DataFrame) -> None:
-    """Compute the rows of the devices in `device_keys` afresh, and write only those.
-
-    Mounts stay whole, as a device may be linked to a mount that another one owns.
+    News shows in a device's count, whenever it was received. The ledger never runs ahead of the
+    report, so a stop between the two commits only makes the next refresh repeat the same rows.
     """
-    narrowed = {
-        name: skew_join(getattr(tables, name), device_keys, "device_fk", "left_semi")
-        for name in _DEVICE_CHILDREN
-    }
-    devices = tables.devices.join(device_keys.toDF("device_pk"), "device_pk", "left_semi")
-    report.add(build_report(tables.with_tables(devices=devices, **narrowed)))
+
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.report = stored_report(spark, work_dir)
+        self.ledger = StoredTable(
+            spark, child_path(work_dir, "ledger"), merge=replace_by("device_fk")
+        )
+
+    def start(self, tables: Inventory) -> None:
+        """Store the whole report, unless one is stored already."""
+        if _INITIAL not in self.report.labels():
+            counts = _with_findings(as_owners(tables.devices), tables.discoveries)
+            self.ledger.replace(counts, _INITIAL)
+            self.report.replace(build_report(tables), _INITIAL)
+
+    def refresh(self, discoveries: DataFrame, lookups: DataFrame) -> None:
+        """Replace the rows of the devices with new findings. Without any, nothing is written."""
+        taken = self.ledger.read().withColumnRenamed("findings", "taken")
+        behind = _with_findings(taken, discoveries).where("findings != taken").drop("taken")
+        with Scratch() as scratch:
+            behind, size = scratch.save_measured(behind, devices=F.count("*"))
+            if size["devices"]:
+                fresh = finding_columns(behind.select("device_fk"), discoveries, lookups, scratch)
+                stored = self.report.read()
+                rows = skew_join(stored.drop(*FINDING_HEADINGS), fresh, "device_pk")
+                self.report.add(rows.select(stored.columns))
+                self.ledger.add(behind)
 
 
 def summarize_refresh(report: DataFrame, refreshed_keys: DataFrame) -> DataFrame:
     """One row per device of the stored report, with the figures that findings feed."""
     shown = ("software_discovered", "services_discovered", "network_shares", "cpu_model")
+    values = (F.first(HEADINGS[name]).alias(name) for name in shown)
     return (
-        report.groupBy("device_pk", *(F.col(HEADINGS[name]).alias(name) for name in shown))
-        .agg(F.count("*").alias("report_rows"))
+        report.groupBy("device_pk")
+        .agg(F.count("*").alias("report_rows"), *values)
         .join(refreshed_keys, F.col("device_pk") == F.col("device_fk"), "left")
         .withColumn("refreshed", F.col("device_fk").isNotNull())
         .select("device_pk", "report_rows", "refreshed", *shown)
@@ -70,9 +91,7 @@ def device_report_refresh(
 ) -> DataFrame:
     """Store the report as of `cutoff` if none is stored, then refresh the devices with news."""
     tables = Inventory(spark, data_dir)
-    report = stored_report(spark, work_folder(spark, work_dir, "refresh"))
-    if not report.labels():
-        report.replace(build_report(as_known_at(tables, cutoff)))
-    changed = materialize(devices_with_news(tables.discoveries, cutoff))
-    refresh_devices(report, tables, changed)
-    return summarize_refresh(report.read(), changed)
+    store = ReportStore(spark, work_folder(spark, work_dir, "refresh"))
+    store.start(tables.with_tables(discoveries=tables.discoveries.where(~received_since(cutoff))))
+    store.refresh(tables.discoveries, tables.lookups)
+    return summarize_refresh(store.report.read(), devices_with_news(tables.discoveries, cutoff))

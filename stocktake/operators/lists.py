@@ -57,7 +57,12 @@ def _joined_in_pieces(
 
 
 def aligned_lists(
-    rows: DataFrame, key: str, columns: Sequence[str], separator: str, distinct: bool = False
+    rows: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    separator: str,
+    distinct: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """One row per key with one list per column. Repeated rows are kept unless `distinct`.
 
@@ -65,11 +70,13 @@ def aligned_lists(
     entries line up as long as none is null.
 
     Repeats travel as a count, and the lists of very large keys are built in pieces, so all that
-    must fit in one task is the finished text. Finding those keys takes a first pass over `rows`.
+    must fit in one task is the finished text. Finding those keys takes a first pass over `rows`,
+    unless `sizes` has their `count` for each key already.
     """
     copies = F.lit(1) if distinct else F.count("*").cast("int")
     counted = rows.groupBy(key, *columns).agg(copies.alias("copies"))
-    large = rows.groupBy(key).count().where(F.col("count") > _PIECE)
+    sizes = rows.groupBy(key).count() if sizes is None else sizes.select(key, "count")
+    large = sizes.where(F.col("count") > _PIECE)
     (large_rows,) = large.agg(F.sum("count")).first()
     if large_rows is None:
         return _joined(counted.groupBy(key), [], columns, separator)

@@ -1,13 +1,17 @@
 """The all-devices report: everything that is known about each device, in 70 columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stocktake.operators.joins import skew_join, with_childless
 from stocktake.plans.relations import as_owners, lifecycle_entries
 from stocktake.plans.report import attributes, counts, lists, procurement, storage
 from stocktake.session import side_by_side
 from stocktake.sources.inventory import Inventory
+from stocktake.workspace import materialize
 
 # The report's headings, in order, by the column that each shows.
 HEADINGS = {
@@ -83,15 +87,38 @@ HEADINGS = {
     "cpu_manufacturer": "CPU Manufacturer",
 }
 
+# The columns that are not text.
+_COLUMNS_BY_TYPE = {
+    "bigint": (
+        *("device_fk", "vendor_fk", "cpu_sockets", "cores_per_cpu", "total_cores"),
+        *counts.COUNT_COLUMNS,
+        *("used_space", "total_space", "total_free_space"),
+    ),
+    "double": ("cpu_speed", "ram", "size_ru"),
+    "decimal(18,2)": ("po_cost", "line_item_cost"),
+    "boolean": ("in_service", "virtual_host", "network_device"),
+    "date": ("os_end_of_life", "os_end_of_support", "bios_release_date", "po_date"),
+    "timestamp_ntz": ("last_edited",),
+}
+
 
-def _measured(tables: Inventory, truncate_each: bool) -> DataFrame:
-    """Each device's counts and its distinct storage figures: one row or two."""
-    counted = counts.with_discovery_counts(
-        as_owners(tables.devices), tables.discoveries, tables.mountpoints, tables.ip_addresses
-    )
+def report_schema() -> T.StructType:
+    """The report's headings and types, for reading a saved copy."""
+    types = {column: kind for kind, columns in _COLUMNS_BY_TYPE.items() for column in columns}
+    fields = (f"`{heading}` {types.get(column, 'string')}" for column, heading in HEADINGS.items())
+    return T.StructType.fromDDL(", ".join(fields))
+
+
+def _counted_and_listed(rows: DataFrame, count: Callable, make_lists: Callable) -> tuple:
+    """A table's counts and lists per device. The counts also tell which lists are very long."""
+    counted = materialize(count(rows))
+    return counted, make_lists(rows, counted)
+
+
+def _space(tables: Inventory, truncate_each: bool) -> DataFrame:
+    """Each device's distinct storage figures: one row or two."""
     sizes = storage.sum_storage(tables.mountpoints, tables.device_resources, truncate_each)
-    space = storage.summarize_storage(sizes).drop("mp_type").distinct()
-    return counted.join(space, "device_fk", "left")
+    return storage.summarize_storage(sizes).drop("mp_type").distinct()
 
 
 def _described(tables: Inventory) -> DataFrame:
@@ -124,19 +151,24 @@ def build_report(tables: Inventory, truncate_each: bool = False) -> DataFrame:
     remove repeats within each of those four, which spares a shuffle on all 70 columns.
     """
     # The lists look at their input before they choose a plan, so the parts are prepared at once.
-    rows, described, procured, *listed = side_by_side(
+    (findings, shares), (mounts, filesystems), described, procured, *others = side_by_side(
         tables.spark,
-        lambda: _measured(tables, truncate_each),
+        lambda: _counted_and_listed(
+            tables.discoveries, counts.count_findings, lists.list_network_shares
+        ),
+        lambda: _counted_and_listed(
+            tables.mountpoints, counts.count_mounts, lists.list_filesystems
+        ),
         lambda: _described(tables),
         lambda: _procured(tables),
+        lambda: _space(tables, truncate_each),
         lambda: lists.list_cpus(tables.discoveries, tables.lookups),
-        lambda: lists.list_network_shares(tables.discoveries),
-        lambda: lists.list_filesystems(tables.mountpoints),
         lambda: lists.list_dns_names(tables.ip_addresses, tables.dns_records, tables.lookups),
     )
+    rows = counts.with_counts(as_owners(tables.devices), findings, mounts, tables.ip_addresses)
     # These joins have few rows per device and share one partitioning. Purchases and instances can
     # be any number, so they come last, in a join that can split a device.
-    for part in listed:
+    for part in (shares, filesystems, *others):
         rows = rows.join(part, "device_fk", "left")
     rows = skew_join(rows.join(described, "device_fk"), procured, "device_fk")
     return rows.selectExpr(*(f"{column} AS `{heading}`" for column, heading in HEADINGS.items()))

@@ -62,9 +62,9 @@ def with_hardware_location(devices: DataFrame, lookups: DataFrame) -> DataFrame:
     return devices
 
 
-def compute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's sockets, total cores, hyperthreading flag and RAM in megabytes."""
-    return with_compute_profile(Inventory(spark, data_dir).devices).select(
+def describe_compute(devices: DataFrame) -> DataFrame:
+    """The device key and the report's columns on processors and memory."""
+    return with_compute_profile(devices).select(
         "device_pk",
         "cpu_sockets",
         "cores_per_cpu",
@@ -75,11 +75,9 @@ def compute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def os_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's operating system, with its vendor, end of life and end of support."""
-    tables = Inventory(spark, data_dir)
-    lifecycles = lifecycle_entries(tables.lookups)
-    return with_os_lifecycle(tables.devices, tables.lookups, lifecycles).select(
+def describe_systems(devices: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The device key and the report's columns on the system, once for each lifecycle entry."""
+    return with_os_lifecycle(devices, lookups, lifecycle_entries(lookups)).select(
         "device_pk",
         "os_vendor",
         "os_category",
@@ -91,10 +89,9 @@ def os_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hardware_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's maker, model and rack units, and its storage room, building, room and rack."""
-    tables = Inventory(spark, data_dir)
-    return with_hardware_location(tables.devices, tables.lookups).select(
+def describe_hardware(devices: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The device key and the report's columns on hardware and location."""
+    return with_hardware_location(devices, lookups).select(
         "device_pk",
         "manufacturer",
         "hardware_model",
@@ -105,3 +102,20 @@ def hardware_location(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_name",
         "rack_name",
     )
+
+
+def compute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's sockets, total cores, hyperthreading flag and RAM in megabytes."""
+    return describe_compute(Inventory(spark, data_dir).devices)
+
+
+def os_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's operating system, with its vendor, end of life and end of support."""
+    tables = Inventory(spark, data_dir)
+    return describe_systems(tables.devices, tables.lookups)
+
+
+def hardware_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's maker, model and rack units, and its storage room, building, room and rack."""
+    tables = Inventory(spark, data_dir)
+    return describe_hardware(tables.devices, tables.lookups)

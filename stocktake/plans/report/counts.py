@@ -35,6 +35,29 @@ def finding_counts() -> Iterable[Column]:
     return [F.count_if(F.col("kind") == kind).alias(name) for kind, name in FINDING_COUNTS.items()]
 
 
+def count_findings(discoveries: DataFrame) -> DataFrame:
+    """The `FINDING_COUNTS` of each `device_fk` that has findings."""
+    return discoveries.groupBy("device_fk").agg(*finding_counts())
+
+
+def count_mounts(mountpoints: DataFrame) -> DataFrame:
+    """The local disks and all mounts of each `device_fk` that has mounts."""
+    return mountpoints.groupBy("device_fk").agg(
+        F.count_if(counts_as_disk()).alias("local_disk_count"),
+        F.count("*").alias("mounts_discovered"),
+    )
+
+
+def with_counts(
+    owners: DataFrame, findings: DataFrame, mounts: DataFrame, ip_addresses: DataFrame
+) -> DataFrame:
+    """As `with_discovery_counts`, given the results of `count_findings` and `count_mounts`."""
+    addresses = ip_addresses.groupBy("device_fk").agg(F.count("*").alias("ip_addresses_discovered"))
+    for counts in (findings, mounts, addresses):
+        owners = owners.join(counts, "device_fk", "left")
+    return owners.withColumns({name: or_zero(name) for name in COUNT_COLUMNS})
+
+
 def with_discovery_counts(
     owners: DataFrame, discoveries: DataFrame, mountpoints: DataFrame, ip_addresses: DataFrame
 ) -> DataFrame:
@@ -43,26 +66,20 @@ def with_discovery_counts(
     Each table is reduced to one row per device before it is joined, so a device with a large
     share of all findings sends one row from each task.
     """
-    aggregates = [
-        (discoveries, finding_counts()),
-        (
-            mountpoints,
-            [
-                F.count_if(counts_as_disk()).alias("local_disk_count"),
-                F.count("*").alias("mounts_discovered"),
-            ],
-        ),
-        (ip_addresses, [F.count("*").alias("ip_addresses_discovered")]),
-    ]
-    for rows, counts in aggregates:
-        owners = owners.join(rows.groupBy("device_fk").agg(*counts), "device_fk", "left")
-    return owners.withColumns({name: or_zero(name) for name in COUNT_COLUMNS})
+    return with_counts(owners, count_findings(discoveries), count_mounts(mountpoints), ip_addresses)
+
+
+def count_by_device(
+    devices: DataFrame, discoveries: DataFrame, mountpoints: DataFrame, ip_addresses: DataFrame
+) -> DataFrame:
+    """The device key and the seven counts."""
+    counted = with_discovery_counts(as_owners(devices), discoveries, mountpoints, ip_addresses)
+    return counted.select(F.col("device_fk").alias("device_pk"), *COUNT_COLUMNS)
 
 
 def discovery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's software, services, components, local disks, mounts, addresses and parts."""
     tables = Inventory(spark, data_dir)
-    counted = with_discovery_counts(
-        as_owners(tables.devices), tables.discoveries, tables.mountpoints, tables.ip_addresses
+    return count_by_device(
+        tables.devices, tables.discoveries, tables.mountpoints, tables.ip_addresses
     )
-    return counted.select(F.col("device_fk").alias("device_pk"), *COUNT_COLUMNS)

@@ -17,17 +17,29 @@ LIST_SEPARATOR = " | "
 CPU_SEPARATOR = ","
 
 
-def list_network_shares(discoveries: DataFrame) -> DataFrame:
-    """The names of each device's shares, sorted, with repeats."""
+def _sizes(counts: DataFrame | None, column: str) -> DataFrame | None:
+    return None if counts is None else counts.withColumnRenamed(column, "count")
+
+
+def list_network_shares(discoveries: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """The names of each device's shares, sorted, with repeats.
+
+    A stored result of `count_findings`, as `counts`, spares a pass over the findings.
+    """
     shares = with_device(findings(discoveries, "networkshare"))
     named = shares.select("device_fk", F.col("name").alias("network_shares"))
-    return aligned_lists(named, "device_fk", ["network_shares"], LIST_SEPARATOR)
+    sizes = _sizes(counts, "shares_discovered")
+    return aligned_lists(named, "device_fk", ["network_shares"], LIST_SEPARATOR, sizes=sizes)
+
 
+def list_filesystems(mountpoints: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each device's distinct filesystems, sorted. `mount_points` holds these, not mount paths.
 
-def list_filesystems(mountpoints: DataFrame) -> DataFrame:
-    """Each device's distinct filesystems, sorted. `mount_points` holds these, not mount paths."""
+    A stored result of `count_mounts`, as `counts`, spares a pass over the mounts.
+    """
     named = with_device(mountpoints).select("device_fk", F.col("filesystem").alias("mount_points"))
-    return aligned_lists(named, "device_fk", ["mount_points"], LIST_SEPARATOR, distinct=True)
+    options = {"distinct": True, "sizes": _sizes(counts, "mounts_discovered")}
+    return aligned_lists(named, "device_fk", ["mount_points"], LIST_SEPARATOR, **options)
 
 
 def list_cpus(discoveries: DataFrame, lookups: DataFrame) -> DataFrame:

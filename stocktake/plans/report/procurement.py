@@ -60,15 +60,29 @@ def for_every_device(devices: DataFrame, details: DataFrame) -> DataFrame:
     return left_join_many(as_owners(devices), details, "device_fk")
 
 
+def instances_by_device(devices: DataFrame, instances: DataFrame, lookups: DataFrame) -> DataFrame:
+    """`describe_cloud_instances` for every known device, keyed by `device_pk`."""
+    details = describe_cloud_instances(instances, lookups)
+    return for_every_device(devices, details).withColumnRenamed("device_fk", "device_pk")
+
+
+def purchases_by_device(
+    devices: DataFrame, device_resources: DataFrame, lines: DataFrame, purchases: DataFrame
+) -> DataFrame:
+    """`describe_purchases` for every known device, keyed by `device_pk`."""
+    details = describe_purchases(device_resources, lines, purchases)
+    return for_every_device(devices, details).withColumnRenamed("device_fk", "device_pk")
+
+
 def device_cloud_instances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device with the account, provider and details of each of its cloud instances."""
     tables = Inventory(spark, data_dir)
-    details = describe_cloud_instances(tables.cloud_instances, tables.lookups)
-    return for_every_device(tables.devices, details).withColumnRenamed("device_fk", "device_pk")
+    return instances_by_device(tables.devices, tables.cloud_instances, tables.lookups)
 
 
 def purchase_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device with the line items it was bought on, and their orders and cost centres."""
     tables = Inventory(spark, data_dir)
-    details = describe_purchases(tables.device_resources, tables.purchase_lines, tables.purchases)
-    return for_every_device(tables.devices, details).withColumnRenamed("device_fk", "device_pk")
+    return purchases_by_device(
+        tables.devices, tables.device_resources, tables.purchase_lines, tables.purchases
+    )
