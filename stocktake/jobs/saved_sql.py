@@ -1,22 +1,27 @@
 """Running saved SQL files over the inventory."""
 
 import re
+from functools import partial
 from importlib import resources
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.files import read_text
-from stocktake.plans.network.dns import match_addresses
-from stocktake.plans.report.all_devices import build_report
-from stocktake.session import session_options
+from stocktake.jobs.derived_views import derived_views
+from stocktake.session import session_options, side_by_side
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.schemas import TABLE_SCHEMAS
-from stocktake.sources.views import VIEW_TABLES, VIEWS, publish_views
+from stocktake.sources.views import VIEWS, publish_views
 
 # As in standard SQL, double quotes enclose a name such as "Total Cores" instead of a text.
 _SQL_OPTIONS = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
 
+# A statement may end with a semicolon, but the grammar of a query has none.
+_TERMINATOR = re.compile(r";(?:[\s;]|--[^\n]*|/\*.*?\*/)*+\Z", re.DOTALL)
+
 # Functions over network addresses that saved queries may call, by name.
 _ADDRESS_FUNCTIONS = {
     "host": "substring_index(address, '/', 1)",
@@ -28,7 +33,7 @@ _ADDRESS_FUNCTIONS = {
 
 
 class SavedQueryError(ValueError):
-    """A path does not lead to a saved query."""
+    """A path does not lead to a saved query, or its text is not a query."""
 
 
 def read_saved_query(spark: SparkSession, path: str | Path) -> str:
@@ -49,8 +54,25 @@ def bundled_query(name: str) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def _parses_as_query(parser: JavaObject, text: str) -> bool:
+    try:
+        parser.parseQuery(text)
+    except ParseException:
+        return False
+    return True
+
+
+def _relations(spark: SparkSession, text: str) -> set[str]:
+    """The names that a query reads from, according to Spark's parser. Nothing is run."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    tree = parser.parsePlan(text).treeString()
+    if not any(_parses_as_query(parser, each) for each in (text, _TERMINATOR.sub("", text))):
+        raise SavedQueryError("a saved query may only read, but this one is a command")
+    return {name.lower() for name in re.findall(r"(?m)^[ :+-]*'UnresolvedRelation \[(\w+)]", tree)}
+
+
 def _publish(tables: Inventory, names: set[str], truncate_each: bool) -> None:
-    """Make those of `names` available to SQL that are tables, views, results or functions."""
+    """Make those of `names` available to SQL that are tables, views or derived views."""
     spark, stored = tables.spark, tables.stored_tables()
     available = {*stored, *(name for name, view in VIEWS.items() if view.table in stored)}
     # A name that this inventory lacks must not be answered by one that was published earlier.
@@ -58,28 +80,31 @@ def _publish(tables: Inventory, names: set[str], truncate_each: bool) -> None:
         spark.catalog.dropTempView(name)
     publish_views(tables, names & available)
 
-    # Spelled out in SQL, these two would compare every address with every DNS record.
-    if "device_report" in names:
-        tables.check(VIEW_TABLES)
-        build_report(tables, truncate_each).createOrReplaceTempView("device_report")
-    if "ip_dns_matches" in names:
-        tables.check(["ip_addresses", "dns_records"])
-        matches = match_addresses(tables.ip_addresses, tables.dns_records)
-        matches.createOrReplaceTempView("ip_dns_matches")
+    def publish(name: str) -> None:
+        build, inputs = derived[name]
+        build(*(getattr(tables, table) for table in inputs)).createOrReplaceTempView(name)
 
-    for name in names & _ADDRESS_FUNCTIONS.keys():
-        body = _ADDRESS_FUNCTIONS[name]
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) RETURN {body}")
+    derived = derived_views(tables, truncate_each)
+    wanted = names & derived.keys()
+    tables.check(sorted({table for name in wanted for table in derived[name].tables}))
+    side_by_side(spark, *(partial(publish, name) for name in wanted))
 
 
 def run_sql(tables: Inventory, text: str, truncate_each: bool = False) -> DataFrame:
-    """Run Spark SQL, unchanged, over the inventory's tables and views.
+    """Run a Spark SQL query, unchanged, over the inventory's tables and views.
 
-    Opening a table lists all of its files, so only those whose names occur in `text` are opened.
+    A command, such as INSERT, DROP or SET, is refused before anything happens. Opening a table
+    lists all of its files, so only those that the query reads are opened.
     """
-    _publish(tables, set(re.findall(r"\w+", text.lower())), truncate_each)
-    with session_options(tables.spark, _SQL_OPTIONS):
-        return tables.spark.sql(text)
+    spark = tables.spark
+    with session_options(spark, _SQL_OPTIONS):
+        names = _relations(spark, text)
+    _publish(tables, names, truncate_each)
+    for name in _ADDRESS_FUNCTIONS.keys() & re.findall(r"\w+", text.lower()):
+        body = _ADDRESS_FUNCTIONS[name]
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(address STRING) RETURN {body}")
+    with session_options(spark, _SQL_OPTIONS):
+        return spark.sql(text)
 
 
 def saved_query(
@@ -87,3 +112,8 @@ def saved_query(
 ) -> DataFrame:
     """The result of a bundled saved query, without saving it."""
     return run_sql(Inventory(spark, data_dir), bundled_query(query))
+
+
+def report_part_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's local and remote storage, from a saved query over the report's parts."""
+    return saved_query(spark, data_dir, query="remote_storage")

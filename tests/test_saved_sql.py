@@ -1,10 +1,16 @@
-"""The SQL that the README promises to people who come from PostgreSQL."""
+"""Saved SQL: its dialect, the views that it can read, and the commands that it may not run."""
+
+import json
+from datetime import datetime
 
 import pytest
 
-from stocktake.jobs.saved_sql import run_sql
+from stocktake.jobs.derived_views import derived_views
+from stocktake.jobs.exports import export_saved_query
+from stocktake.jobs.saved_sql import SavedQueryError, run_sql
+from stocktake.sources.csv_files import read_csv
 from stocktake.sources.inventory import Inventory
-from tests.support import rows_of
+from tests.support import assert_matches_plain_sql, records, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -30,3 +36,70 @@ def test_a_view_of_another_inventory_does_not_stand_in(spark, odd_dir, tmp_path)
     run_sql(Inventory(spark, odd_dir), text)
     with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
         run_sql(Inventory(spark, str(tmp_path)), text)
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "INSERT OVERWRITE DIRECTORY '{path}' USING parquet SELECT 1",
+        "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{path}' USING parquet TABLE one",
+        "FROM kept INSERT OVERWRITE DIRECTORY '{path}' USING parquet SELECT id",
+        "/* SELECT */ CREATE TABLE made USING parquet LOCATION '{path}' AS SELECT 1",
+        "DROP VIEW kept",
+        "SET spark.sql.shuffle.partitions = 3",
+        "EXECUTE IMMEDIATE 'DROP VIEW kept'",
+        "BEGIN DROP VIEW kept; END",
+    ],
+)
+def test_a_command_is_refused_and_changes_nothing(spark, empty_dir, tmp_path, command):
+    spark.range(1).createOrReplaceTempView("kept")
+    with pytest.raises(SavedQueryError, match="command"):
+        run_sql(Inventory(spark, empty_dir), command.format(path=tmp_path / "written"))
+    assert spark.catalog.tableExists("kept") and not any(tmp_path.iterdir())
+
+
+def test_names_in_comments_and_texts_open_nothing(spark, tmp_path):
+    text = "-- from device_report\nSELECT '; drop ip_dns_summary' AS cpu_parts; -- the end"
+    assert rows_of(run_sql(Inventory(spark, str(tmp_path)), text)) == [("; drop ip_dns_summary",)]
+
+
+def test_views_are_found_in_subqueries_and_in_any_letter_case(spark, tmp_path):
+    tables = Inventory(spark, write_tables(tmp_path, devices=[{"device_pk": 7}]))
+    text = """
+        WITH counted AS (SELECT * FROM "Discovery_Counts")
+        SELECT (SELECT max(device_pk) FROM COMPUTE_PROFILE)
+        FROM counted WHERE device_pk IN (SELECT device_pk FROM `os_lifecycle`)
+    """
+    assert rows_of(run_sql(tables, text)) == [(7,)]
+
+
+def test_each_derived_view_equals_its_query(spark, odd_dir):
+    tables = Inventory(spark, odd_dir)
+    for name in derived_views(tables):
+        assert_matches_plain_sql(run_sql(tables, f"SELECT * FROM {name}"), name, odd_dir)
+
+
+def test_remote_storage_of_a_windows_device(spark, tmp_path):
+    share = "\\\\files\\team"
+    mounts = records(
+        "mountpoint_pk mountpoint label fstype_name capacity free_capacity",
+        (1, "C:\\", "C:\\", "NTFS", 10240, 1024),
+        (2, share, share, "cifs", 2560, 511),
+    )
+    links = records("device_fk resource_fk relation", (1, 1, "MountPoint"), (1, 2, "mountpoint"))
+    tables = Inventory(spark, write_tables(tmp_path, mountpoints=mounts, device_resources=links))
+    text = "SELECT local_size_gb, remote_size_gb, remote_free_gb FROM windows_storage"
+    assert rows_of(run_sql(tables, text)) == [(10, 3, 0)]
+    assert rows_of(run_sql(tables, text, truncate_each=True)) == [(10, 2, 0)]
+
+
+def test_an_export_of_one_column_keeps_null_and_empty_apart(spark, tmp_path):
+    names = ["", "NULL", None]
+    devices = records("device_pk name", *enumerate(names))
+    settings = {"data_path": write_tables(tmp_path, devices=devices), "output_path": str(tmp_path)}
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    (tmp_path / "names.sql").write_text("SELECT name FROM view_device_v2")
+    export = export_saved_query(
+        spark, tmp_path / "settings.json", tmp_path / "names.sql", datetime(2025, 7, 1)
+    )
+    assert rows_of(read_csv(spark, export.path, export.schema)) == [(name,) for name in names]
