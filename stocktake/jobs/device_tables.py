@@ -47,7 +47,11 @@ def device_upsert(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     tables = Inventory(spark, data_dir)
     stored = StoredTable(spark, child_path(work_folder(spark, work_dir, "upsert"), "devices"))
     stored.replace(tables.devices.select("device_pk", *_VALUES), label="initial")
-    stored.replace(merge_devices(stored.read(), latest_run(tables.device_snapshots)))
+    run_time = F.regexp_replace(F.max("snapshot_at").cast("string"), r"\D", "")
+    (run,) = tables.device_snapshots.agg(F.concat_ws("-", F.lit("run"), run_time)).first()
+    source = latest_run(tables.device_snapshots)
+    # A run that is merged already keeps its actions, unless more of its devices have arrived.
+    stored.replace(merge_devices(stored.read(), source), label=f"{run}-{source.count()}")
     return stored.read()
 
 
