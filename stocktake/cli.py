@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from stocktake.jobs.comparisons import compare_snapshots
 from stocktake.jobs.exports import export_report, export_saved_query
+from stocktake.jobs.normalization import normalize_snapshot
 from stocktake.queries import QUERIES
 from stocktake.session import start_session
 from stocktake.sources.csv_files import write_csv
@@ -63,6 +64,10 @@ def _compare(arguments: argparse.Namespace) -> None:
     _deliver(compare_snapshots(spark, arguments.old, arguments.new, arguments.key), arguments)
 
 
+def _normalize(arguments: argparse.Namespace) -> None:
+    normalize_snapshot(start_session("stocktake normalize"), arguments.snapshot, arguments.output)
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output is None:
         result.show(truncate=60)
@@ -105,6 +110,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder; default: show the first rows")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
+    normalize = commands.add_parser("normalize", help="split a report snapshot into typed tables")
+    normalize.add_argument("snapshot")
+    normalize.add_argument("--output", required=True, help="an existing folder")
+    normalize.set_defaults(command=_normalize)
+
     commands.add_parser("list", help="show all queries and jobs").set_defaults(command=_list)
     return parser
 

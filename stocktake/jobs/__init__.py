@@ -17,8 +17,9 @@ from stocktake.jobs.extracts import (
     storage_snapshot,
 )
 from stocktake.jobs.imports import csv_export_audit, csv_export_load, export_catalog
+from stocktake.jobs.normalization import report_normalization
 from stocktake.jobs.report_refresh import device_report_refresh
-from stocktake.jobs.saved_sql import saved_query
+from stocktake.jobs.saved_sql import report_part_views, saved_query
 
 __all__ = [
     "csv_export_audit",
@@ -34,6 +35,8 @@ __all__ = [
     "inventory_views",
     "purchase_extract",
     "report_changes",
+    "report_normalization",
+    "report_part_views",
     "saved_query",
     "saved_query_export",
     "snapshot_archive",

@@ -1,11 +1,13 @@
 """Following parent pointers to their roots."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.aggregates import or_zero
 from stocktake.operators.joins import skew_join
-from stocktake.workspace import save_step
+from stocktake.workspace import materialized, save_step
 
 
 def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
@@ -35,6 +37,18 @@ def _double_reach(nodes: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _climb(nodes: DataFrame, double: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Double the nodes' reach until only those on or below a loop have anything `ahead`."""
+    climbing = F.col("ahead").isNotNull()
+    step, reach, climbing_before = save_step(nodes, climbing), 1, None
+    # While any chain can still end, each pass ends at least one. The rest are loops.
+    while step.count not in (0, climbing_before):
+        climbing_before = step.count
+        step = save_step(double(step.rows, reach), climbing, replaces=step)
+        reach *= 2
+    return step.rows
+
+
 def trace_roots(parents: DataFrame) -> DataFrame:
     """Give each `node` its `root`, its `depth` and its number of `descendants`.
 
@@ -52,16 +66,47 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("size"),
     )
     climbing = F.col("ahead").isNotNull()
-    step, reach, climbing_before = save_step(start, climbing), 1, None
-    # While any chain can still end, each pass ends at least one. The rest are loops.
-    while step.count not in (0, climbing_before):
-        climbing_before = step.count
-        step = save_step(_double_reach(step.rows, reach), climbing, replaces=step)
-        reach *= 2
-    return step.rows.select(
+    return _climb(start, _double_reach).select(
         "node",
         F.when(~climbing, F.col("root")).alias("root"),
         F.when(~climbing, F.col("depth")).alias("depth"),
         F.when(~climbing, F.col("size") - 1).alias("descendants"),
         climbing.alias("looped"),
     )
+
+
+def _double_shares(nodes: DataFrame, _reach: int) -> DataFrame:
+    """A node has `received` its due from the ancestors up to `ahead`, and `share` of the rest."""
+    above = nodes.select(
+        F.col("node").alias("ahead"), F.struct("received", "share", "ahead").alias("above")
+    )
+    climbed = skew_join(nodes.where(F.col("ahead").isNotNull()), above, "ahead").withColumns(
+        {
+            "received": F.col("received") + F.col("share") * F.col("above.received"),
+            "share": F.col("share") * F.col("above.share"),
+            "ahead": F.col("above.ahead"),
+        }
+    )
+    return climbed.drop("above").unionByName(nodes.where(F.col("ahead").isNull()))
+
+
+def pass_down(amounts: DataFrame) -> DataFrame:
+    """What each `node` keeps of its `own` amount and of those `received` from its ancestors.
+
+    `amounts` has one row per `node`, with its `parent` and `own`. A node with children passes all
+    it has to them in equal shares. A parent that is no node ends a chain. A node on a loop, or leading
+    into one, keeps its own amount and receives nothing.
+    """
+    with materialized(amounts) as nodes:
+        children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("children"))
+        nodes = nodes.join(children, "node", "left")
+        parents = nodes.where("children > 0").selectExpr(
+            "node AS parent", "node AS ahead", "own / children AS received", "1 / children AS share"
+        )
+        start = skew_join(nodes, parents, "parent", "left").fillna({"received": 0, "share": 0})
+        passed = _climb(start.drop("parent"), _double_shares)
+    return passed.selectExpr(
+        "node",
+        "if(ahead IS NOT NULL OR children IS NULL, own, 0) AS own",
+        "if(ahead IS NULL AND children IS NULL, received, 0) AS received",
+    )

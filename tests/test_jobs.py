@@ -2,12 +2,27 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
+import pytest
+
 from stocktake import jobs
 from stocktake.jobs.deliveries import SightingsStore
 from stocktake.jobs.imports import EXPORT_HEADER, check_records, load_exports
+from stocktake.jobs.normalization import normalize_snapshot
 from stocktake.jobs.report_refresh import stored_report
+from stocktake.plans.report.all_devices import build_report
+from stocktake.sources.inventory import Inventory
+from stocktake.sources.snapshots import write_snapshot
 from stocktake.sources.stored_table import StoredTable
-from tests.support import assert_matches_plain_sql, frame, records, rows_of, stopped_after
+from tests.support import (
+    arrow_table,
+    assert_matches_plain_sql,
+    frame,
+    records,
+    rows_of,
+    stopped_after,
+    write_tables,
+)
 
 
 def files_in(folder):
@@ -29,10 +44,10 @@ def test_deliveries_resume_and_are_merged_once(spark, odd_dir, odd_rows, tmp_pat
     jobs.discovery_incremental_load(spark, odd_dir, before=date(1970, 1, 1), **options)
     with stopped_after(commits=1):
         jobs.discovery_incremental_load(spark, odd_dir, **options)
-    assert store.sightings.labels() == ["1969-12"]
+    assert list(store.sightings.latest_labels()) == ["1969-12"]
     with stopped_after(commits=5):
         jobs.discovery_incremental_load(spark, odd_dir, **options)
-    assert store.sightings.labels() == ["1969-12", "1970-01", "2025-03"]
+    assert list(store.sightings.latest_labels()) == ["1969-12", "1970-01", "2025-03"]
 
     for _ in range(2):
         result = jobs.discovery_incremental_load(spark, odd_dir, **options)
@@ -51,26 +66,96 @@ def test_open_and_backfilled_months_are_completed(spark, odd_dir, odd_rows, tmp_
     assert store.quarantine.read().count() == sum(row["device_fk"] is None for row in rows)
 
 
+def test_rows_that_land_in_loaded_months_change_only_those(spark, tmp_path):
+    def delivered(*moments):
+        rows = [(device, "software", at, at) for at in moments for device in (1, None)]
+        return records("device_fk kind seen_at received_at", *rows)
+
+    def load(*moments):
+        data_dir = write_tables(tmp_path / "tables", discoveries=delivered(*moments))
+        result = jobs.discovery_incremental_load(spark, data_dir, work_dir=str(work))
+        return rows_of(result, "first_seen", "last_seen", "sightings")
+
+    work, january, march = tmp_path / "work", datetime(2025, 1, 9), datetime(2025, 3, 9, 12)
+    loaded = [january, datetime(2025, 2, 9), march]
+    assert load(*loaded) == [(january, march, 3)]
+    before = files_in(work)
+    late = [march, datetime(2025, 3, 9, 11), datetime(2025, 1, 2)]
+    assert load(*loaded, *late) == [(late[2], march, 6)]
+    quarantine = SightingsStore(spark, str(work)).quarantine.read()
+    assert rows_of(quarantine, "received_at") == [(at,) for at in sorted(loaded + late)]
+
+    after = files_in(work)
+    assert {path.parts[-3] for path in after.keys() - before.keys()} == {"2025-01", "2025-03"}
+    assert load(*loaded, *late) == [(late[2], march, 6)] and files_in(work) == after
+
+
 def test_an_upsert_survives_a_stop_and_a_repeat(spark, odd_dir, odd_rows, tmp_path):
     with stopped_after(commits=1):
         jobs.device_upsert(spark, odd_dir, work_dir=str(tmp_path))
     assert StoredTable(spark, str(tmp_path / "devices")).read().count() == len(odd_rows["devices"])
     first = jobs.device_upsert(spark, odd_dir, work_dir=str(tmp_path))
     assert_matches_plain_sql(first, "device_upsert", odd_dir)
+    written = files_in(tmp_path)
     second = jobs.device_upsert(spark, odd_dir, work_dir=str(tmp_path))
-    assert rows_of(second.drop("action")) == rows_of(first.drop("action"))
+    assert rows_of(second) == rows_of(first) and files_in(tmp_path) == written
 
 
 def test_a_refreshed_report_equals_a_full_one(spark, odd_dir, odd_rows, tmp_path):
     report = stored_report(spark, str(tmp_path))
-    with stopped_after(commits=1):
-        jobs.device_report_refresh(spark, odd_dir, work_dir=str(tmp_path))
+    for _ in ("ledger", "report"):
+        with stopped_after(commits=1):
+            jobs.device_report_refresh(spark, odd_dir, work_dir=str(tmp_path))
     assert report.read().select("device_pk").distinct().count() == len(odd_rows["devices"])
     for _ in range(2):
         jobs.device_report_refresh(spark, odd_dir, work_dir=str(tmp_path))
         assert_matches_plain_sql(report.read(), "device_report", odd_dir)
 
 
+def test_a_later_refresh_rolls_nothing_back_and_needs_only_findings(spark, tmp_path):
+    def refresh(*days):
+        found = records("device_fk kind received_at", *((1, "software", day) for day in days))
+        devices = records("device_pk", (1,), (2,))
+        data_dir = write_tables(tmp_path / "tables", devices=devices, discoveries=found)
+        if work.exists():
+            for name in ("dns_records", "mountpoints"):
+                (tmp_path / "tables" / f"{name}.parquet").write_text("unreadable on purpose")
+        return jobs.device_report_refresh(spark, data_dir, work_dir=str(work))
+
+    work, old, new = tmp_path / "work", datetime(2025, 1, 1), datetime(2025, 7, 1)
+    report = stored_report(spark, str(work))
+    assert rows_of(refresh(old, new), "device_pk", "software_discovered") == [(1, 2), (2, 0)]
+    written = files_in(work)
+    refresh(old, new)
+    assert files_in(work) == written
+
+    with stopped_after(commits=1):
+        refresh(old, new, new, old)
+    assert rows_of(report.read(), "device_pk", "Software Discovered") == [(1, 4), (2, 0)]
+    assert rows_of(refresh(old, new, new, old), "software_discovered") == [(0,), (4,)]
+    assert rows_of(spark.read.parquet(report.live_paths()[-1]), "device_pk") == [(1,)]
+
+
+def test_report_changes_need_only_devices_findings_and_lookups(spark, odd_dir, odd_rows, tmp_path):
+    for name in ("devices", "discoveries", "lookups"):
+        pq.write_table(arrow_table(name, odd_rows[name]), tmp_path / f"{name}.parquet")
+    assert_matches_plain_sql(jobs.report_changes(spark, str(tmp_path)), "report_changes", odd_dir)
+
+
+def test_the_tables_of_a_snapshot_recombine_to_the_report(spark, odd_dir, tmp_path):
+    report = build_report(Inventory(spark, odd_dir))
+    snapshot = write_snapshot(report, str(tmp_path), "any", datetime(2025, 7, 1))
+    tables = normalize_snapshot(spark, snapshot, str(tmp_path))
+    recombined = tables.pop("device")
+    for details in tables.values():
+        recombined = recombined.join(details, "device_pk", "left")
+    assert_matches_plain_sql(recombined.select(report.columns), "device_report", odd_dir)
+
+    other = write_snapshot(tables["cloud"], str(tmp_path), "other", datetime(2025, 7, 1))
+    with pytest.raises(ValueError, match="header"):
+        normalize_snapshot(spark, other, str(tmp_path))
+
+
 def test_every_export_record_is_loaded_or_quarantined_with_its_reason(spark, tmp_path):
     # These broken records are made up for the test.
     rejects = {
