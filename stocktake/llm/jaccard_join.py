@@ -200,7 +200,8 @@ def near_duplicate_groups(docs: DataFrame, **options: float) -> DataFrame:
     Words lie between ASCII white space, with A-Z in lower case. A text's set is its distinct runs
     of `shingle_words` (5) words, or all its words as one shingle if it has fewer. Two texts link if
     the Jaccard similarity of their sets is at least `threshold` (0.75), and `component_id` is the
-    least id that links lead to. A task handles about `block_bytes` of text at a time.
+    least id that links lead to. Shingles are compared by 64-bit hashes, and a task handles about
+    `block_bytes` of text at a time.
 
     A null or blank text has an empty set and links with nothing, not even its copies. Rows that
     share an id are separate documents. Rows without an id link like others, and a group of only

@@ -84,10 +84,10 @@ def choose_branches(links: DataFrame, branches: int = 1) -> DataFrame:
         )
         for power in reversed(range(len(levels) - 1)):
             jumps = levels[power].select("node", "up")
-            above = f"struct(up AS node, depth - {1 << power} AS depth)"
+            both = f"struct(node, depth), struct(up AS node, depth - {1 << power} AS depth)"
             paths = (
                 skew_join(paths, jumps, "node", "left")
-                .selectExpr("branch", "branch_score", f"inline(array(struct(node, depth), {above}))")
+                .selectExpr("branch", "branch_score", f"inline(array({both}))")
                 .where("depth >= 0")
             )
         return materialize(
