@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return rows of their input unchanged, with all of its columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.llm.decontamination import drop_contaminated
@@ -11,6 +13,7 @@ from stocktake.llm.jaccard_join import drop_near_duplicates
 from stocktake.llm.quality import keep_good
 from stocktake.llm.queries import encode_and_decode, quality_model
 from stocktake.llm.tables import read_table
+from stocktake.session import start_session
 from stocktake.workspace import Scratch, materialize
 
 
@@ -53,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.save(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(start_session("corpus pipeline"), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
