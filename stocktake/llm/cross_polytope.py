@@ -1,6 +1,6 @@
 """Cross-polytope hashing with multiprobe (Andoni et al., NeurIPS 2015).
 
-A hash rotates a unit vector and names the signed axis nearest to it. Three rounds of random signs
+A hash rotates a unit vector and names the signed axis nearest to it. Three layers of random signs
 and a fast Hadamard transform stand in for the rotation. A table's bucket joins several hashes, the
 last of which may see only some of the axes.
 """

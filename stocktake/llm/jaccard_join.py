@@ -4,7 +4,7 @@ Equal texts become one node. Two nodes are verified only if their prefixes share
 as the less demanding of them asks for, early enough in both sets to leave room for the rest.
 
 A large group of near copies would still give all of its pairs. So nodes take turns as pivots, a
-few per crowd at first and many times more in each round, and a pair is looked at when its earlier
+few per crowd at first and many times more in each pass, and a pair is looked at when its earlier
 node is a pivot, unless the two are connected by then. Every node gets its turn: no link that
 would change a group is missed.
 """

@@ -29,7 +29,7 @@ def _climb(links: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """For k = 0, 1, ...: the nodes that were still climbing, each with the one 2 ** k steps `up`.
 
     `steps` and `total` count the messages passed and sum their scores. `up` is null once the root
-    is among them. The climb ends when a round brings no node there, which leaves only cycles.
+    is among them. The climb ends when a join brings no node there, which leaves only cycles.
     """
     parent_id = F.col("parent_id").cast(links.schema["message_id"].dataType)
     messages = links.groupBy("tree_id", "message_id").agg(
