@@ -1,6 +1,6 @@
 WITH report AS MATERIALIZED ${device_report},
 details AS (
-    SELECT DISTINCT device_pk, unnest(detail)
+    SELECT DISTINCT device_pk, detail.table_name, detail.texts, detail.figures
     FROM (
         SELECT device_pk, unnest([
             {
