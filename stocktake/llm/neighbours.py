@@ -75,22 +75,16 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table, dimension: int, k: int) ->
     return pa.concat_tables(found)
 
 
-def _rank_within_cells(
-    queries: DataFrame, rows: DataFrame, dimension: int, k: int, scratch: Scratch
-) -> DataFrame:
-    """Each query's `k` best among the rows with which it shares a `cell`."""
-    sides = queries.selectExpr("cell", "1 AS asks").union(rows.selectExpr("cell", "0"))
-    tiles = sides.groupBy("cell").agg(
-        F.ceil(F.sum("asks") / _TILE_ROWS).alias("query_tiles"),
-        F.ceil(F.sum(1 - F.col("asks")) / _TILE_ROWS).alias("row_tiles"),
-    )
-    crowded = scratch.save(tiles.where("query_tiles > 1 OR row_tiles > 1"))
+def _rank_in_tiles(queries: DataFrame, rows: DataFrame, dimension: int, k: int) -> DataFrame:
+    """Each query's `k` best among the rows with which it shares a `cell`.
+
+    Both sides say into how many `query_tiles` and `row_tiles` their cell is cut; null means one.
+    """
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         own_tiles, other_tiles = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
         return (
-            skew_join(side, crowded, "cell", "left")
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), own_tiles))
+            side.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_tiles))
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), other_tiles - 1)))
             .select("cell", "query_tile", "row_tile", "vec_id", "embedding")
             .groupBy("cell", "query_tile", "row_tile")
@@ -111,11 +105,26 @@ def _rank_within_cells(
     )
 
 
-def _rank_all(
+def _rank_within_cells(
     queries: DataFrame, rows: DataFrame, dimension: int, k: int, scratch: Scratch
 ) -> DataFrame:
-    queries, rows = (side.withColumn("cell", F.lit(0).cast("long")) for side in (queries, rows))
-    return _rank_within_cells(queries, rows, dimension, k, scratch)
+    sides = queries.selectExpr("cell", "1 AS asks").union(rows.selectExpr("cell", "0"))
+    tiles = sides.groupBy("cell").agg(
+        F.ceil(F.sum("asks") / _TILE_ROWS).alias("query_tiles"),
+        F.ceil(F.sum(1 - F.col("asks")) / _TILE_ROWS).alias("row_tiles"),
+    )
+    crowded = scratch.save(tiles.where("query_tiles > 1 OR row_tiles > 1"))
+    queries, rows = (skew_join(side, crowded, "cell", "left") for side in (queries, rows))
+    return _rank_in_tiles(queries, rows, dimension, k)
+
+
+def _rank_all(queries: DataFrame, rows: DataFrame, dimension: int, k: int) -> DataFrame:
+    one_cell = {
+        "cell": F.lit(0),
+        "query_tiles": F.lit(math.ceil(queries.count() / _TILE_ROWS)),
+        "row_tiles": F.lit(math.ceil(rows.count() / _TILE_ROWS)),
+    }
+    return _rank_in_tiles(queries.withColumns(one_cell), rows.withColumns(one_cell), dimension, k)
 
 
 def _saved_sides(
@@ -148,9 +157,9 @@ def fit_probes(
 
 
 def _calibrated(
-    tables: HashTables, sample: DataFrame, rows: DataFrame, k: int, recall: float, scratch: Scratch
+    tables: HashTables, sample: DataFrame, rows: DataFrame, k: int, recall: float
 ) -> tuple[HashTables, int]:
-    truth = _rank_all(sample, rows, tables.dimension, k, scratch)
+    truth = _rank_all(sample, rows, tables.dimension, k)
     answers = rows.join(F.broadcast(truth), "vec_id").select("query_id", "embedding").toArrow()
     asked = sample.toArrow().sort_by("vec_id")
     return fit_probes(
@@ -199,9 +208,8 @@ def nearest_neighbours(
         queries, rows, dimension, count = _saved_sides(queries, vectors, k, scratch)
         bits = max((count // _BUCKET_ROWS).bit_length() - 1, (2 * dimension - 1).bit_length())
         sample = scratch.save(queries.orderBy(F.xxhash64("vec_id")).limit(sample_queries))
-        index, probes = _calibrated(
-            HashTables(dimension, tables, bits, seed), sample, rows, k, recall, scratch
-        )
+        finest = HashTables(dimension, tables, bits, seed)
+        index, probes = _calibrated(finest, sample, rows, k, recall)
 
         def placed(side: DataFrame, cells: Column) -> DataFrame:
             hashed = scratch.save(side.withColumn("cells", cells))
@@ -213,7 +221,7 @@ def nearest_neighbours(
         answered = found.where(F.col("rank") == k).select("query_id")
         short = scratch.save(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
         if not short.isEmpty():
-            exact = _rank_all(short, rows, dimension, k, scratch)
+            exact = _rank_all(short, rows, dimension, k)
             found = found.join(answered, "query_id", "left_semi").unionByName(exact)
         return materialize(found).orderBy("query_id", "rank")
 
@@ -222,7 +230,7 @@ def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int) -> DataFram
     """As `nearest_neighbours`, but each query is compared with every vector, tile by tile."""
     with Scratch() as scratch:
         queries, rows, dimension, _ = _saved_sides(queries, vectors, k, scratch)
-        found = materialize(_rank_all(queries, rows, dimension, k, scratch))
+        found = materialize(_rank_all(queries, rows, dimension, k))
     return found.orderBy("query_id", "rank")
 
 
