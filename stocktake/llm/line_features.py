@@ -29,6 +29,7 @@ _KIND_OF_BYTE = np.array([_LISTED.get(byte, _KIND["symbol"]) for byte in range(2
 FEATURES = (
     *_BYTE_KINDS,
     "length",
+    "share_of_text",
     "brevity",
     "word_length",
     "repeated_words",
@@ -73,12 +74,13 @@ def describe_lines(texts: pa.Array) -> Lines:
     first_lines = np.searchsorted(breaks, words.text_offsets)
     offsets = np.searchsorted(kept, first_lines)
 
-    hashes, line = words.hashes(), owners(word_counts)
+    hashes, line, text = words.hashes(), owners(word_counts), owners(np.diff(offsets))
     doubled = ~run_starts(hashes) & ~run_starts(line)
     features = np.column_stack(
         [
             np.sqrt(tallies / sizes[:, None]),
             np.minimum(np.log(sizes) / 8, 1),
+            sizes / np.bincount(text, sizes)[text],
             1 / word_counts,
             np.minimum(np.log((sizes - tallies[:, _KIND["blank"]]) / word_counts) / 4, 1),
             _repeats_per_group(hashes, line, len(kept)) / word_counts,
@@ -88,5 +90,4 @@ def describe_lines(texts: pa.Array) -> Lines:
             kinds[words.ends[end - 1] - 1] == _KIND["stop"],
         ]
     )
-    numbers = kept - np.repeat(first_lines[:-1], np.diff(offsets))
-    return Lines(offsets, numbers, sizes, features.astype(np.float32))
+    return Lines(offsets, kept - first_lines[text], sizes, features.astype(np.float32))

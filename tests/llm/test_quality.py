@@ -73,6 +73,15 @@ def test_lines_count_by_their_length_wherever_they_stand(spark, model):
     assert row.score == pytest.approx(sum(sizes[:3000]) / sum(sizes), abs=0.01)
 
 
+def test_short_texts_are_not_taken_for_the_footers_of_bad_ones(spark):
+    rng = random.Random(4)
+    good = [prose(rng, 1 if number % 10 == 0 else 8) for number in range(100)]
+    bad = ["\n".join([prose(rng, 1), junk(rng), junk(rng), prose(rng, 1)]) for _ in range(100)]
+    labels = table(spark, LABELS, [(number, int(number < 100)) for number in range(200)])
+    taught = fit_quality_model(documents(spark, good + bad), labels)
+    assert keep_good(documents(spark, [prose(rng, 1) for _ in range(50)]), taught).count() == 50
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     good = prose(random.Random(3), 5)
     rows = [*enumerate(ODD_TEXTS), (50, good), (50, good), (None, good)]
