@@ -1,7 +1,9 @@
 """Groups of near copies, by an exact Jaccard join of shingle sets with adaptive prefixes.
 
-Equal texts become one node. Two nodes are verified only if their prefixes share as many shingles
-as the less demanding of them asks for, early enough in both sets to leave room for the rest.
+Equal texts become one node. A join on the shortest safe prefixes finds the pairs that share a
+shingle early enough in both sets to leave room for the rest. Each node has also lengthened its
+prefix as far as its estimated cost repays, and a pair is verified only if the lengthened prefixes
+share as many shingles as the less demanding node asks for.
 
 A large group of near copies would still give all of its pairs. So nodes take turns as pivots, a
 few per crowd at first and many times more in each pass, and a pair is looked at when its earlier
@@ -29,8 +31,8 @@ def _text_key() -> Column:
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
 
 
-def _prefixes(sets: DataFrame) -> DataFrame:
-    """The nodes that could have a partner, each with its `prefix` and its `turn` as a pivot.
+def _shortest_prefixes(sets: DataFrame) -> DataFrame:
+    """The nodes that could have a partner, each with its shortest `prefix` and its `turn` as pivot.
 
     A turn is uniform below the size of the node's crowd, so about t of a shingle's holders have one
     below t.
@@ -39,10 +41,9 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return sets.where(F.col("prefix") > 0).select(
         "node",
         "size",
-        "matches",
         (draw * F.col("crowd")).alias("turn"),
         F.size("shared").alias("n_shared"),
-        F.slice("shared", 1, F.col("prefix").cast("int")).alias("prefix"),
+        F.expr("slice(shared, 1, int(prefix - matches + 1)) AS prefix"),
     )
 
 
@@ -61,69 +62,62 @@ def _originals(nodes: DataFrame) -> DataFrame:
 def _prefix_entries(nodes: DataFrame, originals: DataFrame, share: Fraction) -> DataFrame:
     """One row for each prefix shingle of each node, which starts as its own `component`.
 
-    `left` counts the node's shingles from this one on, and `room` is the size of the largest
-    partner for which they would be enough.
+    `room` is the size of the largest partner with which this could be the first shared shingle.
     """
     nodes = nodes.join(originals, "node", "left").withColumn("turn", F.least("turn", "first_turn"))
     entries = nodes.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    above, below = share.numerator, share.denominator
-    derived = [
-        "node AS component",
-        "n_shared - place AS left",
-        f"least(left + matches - 1, n_shared) * {above + below} div {above} - size AS room",
-    ]
-    return entries.selectExpr("shingle", "turn", "node", "size", "matches", *derived)
-
-
-def _candidates(entries: DataFrame, end_turn: int, share: Fraction) -> DataFrame:
-    """The unconnected pairs to verify whose earlier node has its turn before `end_turn`."""
-    pivot = F.struct("turn", "node", "size", "matches", "left", "room")
+    part, whole = (share / (1 + share)).as_integer_ratio()
+    room = f"(n_shared - place) * {whole}L div {part} - size AS room"
+    return entries.selectExpr("shingle", "turn", "node", "size", room, "node AS component")
+
+
+def _first_matches(entries: DataFrame, end_turn: int, share: Fraction) -> DataFrame:
+    """The unconnected pairs with room for the `overlap` they need, and a turn before `end_turn`."""
     # Pivots are listed by component, so that the join skips a node's own in one comparison.
     pivots = (
         entries.where(F.col("turn") < end_turn)
         .groupBy("shingle", "component", F.floor(F.col("turn") / _PIVOTS_PER_ROW))
         .agg(
-            F.collect_list(pivot).alias("pivots"),
+            F.collect_list(F.struct("turn", "node", "size", "room")).alias("pivots"),
             F.min("size").alias("least_size"),
             F.max("room").alias("most_room"),
         )
         .selectExpr("shingle", "component AS pivot_component", "pivots", "least_size", "most_room")
     )
     promising = F.expr("component != pivot_component AND least_size <= room AND size <= most_room")
-    above, below = share.numerator, share.denominator
+    fits = "(p.turn, p.node) < (turn, node) AND p.size <= room AND size <= p.room"
+    part, whole = (share / (1 + share)).as_integer_ratio()
+    overlap = f"({part} * (size + pivot.size) + {whole - 1}) div {whole} AS overlap"
     return (
         skew_join(entries, pivots, "shingle", where=promising)
-        .withColumn("pivot", F.explode("pivots"))
-        .where("(pivot.turn, pivot.node) < (turn, node)")
-        .where("pivot.size <= room AND size <= pivot.room")
-        .selectExpr(
-            "node",
-            "component",
-            "pivot.node AS pivot",
-            "pivot_component",
-            f"({above} * (size + pivot.size) + {above + below - 1}) div {above + below} AS overlap",
-            "least(matches, pivot.matches) AS matches",
-            "least(left, pivot.left) AS left",
-        )
-        .where("left > overlap - matches")
-        .groupBy("node", "component", "pivot", "pivot_component", "overlap", "matches")
-        .count()
-        .where("count >= matches")
-        .drop("count", "matches")
+        .withColumn("pivot", F.expr(f"explode(filter(pivots, p -> {fits}))"))
+        .selectExpr("node", "component", "pivot.node AS pivot", "pivot_component", overlap)
+        .distinct()
     )
 
 
+def _pairs_where(pairs: DataFrame, sets: DataFrame, fields: str, condition: str) -> DataFrame:
+    """The pairs that meet a condition on `a` and `b`, structs of their two sets' `fields`."""
+    sides = sets.where(F.col("prefix") > 0).selectExpr("node", f"struct({fields})")
+    with_pivot = skew_join(pairs, sides.toDF("pivot", "a"), "pivot")
+    return skew_join(with_pivot, sides.toDF("node", "b"), "node").where(condition).drop("a", "b")
+
+
+def _candidates(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose lengthened prefixes share enough shingles. Only the prefixes travel."""
+    fields = "matches, size(shared) AS n_shared, slice(shared, 1, int(prefix)) AS prefix"
+    needed = "least(a.matches, b.matches)"
+    heads = (f"slice({side}.prefix, 1, int({side}.n_shared - overlap + {needed}))" for side in "ab")
+    enough = f"size(array_intersect({', '.join(heads)})) >= {needed}"
+    return _pairs_where(pairs, sets, fields, enough)
+
+
 def _links(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs of components (high, low) that hold a candidate with the needed overlap."""
-    members = sets.where(F.col("prefix") > 0).select("node", "shared")
-    with_pivot = skew_join(candidates, members.toDF("pivot", "pivot_shared"), "pivot")
-    return (
-        skew_join(with_pivot, members, "node")
-        .where(F.size(F.array_intersect("shared", "pivot_shared")) >= F.col("overlap"))
-        .select(
-            F.greatest("component", "pivot_component").alias("high"),
-            F.least("component", "pivot_component").alias("low"),
-        )
+    similar = "size(array_intersect(a.shared, b.shared)) >= overlap"
+    return _pairs_where(candidates, sets, "shared", similar).select(
+        F.greatest("component", "pivot_component").alias("high"),
+        F.least("component", "pivot_component").alias("low"),
     )
 
 
@@ -148,11 +142,12 @@ def _undecided(entries: DataFrame) -> DataFrame:
 def _components(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
     """The `size` and the `component` of each `text_key`."""
     nodes = sets.select("text_key", "size", F.col("node").alias("component"))
-    entries = _prefix_entries(_prefixes(sets), scratch.save(_originals(_prefixes(sets))), share)
+    prefixes = _shortest_prefixes(sets)
+    entries = _prefix_entries(prefixes, scratch.save(_originals(prefixes)), share)
     end_turn = _FIRST_PIVOTS
     while True:
         candidates, found = scratch.save_measured(
-            _candidates(entries, end_turn, share), rows=F.count("*")
+            _candidates(_first_matches(entries, end_turn, share), sets), rows=F.count("*")
         )
         entries = entries.where(F.col("turn") >= end_turn)
         if found["rows"]:

@@ -35,9 +35,6 @@ from stocktake.session import shuffle_partitions
 # The most shared prefix shingles that a text may ask of a candidate.
 MAX_MATCHES = 8
 
-# The cost of one shingle in verification, where that of one entry of a joined list is 1.
-_VERIFICATION_COST = 1 / 16
-
 _COUNTS_SCHEMA = "bucket long, sender long, cells binary, counts binary"
 _SETS_SCHEMA = (
     "text_key binary, size long, shared array<long>, prefix long, matches long, crowd long"
@@ -111,12 +108,13 @@ def choose_matches(
     A set must have `overlap` shingles in common with a partner, and can spare `slack` of those
     that it shares with anyone, whose `frequencies` ascend from `starts`. So a partner holds m of
     the first ``slack + m``. Their lists have L entries and leave at most L / m candidates. Each
-    further match costs one longer list and saves verifications; the cheapest m is chosen.
+    further match saves verifications of whole sets, but lengthens the prefix to compare with
+    everyone who holds one of the first ``slack + 1``. The cheapest m is chosen.
     """
     entries_before = offsets_of(frequencies - 1)
     matches = np.minimum(np.arange(1, MAX_MATCHES + 1)[:, None], overlap)
     entries = entries_before[starts + slack + matches] - entries_before[starts]
-    costs = entries * (1 + _VERIFICATION_COST * (slack + overlap) / matches)
+    costs = entries[0] * (slack + matches).astype(float) + entries / matches * (slack + overlap)
     return costs.argmin(axis=0) + 1
 
 
@@ -136,7 +134,7 @@ def _ordered_sets(block: pa.Table, replies: pa.Table, length: int, share: Fracti
     matches, prefix, crowd = np.zeros((3, texts), np.int64)
     matches[able] = choose_matches(frequency, offsets[able], slack, overlap[able])
     prefix[able] = slack + matches[able]
-    crowd[able] = frequency[offsets[able] + prefix[able] - 1]
+    crowd[able] = frequency[offsets[able] + slack]
     return pa.table(
         {
             "text_key": block["text_key"],
@@ -162,8 +160,8 @@ def shingle_sets(
 
     A shingle of one text alone is in no intersection, so `shared` has just the others, as 64-bit
     hashes, rarest first. It is empty if they are less than `share` of the set, which then cannot be
-    that similar to any other. A partner must hold `matches` of the first `prefix` of them, and
-    `crowd` is the frequency of the commonest of those.
+    that similar to any other. A partner must hold `matches` of the first `prefix` of them.
+    `crowd` is the greatest frequency in the shortest prefix, that for one match.
     """
     blocks = max(math.ceil(total_bytes / block_bytes), shuffle_partitions(texts.sparkSession))
     bucket_bits = (blocks - 1).bit_length()
