@@ -106,13 +106,19 @@ def chunks(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
 def gathered(
     items: Iterable[Item], size: Callable[[Item], int], limit: int
 ) -> Iterator[list[Item]]:
-    """Consecutive items in lists, each closed once its sizes add up to `limit`."""
-    held, total = [], 0
-    for item in items:
-        held.append(item)
-        total += size(item)
-        if total >= limit:
-            yield held
-            held, total = [], 0
-    if held:
+    """Consecutive items in lists, each closed once its sizes add up to `limit`.
+
+    A list is valid until the next is asked for. It is emptied then, and the memory that its
+    processing took goes back to the system, since the worker outlives the task.
+    """
+    items = iter(items)
+    while True:
+        held, total = [], 0
+        while total < limit and (item := next(items, None)) is not None:
+            held.append(item)
+            total += size(item)
+        if not held:
+            return
         yield held
+        held.clear()
+        pa.default_memory_pool().release_unused()

@@ -54,6 +54,7 @@ _PARCEL = pa.schema(
 )
 
 _ANSWERED_AT_ONCE_BYTES = 4 << 20
+_DECODED_AT_ONCE = 1 << 18
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -149,6 +150,7 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stretch in stretches:
         columns = [pa.array(stretch["doc_ids"], pa.int64()), joined_lists(ids, *_opened(stretch))]
         yield pa.record_batch(columns, names=["doc_id", "token_ids"])
+    pa.default_memory_pool().release_unused()
 
 
 def encode_texts(
@@ -167,7 +169,7 @@ def encode_texts(
     buckets = shuffle_partitions(docs.sparkSession)
 
     def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = _stretches(batches, "text", max(block_bytes // 32, 1))
+        stretches = _stretches(batches, "text", max(block_bytes // 128, 1))
         for serial, block in enumerate(gathered(stretches, lambda rows: rows.nbytes, block_bytes)):
             yield _addressed(list(_split_block(block, splitter, buckets)), serial)
 
@@ -203,4 +205,4 @@ def decoded_bytes(token_ids: Column | str, ranks: Mapping[bytes, int]) -> Column
         decoded = binary_array(data, byte_offsets[flat_lists(lists)[1]])
         return pc.if_else(lists.is_valid(), decoded, None)
 
-    return chunked_udf(decode, "binary")(token_ids)
+    return chunked_udf(decode, "binary", _DECODED_AT_ONCE)(token_ids)
