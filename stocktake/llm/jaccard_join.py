@@ -11,6 +11,7 @@ node is a pivot, unless the two are connected by then. Every node gets its turn:
 would change a group is missed.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -71,7 +72,7 @@ def _prefix_entries(nodes: DataFrame, originals: DataFrame, share: Fraction) ->
     return entries.selectExpr("shingle", "turn", "node", "size", room, "node AS component")
 
 
-def _first_matches(entries: DataFrame, end_turn: int, share: Fraction) -> DataFrame:
+def _first_matches(entries: DataFrame, end_turn: float, share: Fraction) -> DataFrame:
     """The unconnected pairs with room for the `overlap` they need, and a turn before `end_turn`."""
     # Pivots are listed by component, so that the join skips a node's own in one comparison.
     pivots = (
@@ -128,15 +129,21 @@ def _relabelled(rows: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _undecided(entries: DataFrame) -> DataFrame:
-    """The entries whose shingle has unconnected holders, and some of a size that could fit."""
-    holders = entries.groupBy("shingle").agg(
-        (F.min("component") < F.max("component")).alias("unconnected"),
+    """The entries whose shingle has `strays` outside its largest component, and sizes that fit."""
+    # The smaller node of a pair has room for one of its own size.
+    by_component = entries.groupBy("shingle", "component").agg(
+        F.count("*").alias("holders"),
         F.min(F.when(F.col("size") <= F.col("room"), F.col("size"))).alias("least_size"),
         F.max("room").alias("most_room"),
     )
-    # The smaller node of a pair has room for one of its own size.
+    shingles = by_component.groupBy("shingle").agg(
+        (F.sum("holders") - F.max("holders")).alias("strays"),
+        F.min("least_size").alias("least_size"),
+        F.max("most_room").alias("most_room"),
+    )
     fits = F.expr("least_size <= room AND size <= most_room")
-    return skew_join(entries, holders.where("unconnected"), "shingle", "left_semi", where=fits)
+    joined = skew_join(entries, shingles.where("strays > 0"), "shingle", where=fits)
+    return joined.drop("least_size", "most_room")
 
 
 def _components(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame:
@@ -153,11 +160,17 @@ def _components(sets: DataFrame, share: Fraction, scratch: Scratch) -> DataFrame
         if found["rows"]:
             stars = scratch.adopt(contract_to_stars(scratch.save(_links(candidates, sets))))
             nodes, entries = _relabelled(nodes, stars), _relabelled(entries, stars)
-        entries, left = scratch.save_measured(_undecided(entries), turn=F.min("turn"))
+        if end_turn == math.inf:
+            return nodes
+        entries, left = scratch.save_measured(
+            _undecided(entries), turn=F.min("turn"), strays=F.avg("strays")
+        )
         if left["turn"] is None:
             return nodes
-        while end_turn <= left["turn"]:
-            end_turn *= _PIVOT_GROWTH
+        # Every open pair has a stray. With few of them, all remaining turns cost less than a pass.
+        is_last = left["strays"] <= _FIRST_PIVOTS * _PIVOT_GROWTH
+        end_turn = math.inf if is_last else max(end_turn * _PIVOT_GROWTH, left["turn"] + 1)
+        entries = entries.drop("strays")
 
 
 def _grouped(

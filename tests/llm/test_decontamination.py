@@ -51,7 +51,8 @@ def test_hits_do_not_depend_on_shards_or_blocks(spark, sizes):
     rng = random.Random(0)
 
     def phrase(length):
-        return rng.choice([" ", ", ", "\n"]).join(rng.choices(["a", "B", "é", "dd", "7"], k=length))
+        gap = rng.choice([" ", ", ", "\n"])
+        return gap.join(rng.choices(["a", "B", "é", "dd", "7"], k=length))
 
     items = [(item_id, phrase(rng.randint(3, 7))) for item_id in (2, 2, 9, 10, 11, 30, None)]
     items += [items[0], (5, None), (6, "..."), (7, "straße"), (8, "not in any text")]

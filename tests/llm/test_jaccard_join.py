@@ -40,7 +40,7 @@ def edited(rng, words, edits):
 @pytest.mark.parametrize("threshold, length, first_pivots", [(0.75, 5, 4), (0.5, 2, 1), (1, 1, 4)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, threshold, length, first_pivots):
     monkeypatch.setattr(jaccard_join, "_FIRST_PIVOTS", first_pivots)
-    monkeypatch.setattr(jaccard_join, "_PIVOT_GROWTH", 12)
+    monkeypatch.setattr(jaccard_join, "_PIVOT_GROWTH", 6)
     rng, texts = random.Random(length), [*ODD_TEXTS, *ODD_TEXTS, "A b", "a  B", "b a"]
     passage = invented_words(rng, 60)
     for size in (3, 6, 12, 30, 60, 200):
