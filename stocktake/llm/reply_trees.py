@@ -71,13 +71,15 @@ def choose_branches(links: DataFrame, branches: int = 1) -> DataFrame:
     """
     with Scratch() as scratch:
         levels = _climb(links, scratch)
-        parents = levels[0].select(F.col("up").alias("node")).distinct()
+        parents = levels[0].selectExpr("up AS node", "true AS has_replies").distinct()
         best_first = Window.partitionBy("node.tree_id").orderBy(
             F.desc("branch_score"), F.desc("depth"), F.asc_nulls_last("node.message_id")
         )
+        # An anti-join would be pushed into each level, and read all the parents for each.
         paths = (
             _at_root(levels)
-            .join(parents, "node", "left_anti")
+            .join(parents, "node", "left")
+            .where("has_replies IS NULL")
             .selectExpr("node", "total / steps AS branch_score", "steps - 1 AS depth")
             .withColumn("branch", F.row_number().over(best_first))
             .where(F.col("branch") <= branches)
