@@ -3,6 +3,9 @@
 Vectors and queries are shuffled to the cells of the tables, ranked exactly there, and each query's
 best are merged. A crowded cell is cut into tiles of bounded size. How many cells a query probes is
 set by measurement against exact answers for a sample of the queries.
+
+The tables are searched a few at a time, so the disk holds only that many copies of the vectors. A
+query brings its k-th best score so far to each pass, and the cells send back nothing below it.
 """
 
 import math
@@ -50,7 +53,7 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarra
 
 
 def _best_in_tile(queries: pa.Table, rows: pa.Table, dimension: int, k: int) -> pa.Table:
-    """Each query's `k` best rows of one tile.
+    """Each query's `k` best rows of one tile, apart from those clearly below its `floor`.
 
     A matrix product, whose rounding depends on the tile, only picks those that may be among them.
     Their scores are then summed in the order of the components, and so are the same in any tile.
@@ -63,7 +66,8 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table, dimension: int, k: int) ->
         rough = np.where(is_other, asked @ vectors, -np.inf)
         place = max(len(ids) - k, 0)
         rounding = 1e-15 * dimension * (np.abs(asked) @ np.abs(vectors).max(axis=1))
-        least = np.partition(rough, place, axis=1)[:, place] - rounding
+        floor = batch["floor"].fill_null(-math.inf).to_numpy()
+        least = np.maximum(np.partition(rough, place, axis=1)[:, place], floor) - rounding
         query, row = np.nonzero(is_other & ~(rough < least[:, None]))
 
         score = np.zeros(len(query))
@@ -75,47 +79,78 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table, dimension: int, k: int) ->
     return pa.concat_tables(found)
 
 
-def _rank_in_tiles(queries: DataFrame, rows: DataFrame, dimension: int, k: int) -> DataFrame:
-    """Each query's `k` best among the rows with which it shares a `cell`.
+def _candidates(queries: DataFrame, rows: DataFrame, dimension: int, k: int) -> DataFrame:
+    """Each query's `k` best in every tile of the rows with which it shares a `cell`.
 
     Both sides say into how many `query_tiles` and `row_tiles` their cell is cut; null means one.
     """
 
-    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+    def tiled(side: DataFrame, own: str, other: str, *carried: str) -> GroupedData:
         own_tiles, other_tiles = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
         return (
             side.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_tiles))
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), other_tiles - 1)))
-            .select("cell", "query_tile", "row_tile", "vec_id", "embedding")
+            .select("cell", "query_tile", "row_tile", "vec_id", "embedding", *carried)
             .groupBy("cell", "query_tile", "row_tile")
         )
 
     def rank_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _best_in_tile(asked, held, dimension, k)
 
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        tiled(queries, "query_tile", "row_tile")
+        tiled(queries, "query_tile", "row_tile", "floor")
         .cogroup(tiled(rows, "row_tile", "query_tile"))
         .applyInArrow(rank_tile, "query_id long, vec_id long, score double")
-        .withColumn("rank", F.dense_rank().over(nearest_first))
+    )
+
+
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` best candidates, once each however often they were found."""
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (
+        candidates.withColumn("rank", F.dense_rank().over(nearest_first))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
         .distinct()
     )
 
 
-def _rank_within_cells(
-    queries: DataFrame, rows: DataFrame, dimension: int, k: int, scratch: Scratch
-) -> DataFrame:
-    sides = queries.selectExpr("cell", "1 AS asks").union(rows.selectExpr("cell", "0"))
+def _without_floors(queries: DataFrame) -> DataFrame:
+    return queries.withColumn("floor", F.lit(-math.inf))
+
+
+def _crowded_cells(queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """The cells that are too large for one tile, with the number of tiles for each side."""
+    asking = queries.selectExpr("explode(cells) AS cell", "1 AS asks")
+    sides = asking.union(rows.selectExpr("explode(cells)", "0"))
     tiles = sides.groupBy("cell").agg(
         F.ceil(F.sum("asks") / _TILE_ROWS).alias("query_tiles"),
         F.ceil(F.sum(1 - F.col("asks")) / _TILE_ROWS).alias("row_tiles"),
     )
-    crowded = scratch.save(tiles.where("query_tiles > 1 OR row_tiles > 1"))
-    queries, rows = (skew_join(side, crowded, "cell", "left") for side in (queries, rows))
-    return _rank_in_tiles(queries, rows, dimension, k)
+    return tiles.where("query_tiles > 1 OR row_tiles > 1")
+
+
+def _rank_within_cells(
+    queries: DataFrame, rows: DataFrame, index: HashTables, k: int, per_pass: int, scratch: Scratch
+) -> DataFrame:
+    """Each query's `k` best among the rows with which it shares one of its `cells`."""
+    crowded = scratch.save(_crowded_cells(queries, rows))
+
+    def placed(side: DataFrame, first_table: int) -> DataFrame:
+        in_pass = F.shiftright("cell", index.bits).between(first_table, first_table + per_pass - 1)
+        in_cells = side.withColumn("cell", F.explode("cells")).drop("cells").where(in_pass)
+        return skew_join(in_cells, crowded, "cell", "left")
+
+    def search(asking: DataFrame, first_table: int) -> DataFrame:
+        sides = placed(asking, first_table), placed(rows, first_table)
+        return _candidates(*sides, index.dimension, k)
+
+    found = scratch.save(_ranked(search(_without_floors(queries), 0), k))
+    for first_table in range(per_pass, index.tables, per_pass):
+        floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        better = search(queries.join(floors, "vec_id", "left"), first_table)
+        found = scratch.save(_ranked(better.unionByName(found.drop("rank")), k))
+    return found
 
 
 def _rank_all(queries: DataFrame, rows: DataFrame, dimension: int, k: int) -> DataFrame:
@@ -124,7 +159,8 @@ def _rank_all(queries: DataFrame, rows: DataFrame, dimension: int, k: int) -> Da
         "query_tiles": F.lit(math.ceil(queries.count() / _TILE_ROWS)),
         "row_tiles": F.lit(math.ceil(rows.count() / _TILE_ROWS)),
     }
-    return _rank_in_tiles(queries.withColumns(one_cell), rows.withColumns(one_cell), dimension, k)
+    queries, rows = _without_floors(queries).withColumns(one_cell), rows.withColumns(one_cell)
+    return _ranked(_candidates(queries, rows, dimension, k), k)
 
 
 def _saved_sides(
@@ -190,6 +226,7 @@ def nearest_neighbours(
     recall: float = 0.96,
     sample_queries: int = 256,
     seed: int = 0,
+    tables_per_pass: int = 2,
 ) -> DataFrame:
     """The `k` vectors found to have the largest inner product with each query.
 
@@ -197,13 +234,16 @@ def nearest_neighbours(
     exact, ties go to the smaller id, and a query never finds its own id. Every vector is indexed in
     each of `tables` tables. Probing is fitted to reach `recall` on up to `sample_queries` queries,
     chosen by hash. A query whose cells hold fewer than `k` vectors is answered exactly instead.
+    More `tables_per_pass` take fewer jobs and more disk, and give the same result.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or
     non-finite value. An id stands for one vector: the greatest, if it has several. Short vectors
     are filled with zeros. Other columns are ignored.
     """
-    if not 0 < recall <= 1 or tables < 1:
-        raise ValueError("the recall must be above 0 and at most 1, with at least one table")
+    if not 0 < recall <= 1:
+        raise ValueError("the recall must be above 0 and at most 1")
+    if min(tables, tables_per_pass) < 1:
+        raise ValueError("the index and each pass need at least one table")
     with Scratch() as scratch:
         queries, rows, dimension, count = _saved_sides(queries, vectors, k, scratch)
         bits = max((count // _BUCKET_ROWS).bit_length() - 1, (2 * dimension - 1).bit_length())
@@ -211,12 +251,9 @@ def nearest_neighbours(
         finest = HashTables(dimension, tables, bits, seed)
         index, probes = _calibrated(finest, sample, rows, k, recall)
 
-        def placed(side: DataFrame, cells: Column) -> DataFrame:
-            hashed = scratch.save(side.withColumn("cells", cells))
-            return hashed.select("vec_id", "embedding", F.explode("cells").alias("cell"))
-
-        probing, stored = placed(queries, _cells(index, probes)), placed(rows, _cells(index))
-        found = scratch.save(_rank_within_cells(probing, stored, dimension, k, scratch))
+        probing = scratch.save(queries.withColumn("cells", _cells(index, probes)))
+        stored = scratch.save(rows.withColumn("cells", _cells(index)))
+        found = _rank_within_cells(probing, stored, index, k, tables_per_pass, scratch)
 
         answered = found.where(F.col("rank") == k).select("query_id")
         short = scratch.save(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))

@@ -55,6 +55,18 @@ def test_recall_against_brute_force(spark, spread_of_norms):
     assert 0.9 <= sum((row.query_id, row.vec_id) in true for row in rows) / len(true) < 1
 
 
+def test_searching_in_passes_changes_no_neighbour(spark):
+    # Small whole numbers make many scores tie with the floor that a query brings to a pass.
+    matrix = np.random.default_rng(3).integers(-1, 2, (1500, 12)).astype(float)
+    vectors = table(spark, VECTORS, enumerate(matrix.tolist()))
+    queries = vectors.where("vec_id % 10 = 0")
+    at_once, in_passes = (
+        rows_of(nearest_neighbours(queries, vectors, 10, tables=5, recall=0.7, tables_per_pass=n))
+        for n in (5, 2)
+    )
+    assert len(at_once) == 1500 and in_passes == at_once
+
+
 def test_a_crowd_of_equal_vectors_is_tiled_and_tied_by_id(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_TILE_ROWS", 40)
     matrix = np.random.default_rng(2).normal(size=(300, 8))
