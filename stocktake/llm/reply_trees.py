@@ -3,6 +3,9 @@
 Self-joins double how far each message sees towards its root, so a tree of depth d takes log2(d) of
 them. Leaves then know their whole branch's score and are ranked, and the chosen ones are unfolded
 into paths through the same jumps. Texts stay out of all this, and are joined once at the end.
+
+Those of a small tree are shuffled once, by tree. A large tree is joined by message instead, which
+spreads it over many tasks, and only its chosen texts then come together.
 """
 
 from functools import reduce
@@ -15,6 +18,8 @@ from stocktake.llm.columns import text_or_empty
 from stocktake.operators.joins import skew_join
 from stocktake.workspace import Scratch, materialize
 
+_SMALL_TREE_ROWS = 512
+
 
 def _node(message_id: str) -> Column:
     """A message's key. Inside a struct, null ids equal each other."""
@@ -97,38 +102,61 @@ def choose_branches(links: DataFrame, branches: int = 1) -> DataFrame:
         )
 
 
-def format_branches(paths: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row for each branch of `choose_branches`, with its turns in the chat template.
-
-    `messages` has (tree_id, message_id, role, text), and the result (tree_id, branch, branch_score,
-    formatted, loss_spans). The spans (start, length), in code points from 0, cover the text of each
-    ``assistant`` turn and nothing else. A null role or text is empty. Rows that share both ids are
-    all turns, in order of role and text. A branch ends as one value, which must fit in a task.
-    """
-    turns = messages.select(
-        _node("message_id").alias("node"),
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        text_or_empty().alias("text"),
+def _placed_by_tree(turns: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each branch's turns with their `depth`, partitioned so that formatting needs no shuffle."""
+    by_branch = paths.repartition("tree").groupBy("tree", "branch")
+    routes = by_branch.agg(
+        F.first("branch_score").alias("branch_score"),
+        F.sort_array(F.collect_list(F.struct("depth", "message")))["message"].alias("route"),
     )
+    depth = F.array_position("route", F.col("message")) - 1
+    return turns.join(routes, "tree").withColumn("depth", depth).where("depth >= 0")
+
+
+def _formatted(turns: DataFrame) -> DataFrame:
+    """One row for each branch of the placed `turns`."""
     header, body = turn_header(F.col("role")), escape(F.col("text"))
     so_far = (
-        Window.partitionBy("tree_id", "branch")
+        Window.partitionBy("tree", "branch")
         .orderBy("depth", "role", "text")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    placed = (
-        skew_join(turns, paths.withColumn("node", _node("message_id")), "node")
-        .withColumn("length", F.length(body).cast("long"))
-        .withColumn("end", F.sum(F.length(header) + F.col("length") + len(TURN_END)).over(so_far))
-    )
+    end = F.sum(F.length(header) + F.col("length") + len(TURN_END)).over(so_far)
+    measured = turns.withColumn("length", F.length(body).cast("long")).withColumn("end", end)
     piece = F.struct("end", F.concat(header, body, F.lit(TURN_END)).alias("piece"))
     span = F.struct((F.col("end") - len(TURN_END) - F.col("length")).alias("start"), "length")
     is_trained = F.col("role") == "assistant"
-    return placed.groupBy("tree_id", "branch").agg(
+    branches = measured.groupBy("tree", "branch").agg(
         F.first("branch_score").alias("branch_score"),
         F.array_join(F.sort_array(F.collect_list(piece))["piece"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(is_trained, span))).alias("loss_spans"),
     )
+    return branches.select("tree.tree_id", "branch", "branch_score", "formatted", "loss_spans")
+
+
+def format_branches(paths: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row for each branch of `choose_branches`, with its turns in the chat template.
+
+    `messages` has (tree_id, message_id, role, text), and the result (tree_id, branch, branch_score,
+    formatted, loss_spans). The spans (start, length), in code points from 0, cover the text of each
+    ``assistant`` turn and nothing else. A null role or text is empty. Rows that share both ids are
+    all turns, in order of role and text. A branch ends as one value, which must fit in a task.
+    """
+    keys = F.struct("tree_id").alias("tree"), F.struct("message_id").alias("message")
+    paths = paths.select(*keys, "branch", "branch_score", "depth")
+    turns = messages.select(
+        *keys,
+        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        text_or_empty().alias("text"),
+    )
+    sizes = messages.groupBy("tree_id").count()
+    large_trees = materialize(sizes.where(F.col("count") > _SMALL_TREE_ROWS).select(keys[0]))
+    small, large = (
+        [skew_join(side, large_trees, "tree", how) for side in (turns, paths)]
+        for how in ("left_anti", "left_semi")
+    )
+    by_tree, by_message = _placed_by_tree(*small), skew_join(*large, ["tree", "message"])
+    return _formatted(by_tree).unionByName(_formatted(by_message))
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stocktake.llm import reply_trees
 from stocktake.llm.chat_template import TURN_END, TURN_START, masked_texts, parse_turns
 from stocktake.llm.queries import conversation_digests
 from stocktake.llm.reply_trees import choose_branches, format_conversations, format_reply_trees
@@ -62,6 +63,23 @@ def test_the_best_reply_is_formatted(spark):
     assert (row.branch, row.branch_score, row.loss_spans) == (1, 2.5, [(52, 9)])
 
 
+def test_small_and_large_trees_are_formatted_alike(spark, monkeypatch, small_partitions):
+    rng = random.Random(2)
+    rows = [
+        (tree_id, n, rng.randrange(n) if n else None, float(rng.randrange(4)), "assistant", f"#{n}")
+        for tree_id, size in [(1, 1), (2, 6), (3, 30), (None, 12)]
+        for n in range(size)
+    ]
+    rows += [*rows[:3], (2, None, 0, 9.0, None, None), (3, None, 0, 9.0, "user", "no id")]
+    messages = table(spark, f"{LINKS}, role string, text string", rows)
+    paths, results = choose_branches(messages, 3), []
+    for limit in (0, 10, 1000):
+        monkeypatch.setattr(reply_trees, "_SMALL_TREE_ROWS", limit)
+        results.append(sorted(reply_trees.format_branches(paths, messages).collect(), key=str))
+    assert len(results[0]) == paths.select("tree_id", "branch").distinct().count()
+    assert results[0] == results[1] == results[2]
+
+
 def test_no_text_or_role_can_forge_a_turn(spark):
     rng = random.Random(1)
     pieces = [TURN_START, TURN_END, "<", "|", "\\", "\n", "😀", "$1", "assistant"]
