@@ -42,9 +42,11 @@ from stocktake.session import shuffle_partitions
 # and for each stretch of documents, the number of the word at every position.
 _WORDS, _BUCKETS, _POSITIONS = range(3)
 
+# `route` and `home` are the numbers of the tasks that get a parcel in the two shuffles.
 _PARCEL = pa.schema(
     {
-        "route": pa.int64(),
+        "route": pa.int32(),
+        "home": pa.int32(),
         "block": pa.int64(),
         "kind": pa.int32(),
         "doc_ids": pa.list_(pa.int64()),
@@ -56,6 +58,9 @@ _PARCEL = pa.schema(
 _ANSWERED_AT_ONCE_BYTES = 4 << 20
 _DECODED_AT_ONCE = 1 << 18
 
+# Steps of this share of a circle cover it evenly, however many are taken.
+_GOLDEN_SECTION = (5**0.5 - 1) / 2
+
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress numbers with their bytes grouped by significance, where small ones repeat most."""
@@ -107,13 +112,21 @@ def _split_block(
         yield {"kind": _WORDS, "route": bucket[start], **_content(*flat_bytes(words[start:end]))}
 
 
-def _addressed(parcels: list[dict], serial: int) -> pa.RecordBatch:
-    """Name a block by its content, so that a retried task's parcels fit only the same block."""
-    digest = xxhash.xxh3_64(seed=TaskContext.get().partitionId() << 32 | serial)
+def _addressed(parcels: list[dict], serial: int, tasks: int) -> pa.RecordBatch:
+    """Name a block by its content, so that a retried task's parcels fit only the same block.
+
+    Blocks are dealt to the `tasks` in turn. A hash would give some tasks several and others none.
+    """
+    source = TaskContext.get().partitionId()
+    digest = xxhash.xxh3_64(seed=source << 32 | serial)
     for parcel in parcels:
         digest.update(parcel["lengths"] + parcel["values"])
     block = digest.intdigest() >> 2
-    rows = [{"block": block, "route": block + n, **parcel} for n, parcel in enumerate(parcels)]
+    home = (source + round(serial * _GOLDEN_SECTION * tasks)) % tasks
+    rows = [
+        {"block": block, "home": home, "route": (block + n) % tasks, **parcel}
+        for n, parcel in enumerate(parcels)
+    ]
     return pa.RecordBatch.from_pylist(rows, _PARCEL)
 
 
@@ -166,12 +179,12 @@ def encode_texts(
     and each keeps its share of the corpus's distinct words in memory.
     """
     splitter, merger = PreTokenizer(), Merger(ranks)
-    buckets = shuffle_partitions(docs.sparkSession)
+    tasks = shuffle_partitions(docs.sparkSession)
 
     def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = _stretches(batches, "text", max(block_bytes // 128, 1))
         for serial, block in enumerate(gathered(stretches, lambda rows: rows.nbytes, block_bytes)):
-            yield _addressed(list(_split_block(block, splitter, buckets)), serial)
+            yield _addressed(list(_split_block(block, splitter, tasks)), serial, tasks)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(batches, merger)
@@ -181,9 +194,10 @@ def encode_texts(
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(split_blocks, from_arrow_schema(_PARCEL))
-        .repartition(buckets, "route")
+        .repartitionById(tasks, "route")
         .mapInArrow(encode_words, from_arrow_schema(_PARCEL))
-        .groupBy("block")
+        .repartitionById(tasks, "home")
+        .groupBy("home", "block")
         .applyInArrow(_reassemble, "doc_id long, token_ids array<int>")
     )
 

@@ -18,7 +18,7 @@ from stocktake.llm.pretokens import SPLIT_PATTERN
 from stocktake.llm.queries import RANKS_FILE
 from stocktake.llm.tables import tokenizer_file
 from tests.llm.support import ODD_TEXTS, document_rows, documents, prose
-from tests.support import table
+from tests.support import final_plan, table
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +71,13 @@ def test_each_distinct_word_is_encoded_once(spark, ranks, monkeypatch):
     assert encoded.value == len({w for text in texts for w in regex.findall(SPLIT_PATTERN, text)})
 
 
+def test_blocks_are_dealt_evenly_in_two_shuffles(spark, ranks):
+    docs = spark.range(80, numPartitions=8).selectExpr("id AS doc_id", "'word ' || id AS text")
+    encoded = encode_texts(docs, ranks).withColumn("task", F.spark_partition_id())
+    assert Counter(row.task for row in encoded.collect()) == dict.fromkeys(range(8), 10)
+    assert final_plan(encoded).count("Exchange") == 2
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_words(spark, ranks, texts):
     found = encode_texts(documents(spark, texts), ranks).collect()
