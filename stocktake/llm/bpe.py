@@ -167,7 +167,10 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def encode_texts(
-    docs: DataFrame, ranks: Mapping[bytes, int], block_bytes: int = 32 << 20
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    block_bytes: int = 32 << 20,
+    max_buckets: int = 4096,
 ) -> DataFrame:
     """One row (doc_id, token_ids) for each row of `docs` (doc_id, text), in no particular order.
 
@@ -175,16 +178,20 @@ def encode_texts(
     special tokens. A null or empty text has none. Null and repeated ids are carried along, and
     other columns are ignored.
 
-    A task holds `block_bytes` of text at a time. There are as many buckets as shuffle partitions,
-    and each keeps its share of the corpus's distinct words in memory.
+    A task holds `block_bytes` of text at a time. There is a bucket for each shuffle partition, up
+    to `max_buckets`. Each keeps its share of the corpus's distinct words in memory, and costs every
+    block one parcel. Neither setting changes the result.
     """
+    if min(block_bytes, max_buckets) < 1:
+        raise ValueError("a block needs at least one byte, and the words at least one bucket")
     splitter, merger = PreTokenizer(), Merger(ranks)
     tasks = shuffle_partitions(docs.sparkSession)
+    buckets = min(tasks, max_buckets)
 
     def split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = _stretches(batches, "text", max(block_bytes // 128, 1))
         for serial, block in enumerate(gathered(stretches, lambda rows: rows.nbytes, block_bytes)):
-            yield _addressed(list(_split_block(block, splitter, tasks)), serial, tasks)
+            yield _addressed(list(_split_block(block, splitter, buckets)), serial, tasks)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _answer(batches, merger)

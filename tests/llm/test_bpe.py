@@ -42,13 +42,13 @@ def test_short_and_long_words_merge_alike_under_any_ranks(seed):
     assert found == list(map(encoder(ranks, ".+"), words))
 
 
-@pytest.mark.parametrize("block_bytes", [2_000, 32 << 20])
-def test_round_trip_of_odd_and_repeated_rows(spark, ranks, block_bytes):
+@pytest.mark.parametrize("options", [{}, {"block_bytes": 2_000}, {"max_buckets": 3}])
+def test_round_trip_of_odd_and_repeated_rows(spark, ranks, options):
     rng = random.Random(0)
     texts = [*ODD_TEXTS, prose(rng, 20_000), *(prose(rng, 4) for _ in range(60))]
     rows = [*enumerate(texts), (20, texts[20]), (20, "another"), (None, "no id")]
     docs = document_rows(spark, rows, 3).withColumns({"token_ids": F.lit(1), "block": F.lit(2)})
-    encoded = encode_texts(docs, ranks, block_bytes)
+    encoded = encode_texts(docs, ranks, **options)
     found = encoded.withColumn("decoded", decoded_bytes("token_ids", ranks)).collect()
     encode = encoder(ranks)
     assert Counter((doc_id, tuple(ids), bytes(data)) for doc_id, ids, data in found) == Counter(
