@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.files import read_text
 from stocktake.jobs.derived_views import derived_views
-from stocktake.session import session_options, side_by_side
+from stocktake.session import as_active, session_options, side_by_side
 from stocktake.sources.inventory import Inventory
 from stocktake.sources.schemas import TABLE_SCHEMAS
 from stocktake.sources.views import VIEWS, publish_views
@@ -97,7 +97,8 @@ def run_sql(tables: Inventory, text: str, truncate_each: bool = False) -> DataFr
     lists all of its files, so only those that the query reads are opened.
     """
     spark = tables.spark
-    with session_options(spark, _SQL_OPTIONS):
+    # The parser takes its dialect from the thread's active session, whichever one it belongs to.
+    with as_active(spark), session_options(spark, _SQL_OPTIONS):
         names = _relations(spark, text)
     _publish(tables, names, truncate_each)
     for name in _ADDRESS_FUNCTIONS.keys() & re.findall(r"\w+", text.lower()):

@@ -43,6 +43,21 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def as_active(spark: SparkSession) -> Iterator[None]:
+    """Make `spark` this thread's active session inside the block, and restore the earlier one."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.classic.SparkSession")
+    before = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        if before.isDefined():
+            sessions.setActiveSession(before.get())
+        else:
+            sessions.clearActiveSession()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at once, in the caller's job group; return their results."""
     inherit = inheritable_thread_target(spark)

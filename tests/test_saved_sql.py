@@ -1,6 +1,7 @@
 """Saved SQL: its dialect, the views that it can read, and the commands that it may not run."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from stocktake.jobs.derived_views import derived_views
 from stocktake.jobs.exports import export_saved_query
 from stocktake.jobs.saved_sql import SavedQueryError, run_sql
+from stocktake.session import as_active
 from stocktake.sources.csv_files import read_csv
 from stocktake.sources.inventory import Inventory
 from tests.support import assert_matches_plain_sql, records, rows_of, write_tables
@@ -31,6 +33,17 @@ def test_expression(spark, empty_dir, expression, expected):
     assert result.columns == ["The Value"] and rows_of(result) == [(expected,)]
 
 
+def test_the_dialect_holds_in_another_session_and_another_thread(spark, empty_dir):
+    def answer(session):
+        return run_sql(Inventory(session, empty_dir), 'SELECT 1 "The Value"').first().asDict()
+
+    with as_active(spark):
+        other = spark.newSession()
+    assert answer(other) == {"The Value": 1}
+    with ThreadPoolExecutor() as pool:
+        assert pool.submit(answer, spark).result() == {"The Value": 1}
+
+
 def test_a_view_of_another_inventory_does_not_stand_in(spark, odd_dir, tmp_path):
     text = "SELECT * FROM view_device_v2"
     run_sql(Inventory(spark, odd_dir), text)
