@@ -1,18 +1,26 @@
 """Learning service levels from the software and services on a device."""
 
+import math
+
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.operators.logistic import predict_labels
 from stocktake.plans.models.splits import is_training, split_of
-from stocktake.plans.models.traits import attribute_slots, slot_of, with_indicators
+from stocktake.plans.models.traits import attribute_slots, filled_slots, slot_of, with_indicators
 from stocktake.plans.relations import titled_findings
 from stocktake.sources.inventory import Inventory
 from stocktake.workspace import materialize
 
 _ATTRIBUTES = ("type", "physicalsubtype", "virtualsubtype", "in_service", "os_name", "total_cpus")
+_PENALTY = 0.003
+_STEPS = 30
+
+# MLlib collects a value for every weight in every pass, so it fits only models this small.
+WEIGHTS_PER_SHARD = 100_000
 
 
 def _with_traits(devices: DataFrame, discoveries: DataFrame) -> DataFrame:
@@ -26,8 +34,33 @@ def _with_traits(devices: DataFrame, discoveries: DataFrame) -> DataFrame:
     return devices.join(titles, "device_pk", "left").withColumn("traits", traits)
 
 
-def classify_service_levels(devices: DataFrame, discoveries: DataFrame) -> DataFrame:
-    """Each device's likeliest service level and its probability, by logistic regression."""
+def _predict_in_one_piece(described: DataFrame, indexer: StringIndexerModel) -> DataFrame:
+    rows = with_indicators(described, "traits", "features")
+    model = LogisticRegression(
+        family="multinomial", regParam=_PENALTY, standardization=False, maxIter=_STEPS
+    ).fit(indexer.transform(rows.where(is_training())))
+    # The summary of a two-level model holds the session, which cannot always be sent to tasks.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    likeliest = F.array_max(vector_to_array(F.col("probability")))
+    return model.transform(rows).withColumn("probability", likeliest)
+
+
+def _predict_in_shards(described: DataFrame, indexer: StringIndexerModel, shards: int) -> DataFrame:
+    rows = described.withColumnRenamed("traits", "features")
+    examples = indexer.transform(rows.where(is_training()))
+    predictions = predict_labels(examples, rows, penalty=_PENALTY, steps=_STEPS, shards=shards)
+    # Both sides have a row for each device, so neither should be broadcast.
+    return described.join(predictions.hint("merge"), "key")
+
+
+def classify_service_levels(
+    devices: DataFrame, discoveries: DataFrame, weights_per_shard: int = WEIGHTS_PER_SHARD
+) -> DataFrame:
+    """Each device's likeliest service level and its probability, by logistic regression.
+
+    There is a weight for each trait and level. More than `weights_per_shard` of them are split
+    into shards of about that size, which stay on the executors; the model is the same either way.
+    """
     columns = ["device_pk", "split", "service_level"]
     labelled = devices.withColumn("split", split_of(F.col("service_level") != ""))
     indexer = StringIndexer(inputCol="service_level", outputCol="label").fit(
@@ -42,17 +75,18 @@ def classify_service_levels(devices: DataFrame, discoveries: DataFrame) -> DataF
             }
         )
 
-    described = materialize(_with_traits(labelled, discoveries).select(*columns, "traits"))
-    rows = with_indicators(described, "traits", "features")
-    model = LogisticRegression(
-        family="multinomial", regParam=0.003, standardization=False, maxIter=30
-    ).fit(indexer.transform(rows.where(is_training())))
-    # Tasks finish in any order, which disturbs the last bits of the fitted weights.
-    confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 4)
-    return model.transform(rows).select(
+    keyed = _with_traits(labelled, discoveries).withColumn("key", F.monotonically_increasing_id())
+    described = materialize(keyed.select("key", *columns, "traits"))
+    shards = math.ceil(filled_slots(described, "traits").count() * len(levels) / weights_per_shard)
+    if shards == 1:
+        predicted = _predict_in_one_piece(described, indexer)
+    else:
+        predicted = _predict_in_shards(described, indexer, shards)
+    return predicted.select(
         *columns,
         F.get(F.lit(levels), F.col("prediction").cast("int")).alias("predicted_level"),
-        confidence.alias("confidence"),
+        # Sums are taken in any order, which disturbs the last bits of the fitted weights.
+        F.round("probability", 4).alias("confidence"),
     )
 
 

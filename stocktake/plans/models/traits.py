@@ -19,13 +19,18 @@ def attribute_slots(*names: str) -> Column:
     return F.array(*(slot_of(F.lit(name), name) for name in names))
 
 
+def filled_slots(rows: DataFrame, slots: str) -> DataFrame:
+    """Every slot that any training row fills, once."""
+    return rows.where(is_training()).select(F.explode(slots)).distinct()
+
+
 def with_indicators(rows: DataFrame, slots: str, output: str) -> DataFrame:
     """Add a vector with a 1 for each of a row's `slots`.
 
     It has a place for every slot that any training row fills, however rarely. The others would
     keep a weight of 0, so leaving them out only spares the solver a million empty places.
     """
-    filled = rows.where(is_training()).select(F.explode(slots)).distinct().collect()
+    filled = filled_slots(rows, slots).collect()
     vocabulary = [str(slot) for (slot,) in sorted(filled)]
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, slots, output, binary=True)
     return encoder.transform(rows.withColumn(slots, F.col(slots).cast("array<string>")))
