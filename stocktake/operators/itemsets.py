software_bundles: expand small baskets where they are read

Symptom: software_bundles shuffled 144 MB to read 0.07 GB of discoveries.
Evidence: 80 MB were baskets, shuffled once for each of their titles, for pairs and again for triples: 2.79M rows from 95,647 baskets.
Fix: Deal out only the baskets that make many combinations; expand the others in the task that reads them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 399 s, shuffle 2.14 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.65 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 1768 -> 1422 s, shuffle 13.27 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.91 GB, longest task 30 -> 54 s, peak JVM execution memory of a task 839 -> 117 MB; with hot keys, at 1 GB of input CPU 468 -> 378 s, shuffle 1.65 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.63 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 68 MB.

@@ -18,6 +18,9 @@ _PLACES = ("first", "second", "third")
 _COMBINATIONS_PER_TASK = 20_000_000
 _MAX_TASKS = 100_000
 
+# A basket is large if it alone makes more than this share of a task's combinations.
+_LARGE_SHARE = 0.001
+
 
 def _with_next(rows: DataFrame, name: str) -> DataFrame:
     """Take each item of `rest` in turn as `name`, leaving the items after it in `rest`."""
@@ -51,28 +54,41 @@ def _described(itemsets: DataFrame, items: DataFrame, owners: int) -> DataFrame:
     )
 
 
+def _work_if_large(size: int) -> Column:
+    """At most how many sets of `size` items a large basket makes; null for any other basket."""
+    combinations = F.size("rest").cast("double") ** size / math.factorial(size)
+    return F.when(combinations > _COMBINATIONS_PER_TASK * _LARGE_SHARE, combinations)
+
+
+def _starts(baskets: DataFrame, size: int) -> DataFrame:
+    """Each basket once for each `first` item, and whether it is `large` for sets of `size`."""
+    return _with_next(baskets.withColumn("large", _work_if_large(size).isNotNull()), "first")
+
+
 def _spread(starts: DataFrame, combinations: float | None) -> DataFrame:
-    """Deal baskets out by their `first` item too, so that a large one is expanded by many tasks.
+    """Deal large baskets out by their `first` item too, so that each is expanded by many tasks.
 
-    They take few bytes but much work, so the tasks are sized by what they will make.
+    They take few bytes but much work, so the tasks are sized by the `combinations` they will make.
+    That shuffles a basket once for each of its items, so small ones stay where they are read.
     """
+    if combinations is None:
+        return starts
     cores = starts.sparkSession.sparkContext.defaultParallelism
-    needed = min(math.ceil((combinations or 0) / _COMBINATIONS_PER_TASK), _MAX_TASKS)
-    return starts.repartition(max(cores, needed), "first", "rest")
+    needed = min(math.ceil(combinations / _COMBINATIONS_PER_TASK), _MAX_TASKS)
+    dealt = starts.where("large").repartition(max(cores, needed), "first", "rest")
+    return dealt.unionByName(starts.where("NOT large"))
 
 
 def _count_combinations(baskets: DataFrame, min_holders: int, scratch: Scratch) -> DataFrame:
-    size = F.size("rest").cast("double")
     baskets, at_most = scratch.save_measured(
-        baskets, pairs=F.sum(size**2 / 2), triples=F.sum(size**3 / 6)
+        baskets, pairs=F.sum(_work_if_large(2)), triples=F.sum(_work_if_large(3))
     )
-    singles = _with_next(baskets, "first")
-    all_pairs = _with_next(_spread(singles, at_most["pairs"]), "second")
+    all_pairs = _with_next(_spread(_starts(baskets, 2), at_most["pairs"]), "second")
     pairs = scratch.save(_frequent(all_pairs, 2, min_holders))
 
     partners = pairs.groupBy("first").agg(F.collect_list("second").alias("partners"))
-    promising = skew_join(singles, partners, "first").select(
-        "first", "copies", F.array_intersect("rest", "partners").alias("rest")
+    promising = skew_join(_starts(baskets, 3), partners, "first").select(
+        "first", "copies", "large", F.array_intersect("rest", "partners").alias("rest")
     )
     triples = _with_next(_with_next(_spread(promising, at_most["triples"]), "second"), "third")
     return _frequent(triples, 3, min_holders).unionByName(pairs, allowMissingColumns=True)
