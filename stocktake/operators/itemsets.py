software_bundles: drop rare titles before shuffling installations

Symptom: software_bundles still shuffled 63 MB to read 0.07 GB of discoveries.
Evidence: 37 MB came from de-duplicating 2.37M pairs of device and title text, rare titles included, before the rest was shuffled again by device.
Fix: Count rows per title first, number the titles that can be frequent, and drop repeats while collecting each device's numbers; exact counts come from those sets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 399 s, shuffle 2.14 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.65 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 201 -> 68 MB; at 6 GB of input CPU 1768 -> 1422 s, shuffle 13.27 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 3.91 GB, longest task 30 -> 54 s, peak JVM execution memory of a task 839 -> 117 MB; with hot keys, at 1 GB of input CPU 468 -> 378 s, shuffle 1.65 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.63 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 168 -> 68 MB.

@@ -94,6 +94,12 @@ def _count_combinations(baskets: DataFrame, min_holders: int, scratch: Scratch)
     return _frequent(triples, 3, min_holders).unionByName(pairs, allowMissingColumns=True)
 
 
+def _candidates(holdings: DataFrame, min_holders: int) -> DataFrame:
+    """A `number` for each item that may be frequent, as none has more holders than it has rows."""
+    counted = holdings.groupBy("item").count().where(F.col("count") >= min_holders)
+    return counted.select("item", F.monotonically_increasing_id().alias("number"))
+
+
 def frequent_itemsets(
     rows: DataFrame, owner: str, item: str, min_share: Fraction, min_owners: int
 ) -> DataFrame:
@@ -102,21 +108,31 @@ def frequent_itemsets(
     A basket holds frequent items only. There are at most (mean items per owner / `min_share`) of
     those, so even an owner of everything has a small basket. Equal baskets are counted once, and
     combinations are summed up in the task that makes them.
+
+    `rows` is read three times and should be cheap: to count owners, to find the items that may be
+    frequent, and to bring just the numbers of those to their owners.
     """
+    holdings = rows.select(F.col(owner).alias("owner"), F.col(item).alias("item"))
+    owners = holdings.select("owner").distinct().count()
+    min_holders = max(min_owners, math.ceil(owners * min_share))
     with Scratch() as scratch:
-        holdings = scratch.save(rows.select(owner, F.col(item).alias("item")).distinct())
-        owners = holdings.select(owner).distinct().count()
-        min_holders = max(min_owners, math.ceil(owners * min_share))
+        candidates = scratch.save(_candidates(holdings, min_holders))
+        held = scratch.save(
+            skew_join(holdings, candidates, "item")
+            .groupBy("owner")
+            .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+            .drop("owner")
+        )
         items = scratch.save(
-            holdings.groupBy("item")
+            held.select(F.explode("numbers").alias("number"))
+            .groupBy("number")
             .agg(F.count("*").alias("holders"))
             .where(F.col("holders") >= min_holders)
-            .withColumn("number", F.monotonically_increasing_id())
+            .join(candidates, "number")
         )
+        frequent = items.agg(F.collect_list("number")).scalar()
         baskets = (
-            skew_join(holdings, items, "item")
-            .groupBy(owner)
-            .agg(F.sort_array(F.collect_list("number")).alias("rest"))
+            held.select(F.array_intersect("numbers", frequent).alias("rest"))
             .groupBy("rest")
             .agg(F.count("*").alias("copies"))
         )

@@ -61,6 +61,25 @@ def test_small_and_large_baskets_add_up(spark, shuffles, monkeypatch):
     assert sum("REPARTITION" in exchange for exchange in shuffles) == 2
 
 
+def test_items_reach_their_owners_only_as_numbers(spark, shuffles):
+    assert_equals_brute_force(spark, list(itertools.product(range(6), "abcd")), 5)
+    (by_owner,) = (exchange for exchange in shuffles if "owner#" in exchange)
+    assert "item#" not in by_owner
+
+
+def test_repeats_do_not_bring_a_rare_item_into_a_basket(spark, monkeypatch):
+    baskets, count = [], itemsets._count_combinations
+
+    def recording(rows, *arguments):
+        baskets.extend((len(row.rest), row.copies) for row in rows.collect())
+        return count(rows, *arguments)
+
+    monkeypatch.setattr(itemsets, "_count_combinations", recording)
+    rows = [*itertools.product(range(6), "ab"), *[(0, "rare"), (1, "rare")] * 9]
+    assert_equals_brute_force(spark, rows, 5)
+    assert baskets == [(2, 6)]
+
+
 @pytest.mark.parametrize(
     "rows",
     [
