device_history: build the history from one shuffle and one sort

Symptom: device_history shuffled 85 MB to read 0.02 GB of snapshots.
Evidence: Every row was shuffled twice: 39 MB to drop the 1.5% that are repeats, then 46 MB to order each device's runs.
Fix: Drop repeats and find stretches with windows over the one sort by device; a device that holds a large share of the rows still loses its repeats before that shuffle.
Effect: at 1 GB of input CPU 244 -> 205 s, shuffle 0.91 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.17 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 644 -> 442 s, shuffle 5.47 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.99 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 240 -> 190 s, shuffle 0.89 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.17 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -45,17 +45,29 @@ def diff_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def condense_history(snapshots: DataFrame) -> DataFrame:
-    """One row for each stretch of consecutive runs that a device spent in one state."""
-    starts_stretch = _differs("before", "state")
-    return (
-        transitions(snapshots, TRACKED_COLUMNS)
-        .withColumn("version_no", F.count_if(starts_stretch).over(device_timeline()).cast("int"))
-        .groupBy("device_pk", "version_no", "state")
-        .agg(
-            F.min("snapshot_at").alias("valid_from"),
-            F.max_by("next_run", "snapshot_at").alias("valid_to"),
-        )
-        .select("device_pk", "version_no", "valid_from", "valid_to", "state.*")
+    """One row for each stretch of consecutive runs that a device spent in one state.
+
+    Only a stretch's first row is kept. It learns its end from the next stretch's first row, or
+    else from the device's last row, so the sorted rows need not be grouped again.
+    """
+    timeline = device_timeline()
+    this_run = timeline.rangeBetween(Window.currentRow, Window.currentRow)
+    all_runs = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = F.count_if(_differs("before", "state"))
+    steps = transitions(snapshots, TRACKED_COLUMNS).withColumns(
+        {
+            "version_no": starts.over(timeline).cast("int"),
+            "starts_stretch": starts.over(this_run) > 0,
+            "previous_end": F.lag("next_run").over(timeline),
+            "last_end": F.last("next_run").over(all_runs),
+        }
+    )
+    return steps.where("starts_stretch").select(
+        "device_pk",
+        "version_no",
+        F.col("snapshot_at").alias("valid_from"),
+        F.coalesce(F.lead("previous_end").over(timeline), "last_end").alias("valid_to"),
+        "state.*",
     )
 
 

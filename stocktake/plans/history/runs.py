@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from stocktake.workspace import materialize
 
+# A device with more rows than this is crowded, if a sketch of so many counters singles it out.
+_CROWD = 1000
+_COUNTERS = 1000
+
 
 def device_timeline() -> WindowSpec:
     """The window over one device's rows in time order."""
@@ -25,13 +29,33 @@ def list_runs(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_devices(rows: DataFrame) -> list[int]:
+    """The few devices that hold a notable share of all rows."""
+    (busiest,) = rows.agg(F.expr(f"approx_top_k(device_pk, {_COUNTERS}, {_COUNTERS})")).first()
+    return [device for device, count in busiest if count > _CROWD]
+
+
+def _without_repeats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows, found by the same shuffle and sort that `device_timeline` needs.
+
+    A crowded device would fill one task with its repeats, so it loses them beforehand. Which
+    devices are taken for crowded does not change the result.
+    """
+    if crowded := _crowded_devices(rows):
+        is_crowded = F.col("device_pk").isin(crowded).eqNullSafe(True)
+        rows = rows.where(is_crowded).distinct().unionByName(rows.where(~is_crowded))
+    in_order = Window.partitionBy("device_pk").orderBy("snapshot_at", *columns)
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    return rows.withColumn("is_first", is_first).where("is_first").drop("is_first")
+
+
 def transitions(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per device and run it is in, with the columns of `list_runs`.
 
     `state` holds `columns`. `before` and `after` hold them for the adjacent runs, and are null
     where the device was absent or there is no such run.
     """
-    rows = snapshots.select("device_pk", "snapshot_at", *columns).distinct()
+    rows = _without_repeats(snapshots.select("device_pk", "snapshot_at", *columns), columns)
     placed = rows.join(materialize(list_runs(snapshots)), "snapshot_at")
 
     def adjacent(offset: int) -> Column:
