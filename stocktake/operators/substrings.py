ip_dns_summary: drop impossible substrings before the join

Symptom: ip_dns_summary shuffled 68 MB to read 7 MB of addresses and DNS records.
Evidence: 36 MB were 975,672 candidate substrings for 286,554 matches, because a record was cut at every address length, even after a dot or a colon.
Fix: Keep a substring only if it starts and ends as an address of its length does; the characters come from the pass that already finds the lengths.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 282 -> 246 s, shuffle 0.78 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 172 -> 122 MB; at 6 GB of input CPU 679 -> 672 s, shuffle 4.99 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.94 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 277 -> 252 MB; with hot keys, at 1 GB of input CPU 279 -> 269 s, shuffle 0.78 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 172 -> 122 MB.

@@ -1,6 +1,9 @@
 """Joining texts to the short values that they contain, without comparing all with all."""
 
+import itertools
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,12 @@ from stocktake.operators.joins import skew_join
 # How many leading characters of the needles decide where in a text to look.
 _HEAD = 4
 
+# Where a substring is held against the needles of its length: at the head, and at the very end.
+_PLACES = (*range(1, _HEAD + 1), -2, -1)
+
+# For each length of needles, the characters that they have at each of those places.
+_Outlines = dict[int, list[str]]
+
 
 @dataclass(frozen=True)
 class _NeedleShape:
@@ -19,28 +28,41 @@ class _NeedleShape:
     start_pattern: str
 
 
-def _shapes_of(needles: DataFrame, needle: str) -> list[_NeedleShape]:
-    """Summarise the needles in at most four shapes.
+def _outlines_of(needles: DataFrame, needle: str) -> _Outlines:
+    """Summarise the needles in a size that depends on their alphabet, not on their number."""
+    length = F.length(needle)
+    seen = (F.collect_set(F.substring(needle, place, 1)) for place in _PLACES)
+    outline = F.array(*(F.array_join(characters, "") for characters in seen))
+    return dict(needles.where(length > 0).groupBy(length).agg(outline).collect())
+
+
+def _fits_outline(substring: str, outlines: _Outlines) -> Column:
+    """Whether `substring` starts and ends as a needle of its length could."""
+    by_length = F.create_map(*map(F.lit, itertools.chain(*outlines.items())))
+    outline = by_length.cast("map<int, array<string>>")[F.length(substring)]
+    fits = (
+        outline[number].contains(F.substring(substring, place, 1))
+        for number, place in enumerate(_PLACES)
+    )
+    return reduce(operator.and_, fits)
+
+
+def _shapes_of(outlines: _Outlines) -> list[_NeedleShape]:
+    """Merge the outlines into at most four shapes.
 
     Very short needles could start almost anywhere. With shapes of their own, only their few
     lengths are tried at all those places.
     """
-    length = F.length(needle)
-    heads = [F.collect_set(F.substring(needle, place + 1, 1)) for place in range(_HEAD)]
-    classes = (
-        needles.where(length > 0)
-        .groupBy(F.least(length, F.lit(_HEAD)).alias("head_length"))
-        .agg(F.collect_set(length).alias("lengths"), F.array(*heads).alias("heads"))
-        .collect()
-    )
 
-    def any_of(characters: list[str]) -> str:
+    def any_of(lengths: list[int], place: int) -> str:
+        characters = {each for length in lengths for each in outlines[length][place]}
         return "[" + "".join(rf"\x{{{ord(each):x}}}" for each in sorted(characters)) + "]"
 
-    shapes = [
-        _NeedleShape(sorted(lengths), "".join(map(any_of, heads[:head_length])))
-        for head_length, lengths, heads in sorted(classes)
-    ]
+    shapes = []
+    for head_length, group in itertools.groupby(sorted(outlines), lambda each: min(each, _HEAD)):
+        lengths = list(group)
+        start_pattern = "".join(any_of(lengths, place) for place in range(head_length))
+        shapes.append(_NeedleShape(lengths, start_pattern))
     return shapes or [_NeedleShape([1], "(?!)")]
 
 
@@ -71,11 +93,14 @@ def candidate_substrings(
     `word_class`, a regular-expression class without the space, the column `whole` tells whether
     the substring occurs at least once with no such character next to it.
     """
-    occurrences = F.concat(*(_occurrences(text, shape) for shape in _shapes_of(needles, needle)))
+    outlines = _outlines_of(needles, needle)
+    is_plausible = _fits_outline(needle, outlines)
+    occurrences = F.concat(*(_occurrences(text, shape) for shape in _shapes_of(outlines)))
     found = texts.withColumn("_found", occurrences).drop(text)
     substrings = _middles(F.col("_found"))
     if word_class is None:
-        return found.withColumn(needle, F.explode(F.array_distinct(substrings))).drop("_found")
+        candidates = found.withColumn(needle, F.explode(F.array_distinct(substrings)))
+        return candidates.where(is_plausible).drop("_found")
 
     def flagged(values: Column, whole: bool) -> Column:
         flag = F.lit(whole).alias("whole")
@@ -86,7 +111,7 @@ def candidate_substrings(
     found = found.withColumn("_whole", F.array_distinct(_middles(free)))
     embedded = F.array_except(substrings, "_whole")
     both = F.concat(flagged(F.col("_whole"), True), flagged(embedded, False))
-    return found.select("*", F.inline(both)).drop("_found", "_whole")
+    return found.select("*", F.inline(both)).where(is_plausible).drop("_found", "_whole")
 
 
 def substring_join(

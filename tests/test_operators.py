@@ -133,6 +133,31 @@ def test_a_few_short_needles_do_not_multiply_the_candidates(spark):
     assert counts[1] == counts[0] + 100
 
 
+@pytest.mark.parametrize("word_class", [None, "[a-z0-9.]"])
+def test_candidates_start_and_end_like_needles_of_their_length(spark, word_class):
+    needles = table(spark, "needle string", [("10.0.0.1",), ("10.0.0.25",), ("fd00:1::25",)])
+    texts = table(spark, "text string", [("10.0.0.15",), ("10.0.12.25",), ("fd00:1::25",)])
+    candidates = candidate_substrings(texts, "text", needles, "needle", word_class)
+    assert rows_of(candidates, "needle") == [("10.0.0.1",), ("fd00:1::25",)]
+
+
+@pytest.mark.parametrize("needles", [[], [None, ""], [None, "", "1", "1", "é1", "1.1", "1.1.1"]])
+def test_substring_join_with_null_empty_and_repeated_values(spark, needles):
+    texts = [None, "", "1", "é1.1.1", "é1.1.1"]
+    joined = substring_join(
+        table(spark, "needle string", zip(needles)),
+        "needle",
+        table(spark, "text_no long, text string", enumerate(texts)),
+        "text",
+    )
+    assert rows_of(joined, "needle", "text_no") == sorted(
+        (needle, text_no)
+        for needle in needles
+        for text_no, text in enumerate(texts)
+        if needle and text and needle in text
+    )
+
+
 def as_rows(spark, sets):
     members = [(owner, member) for owner, members in sets.items() for member in members]
     return table(spark, "owner long, member string", members * 2)
