ip_dns_summary: bring matches to their devices in one shuffle

Symptom: ip_dns_summary still shuffled 50 MB to read 7 MB of addresses and DNS records.
Evidence: Matches were shuffled twice: 11 MB to count the 5% that are repeats, then 14 MB to gather each device's lists.
Fix: Shuffle the matches once by device, into tasks sized by their rows; a device with more rows than a task takes is still counted and built in pieces.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 282 -> 246 s, shuffle 0.78 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 172 -> 122 MB; at 6 GB of input CPU 679 -> 672 s, shuffle 4.99 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.94 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 277 -> 252 MB; with hot keys, at 1 GB of input CPU 279 -> 269 s, shuffle 0.78 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 172 -> 122 MB.

@@ -15,6 +15,9 @@ from stocktake.workspace import materialize
 # A list from more rows than this is built in pieces of about this many.
 _PIECE = 250_000
 
+# The same for rows whose repeats are not counted. A task sorts those twice, so it takes fewer.
+_UNCOUNTED_PIECE = 50_000
+
 
 def distinct_list(value: Column | str, separator: str) -> Column:
     """An aggregate that joins a group's distinct values in byte order.
@@ -56,6 +59,12 @@ def _joined_in_pieces(
     return _joined(texts.withColumn("copies", F.lit(1)).groupBy(key), ["piece"], columns, separator)
 
 
+def _dealt_out(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Shuffle `count` rows by `key`. They compress well, so tasks are sized by rows, not bytes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / _UNCOUNTED_PIECE)), key)
+
+
 def aligned_lists(
     rows: DataFrame,
     key: str,
@@ -63,6 +72,7 @@ def aligned_lists(
     separator: str,
     distinct: bool = False,
     sizes: DataFrame | None = None,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """One row per key with one list per column. Repeated rows are kept unless `distinct`.
 
@@ -72,18 +82,28 @@ def aligned_lists(
     Repeats travel as a count, and the lists of very large keys are built in pieces, so all that
     must fit in one task is the finished text. Finding those keys takes a first pass over `rows`,
     unless `sizes` has their `count` for each key already.
+
+    Counting repeats takes a shuffle of its own. With `few_repeats` only the very large keys pay
+    for it; the lists are the same either way.
     """
     copies = F.lit(1) if distinct else F.count("*").cast("int")
     counted = rows.groupBy(key, *columns).agg(copies.alias("copies"))
+    uncounted = few_repeats and not distinct
+    entries, piece = (rows, _UNCOUNTED_PIECE) if uncounted else (counted, _PIECE)
     sizes = rows.groupBy(key).count() if sizes is None else sizes.select(key, "count")
-    large = sizes.where(F.col("count") > _PIECE)
-    (large_rows,) = large.agg(F.sum("count")).first()
+    size = F.col("count")
+    all_rows, large_rows = sizes.agg(F.sum(size), F.sum(F.when(size > piece, size))).first()
+
+    def joined_whole(part: DataFrame) -> DataFrame:
+        if uncounted:
+            part = _dealt_out(part, key, all_rows or 0).withColumn("copies", F.lit(1))
+        return _joined(part.groupBy(key), [], columns, separator)
+
     if large_rows is None:
-        return _joined(counted.groupBy(key), [], columns, separator)
+        return joined_whole(entries)
 
-    large = materialize(large)
-    of_small, of_large = (
-        skew_join(counted, large, key, how, null_safe=True) for how in ("left_anti", "left_semi")
-    )
-    in_pieces = _joined_in_pieces(of_large, key, columns, separator, math.ceil(large_rows / _PIECE))
-    return _joined(of_small.groupBy(key), [], columns, separator).unionByName(in_pieces)
+    large = materialize(sizes.where(size > piece))
+    of_small = skew_join(entries, large, key, "left_anti", null_safe=True)
+    of_large = skew_join(counted, large, key, "left_semi", null_safe=True)
+    in_pieces = _joined_in_pieces(of_large, key, columns, separator, math.ceil(large_rows / piece))
+    return joined_whole(of_small).unionByName(in_pieces)

@@ -76,7 +76,9 @@ def list_dns_names(
     """
     mentions = materialize(_dns_mentions(ip_addresses, dns_records, lookups))
     order = ["all_listener_device_ips", "dns_records", "all_labels"]
-    return aligned_lists(mentions, "device_fk", order, LIST_SEPARATOR).select(mentions.columns)
+    # A mention repeats only if a device holds an address twice, or its records share a name.
+    listed = aligned_lists(mentions, "device_fk", order, LIST_SEPARATOR, few_repeats=True)
+    return listed.select(mentions.columns)
 
 
 def count_list_entries(tables: Inventory) -> DataFrame:

@@ -75,6 +75,28 @@ def test_very_long_lists_are_built_in_pieces_without_changing(spark, monkeypatch
     assert rows_of(listed) == [expected(key) for key in (1, 2, 3, None)]
 
 
+@pytest.mark.parametrize("distinct", [False, True])
+@pytest.mark.parametrize("piece", [8, 1000])
+def test_lists_are_the_same_without_counting_repeats(spark, monkeypatch, piece, distinct):
+    monkeypatch.setattr("stocktake.operators.lists._UNCOUNTED_PIECE", piece)
+    rows = [(1, "b", ""), (1, "a", None), (1, None, "0"), (None, "a", "1"), (2, None, None)] * 2
+    entries = table(spark, "k long, x string, y string", rows + [(3, "c", "3")] * 9)
+    counted, uncounted = (
+        rows_of(aligned_lists(entries, "k", ["x", "y"], ",", distinct, few_repeats=few_repeats))
+        for few_repeats in (False, True)
+    )
+    assert uncounted == counted
+    assert uncounted[0] == ((1, "a,b", ",0") if distinct else (1, "a,a,b,b", ",,0,0"))
+
+
+def test_the_tasks_that_gather_lists_follow_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("stocktake.operators.lists._UNCOUNTED_PIECE", 10)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    rows = spark.range(10 * tasks).selectExpr("id AS k", "string(id) AS x")
+    listed = aligned_lists(rows, "k", ["x"], ",", few_repeats=True)
+    assert f", {tasks}), REPARTITION_BY_NUM" in final_plan(listed)
+
+
 def test_rows_are_numbered_through_a_group_that_spans_many_tasks(spark, small_partitions):
     values = random.Random(1).sample(range(10**9), 6000)
     rows = [(("hot", "hot", None, f"g{value % 50}")[value % 4], value) for value in values]

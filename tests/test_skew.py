@@ -61,3 +61,7 @@ def test_counting_reads_only_the_columns_that_it_needs(spark, odd_dir):
 def test_fullest_mounts_are_limited_before_the_shuffle(spark, odd_dir):
     plan = final_plan(capacity.fullest_mounts(spark, odd_dir))
     assert "row_number(), 20, Partial" in plan
+
+
+def test_dns_mentions_reach_their_devices_in_one_shuffle(spark, odd_dir):
+    assert final_plan(report.ip_dns_summary(spark, odd_dir)).count("Exchange") == 1
